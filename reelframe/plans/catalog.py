@@ -26,10 +26,10 @@ CONTENT_TYPES = ("Movie", "TV Show")
 # ---------------------------------------------------------------- normalize
 
 
-def normalize_titles(titles: DataFrame) -> DataFrame:
-    """Type the raw catalog in one projection: minutes and seasons from the
-    duration text, date_added as a date and listed_in as a list."""
-    return titles.select(*TITLE_COLUMNS).withColumns(
+def typed_catalog(df: DataFrame) -> DataFrame:
+    """Type the catalog columns in one projection: minutes and seasons from
+    the duration text, date_added as a date and listed_in as a list."""
+    return df.withColumns(
         {
             "date_added": parse_long_date("date_added"),
             "listed_in": split_list("listed_in"),
@@ -39,6 +39,11 @@ def normalize_titles(titles: DataFrame) -> DataFrame:
     )
 
 
+def normalize_titles(titles: DataFrame) -> DataFrame:
+    """The typed catalog: the twelve title columns plus minutes and seasons."""
+    return typed_catalog(titles.select(*TITLE_COLUMNS))
+
+
 def content_rows(normalized: DataFrame) -> DataFrame:
     """Rows whose type is exactly one of the two content types."""
     return normalized.where(F.col("type").isin(*CONTENT_TYPES))

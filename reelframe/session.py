@@ -76,9 +76,40 @@ def local_fs_path(path: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system, so it works on any store."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    if is_local_path(path):
+        return os.path.isdir(local_fs_path(path))
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file (a commit marker) through Hadoop's file system."""
+    fs, hpath = _hadoop_fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names directly inside ``folder`` (empty when it does not exist)."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Recursive delete; callers only pass folders they created themselves."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelframe.session import is_directory
+
 CATALOG_COLUMNS = (
     "type", "title", "director", "cast", "country", "date_added",
     "release_year", "rating", "duration", "listed_in", "description",
@@ -45,4 +47,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder for that file name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
