@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelframe.functions import safe_ratio
 from reelframe.operators.merge import full_outer_additive
 from reelframe.operators.quantiles import exact_quantile
+from reelframe.sources.synthetic import random_values_for
 from reelframe.sources.tables import read_table
 
 
@@ -79,6 +80,17 @@ def additive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.withColumn("ratio", safe_ratio("value1", "value2"))
 
 
+def generate_transform_merge(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded random table with one row per triplet id, merged additively
+    with the median-filtered triplets: the generate, transform and merge
+    chain as one lazy plan."""
+    trip = _triplets(spark, data_dir)
+    generated = random_values_for(trip.select("id"), seed)
+    transformed = filter_at_quantile(trip, 0.5)
+    merged = full_outer_additive(generated, transformed, "id", {"value1": "double", "value2": "bigint"})
+    return merged.withColumn("ratio", safe_ratio("value1", "value2"))
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 _SCALED = """
@@ -112,3 +124,16 @@ WITH m AS (
   FROM triplets l FULL OUTER JOIN triplet_deltas r ON l.id = r.id)
 SELECT id, value1, value2, CASE WHEN value2 = 0 THEN NULL ELSE value1 / value2 END AS ratio FROM m
 """
+
+GENERATE_TRANSFORM_MERGE_SQL = "WITH" + _RATIOS + """,
+f AS (SELECT id, value1, value2 FROM r WHERE ratio >= (SELECT ratio FROM o WHERE pos = ceil(n * 0.5))),
+g AS (SELECT id,
+             CAST(concat('0x', substr(md5(concat('42:value1:', CAST(id AS VARCHAR))), 1, 8)) AS BIGINT) % 51 AS value1,
+             CAST(concat('0x', substr(md5(concat('42:value2:', CAST(id AS VARCHAR))), 1, 8)) AS BIGINT) % 6 AS value2
+      FROM triplets),
+m AS (SELECT coalesce(g.id, f.id) AS id,
+             coalesce(CAST(g.value1 AS DOUBLE), 0) + coalesce(f.value1, 0) AS value1,
+             CAST(coalesce(g.value2, 0) + coalesce(f.value2, 0) AS BIGINT) AS value2
+      FROM g FULL OUTER JOIN f ON g.id = f.id)
+SELECT id, value1, value2, CASE WHEN value2 = 0 THEN NULL ELSE value1 / value2 END AS ratio FROM m
+"""

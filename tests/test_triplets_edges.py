@@ -50,3 +50,23 @@ def test_additive_merge_one_sided_null_and_zero(spark, tmp_path):
 def test_additive_merge_duplicate_delta_ids_multiply(spark, tmp_path):
     got = run(spark, tmp_path, triplets.additive_merge, [(1, 1, 1)], [(1, 10.0, 1), (1, 11.0, 1)])
     assert got == [(1, 11.0, 2, 5.5), (1, 12.0, 2, 6.0)]
+
+
+def test_random_triplets_are_seeded_and_in_range(spark):
+    from reelframe.sources.synthetic import random_triplets
+
+    a = sorted(tuple(r) for r in random_triplets(spark, 1000, 42).collect())
+    b = sorted(tuple(r) for r in random_triplets(spark, 1000, 42).repartition(7).collect())
+    assert a == b and len({r[0] for r in a}) == 1000
+    assert all(0 <= v1 <= 50 and 0 <= v2 <= 5 for _, v1, v2 in a)
+    assert {v2 for _, _, v2 in a} == set(range(6))
+
+
+def test_read_csv_default_and_multiline(spark, tmp_path):
+    from reelframe.sources.files import read_csv
+
+    path = tmp_path / "q.csv"
+    path.write_text('k,v,w\n1,"say ""hi"", ok",5\n2,"two\nlines",6\n3,,7\n')
+    assert read_csv(spark, str(path)).count() == 4
+    fixed = read_csv(spark, str(path), multiLine="true", escape='"')
+    assert [tuple(r) for r in fixed.orderBy("k").collect()] == [(1, 'say "hi", ok', 5), (2, "two\nlines", 6), (3, None, 7)]
