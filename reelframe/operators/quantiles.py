@@ -1,19 +1,20 @@
 """Exact and approximate order statistics without funnelling the data
 through one task.
 
-``exact_quantile`` finds the ceil(p*n)-th smallest value exactly:
+``exact_quantile`` finds the ceil(p*n)-th smallest value exactly in two
+passes over the input:
 
-1. one pass builds a mergeable quantile sketch (``percentile_approx``) and
-   counts n;
-2. the sketch brackets the target rank with values lo <= hi;
-3. one pass counts the values below lo and checks the bracket really holds
-   the target rank (if the sketch were off, the bracket widens to the
-   whole range, which is still exact, only slower);
-4. only the values inside [lo, hi] (about 2n/accuracy of them) are sorted
-   to pick the answer.
+1. a mergeable quantile sketch (``percentile_approx``, rank error at most
+   n/accuracy) gives n and two values lo <= hi that bracket the target
+   rank with a margin of twice the sketch error;
+2. one aggregate counts the values below lo and counts each distinct value
+   inside [lo, hi]; only that small table (about 4n/accuracy values at
+   most) is ordered to pick the answer.
 
-Every step is a partial aggregate or a filter, so no task ever holds more
-than the bracket.
+Both passes are partial aggregates, so no task holds more than the
+bracket.  Pass 2 also checks that the bracket holds the target rank; if
+the sketch bound were ever violated the query fails instead of returning
+a wrong value.
 """
 
 from __future__ import annotations
@@ -35,38 +36,35 @@ def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_AC
     sketch = values.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("x", [lo_p, hi_p], accuracy).alias("b"),
-        F.min("x").alias("x_min"),
-        F.max("x").alias("x_max"),
     ).select(
-        "n", "x_min", "x_max",
+        "n",
         rank_for_fraction(p, F.col("n")).alias("r"),
-        F.col("b")[0].alias("lo0"),
-        F.col("b")[1].alias("hi0"),
+        F.col("b")[0].alias("lo"),
+        F.col("b")[1].alias("hi"),
     )
-    checked = (
-        values.crossJoin(F.broadcast(sketch))
-        .groupBy("n", "r", "x_min", "x_max", "lo0", "hi0")
-        .agg(
-            F.count_if(F.col("x") < F.col("lo0")).alias("below"),
-            F.count_if(F.col("x") <= F.col("hi0")).alias("upto"),
-        )
+    below = F.col("x") < F.col("lo")
+    inside = F.col("x") <= F.col("hi")
+    classified = values.crossJoin(F.broadcast(sketch)).select(
+        F.when(below, F.lit(0)).when(inside, F.lit(1)).otherwise(F.lit(2)).alias("band"),
+        F.when(~below & inside, F.col("x")).alias("v"),
     )
-    ok = (F.col("below") < F.col("r")) & (F.col("upto") >= F.col("r"))
-    bracket = checked.select(
-        "n", "r",
-        F.when(ok, F.col("lo0")).otherwise(F.col("x_min")).alias("lo"),
-        F.when(ok, F.col("hi0")).otherwise(F.col("x_max")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
-    )
-    inside = values.crossJoin(F.broadcast(bracket)).where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+    counts = classified.groupBy("band", "v").agg(F.count(F.lit(1)).alias("k"))
+    # counts has at most 2 + (distinct values inside the bracket) rows.
+    ordered = Window.partitionBy(F.lit(0)).orderBy(F.col("band"), F.col("v"))
+    running = counts.withColumn("upto", F.sum("k").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     picked = (
-        inside.withColumn("pos", F.row_number().over(Window.partitionBy("n").orderBy("x")))
-        .where(F.col("pos") == F.col("r") - F.col("below"))
-        .select("n", F.col("x").alias("value"))
+        running.crossJoin(F.broadcast(sketch))
+        .where((F.col("band") == 1) & (F.col("upto") >= F.col("r")) & (F.col("upto") - F.col("k") < F.col("r")))
+        .select(F.col("v").alias("value"))
+    )
+    checked = sketch.join(picked, how="left").select(
+        F.col("n").cast("bigint").alias("n"),
+        F.when((F.col("n") > 0) & F.col("value").isNull(), F.raise_error(F.lit("quantile bracket missed the target rank")))
+        .otherwise(F.col("value"))
+        .cast("double")
+        .alias("value"),
     )
-    # Keep one row even when there are no values.
-    total = values.agg(F.count(F.lit(1)).alias("n"))
-    return total.join(picked, "n", "left").select(F.col("n").cast("bigint").alias("n"), "value")
+    return checked
 
 
 def approx_quantiles(df: DataFrame, col: str, ps: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,15 +25,15 @@ def with_linear_trend(
     df: DataFrame, x: str, y: str, out: str = "regression_trend", group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Adds ``out`` = a + b*x fitted per group over the rows of ``df`` (one
-    row per point).  A group with a single point gets its own y.
-
-    The coefficients are one row per group; without groups the join is with
-    a single row and is broadcast."""
-    coef = trend_coefficients(df, x, y, group_cols)
-    xd = F.col(x).cast("double")
-    fitted = F.coalesce(F.col("intercept") + F.col("slope") * xd, F.col("mean_y"))
-    if group_cols:
-        joined = df.join(coef, list(group_cols), "inner")
-    else:
-        joined = df.crossJoin(F.broadcast(coef))
-    return joined.withColumn(out, fitted).drop("slope", "intercept", "n_points", "mean_y")
+    row per point, an already aggregated series).  A group with a single
+    point gets its own y.
+
+    The fit is a window aggregate over each group's points, so the series
+    is computed once; without groups the window holds the whole series,
+    which is one row per distinct x (a handful of years)."""
+    w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    slope = F.regr_slope(yd, xd).over(w)
+    intercept = F.regr_intercept(yd, xd).over(w)
+    fitted = F.coalesce(intercept + slope * xd, F.avg(yd).over(w))
+    return df.withColumn(out, fitted)
