@@ -1,9 +1,10 @@
 """Co-occurrence pairs.
 
-Pairs are generated inside one row (for per-row lists) or inside one key's
-member list (for members spread over several rows of a key), never by a
-self-join of the exploded table.  Members are pre-aggregated per key first,
-so a hot key costs one row per distinct member, not one per occurrence.
+Pairs of one row's list are generated inside the row (no shuffle until the
+final count).  Pairs of members sharing a key (members spread over several
+rows of the key) come from a self-join of the members pre-aggregated per
+key: a hot key costs one row per distinct member, not one per occurrence,
+and adaptive execution can split a hot key's join partition.
 """
 
 from __future__ import annotations
@@ -12,23 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pairs_of_sorted(arr: Column, left: str, right: str, weight: str | None = None) -> Column:
-    """All (x[i], x[j]) with i < j of a sorted array of structs/values."""
+def _pairs_of_sorted(arr: Column, left: str, right: str) -> Column:
+    """All (x[i], x[j]) with i < j of a sorted array."""
     n = F.size(arr)
 
     def make(i):
         first = arr[i]
-
-        def emit(y):
-            if weight is None:
-                return F.struct(first.alias(left), y.alias(right))
-            return F.struct(
-                first.getField("m").alias(left),
-                y.getField("m").alias(right),
-                (first.getField("w") * y.getField("w")).alias(weight),
-            )
-
-        return F.transform(F.slice(arr, i + 2, F.greatest(n - i - 1, F.lit(0))), emit)
+        return F.transform(
+            F.slice(arr, i + 2, F.greatest(n - i - 1, F.lit(0))),
+            lambda y: F.struct(first.alias(left), y.alias(right)),
+        )
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), make))
 
@@ -60,12 +54,9 @@ def count_key_pairs(
     ``weighted=True``: n = number of (entry, entry) pairs with equal key, i.e.
     the sum over keys of the product of the two members' multiplicities.
     """
-    per_member = entries.groupBy(key, member).agg(F.count(F.lit(1)).alias("w"))
-    lists = per_member.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(member).alias("m"), F.col("w").alias("w")))).alias("ms")
-    )
-    pairs = lists.select(F.explode(_pairs_of_sorted(F.col("ms"), left, right, weight="pw")).alias("p"))
-    value = F.sum("p.pw") if weighted else F.count(F.lit(1))
-    return pairs.groupBy(F.col("p").getField(left).alias(left), F.col("p").getField(right).alias(right)).agg(
-        value.cast("bigint").alias(count_col)
-    )
+    per_member = entries.where(F.col(key).isNotNull()).groupBy(key, member).agg(F.count(F.lit(1)).alias("w"))
+    a = per_member.select(key, F.col(member).alias(left), F.col("w").alias("_wl"))
+    b = per_member.select(key, F.col(member).alias(right), F.col("w").alias("_wr"))
+    pairs = a.join(b, key).where(F.col(left) < F.col(right))
+    value = F.sum(F.col("_wl") * F.col("_wr")) if weighted else F.count(F.lit(1))
+    return pairs.groupBy(left, right).agg(value.cast("bigint").alias(count_col))
