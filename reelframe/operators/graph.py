@@ -1,45 +1,75 @@
-"""Connected components of a bipartite membership graph (members linked
-through shared keys), by min-label propagation with pointer jumping.
-
-Each round is a pair of joins and grouped minimums, so it scales with the
-number of edges; every round's labels are checkpointed to the shared
-checkpoint folder, which keeps the lineage short and lets a lost executor
-recompute only the current round.  Rounds needed grow with the logarithm
-of the component diameter thanks to the jumping step.
+"""Connected components of members linked through shared keys.
+
+The membership graph (key -> members) is first collapsed into star edges:
+every member of a key is linked to the key's smallest member, which keeps
+the connectivity while dropping the keys.  Labels then propagate on those
+edges as grouped minimums in both directions, followed by a pointer jump
+(each member adopts its label's label), until no label changes.
+
+Each round is a few joins and aggregates over the edge list, so it scales
+with the number of edges and never gathers a component in one task.
+Labels are persisted every round and checkpointed to the shared checkpoint
+folder every few rounds, which bounds the lineage a lost executor has to
+recompute.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.session import checkpoint_root
 
 
+def star_edges(memberships: DataFrame, key: str, member: str) -> DataFrame:
+    """Distinct (src, dst) with dst the smallest member of a key holding src."""
+    m = memberships.select(key, member).where(F.col(member).isNotNull() & F.col(key).isNotNull())
+    smallest = m.groupBy(key).agg(F.min(member).alias("dst"))
+    return m.join(smallest, key).select(F.col(member).alias("src"), "dst").distinct()
+
+
 def connected_components(
-    edges: DataFrame, key: str, member: str, out: str = "component", max_rounds: int = 100
+    edges: DataFrame,
+    key: str,
+    member: str,
+    out: str = "component",
+    max_rounds: int = 100,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """One row per member: (member, out) where ``out`` is the smallest member
     of its connected group.  ``edges`` holds (key, member) memberships."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(key, member).where(F.col(member).isNotNull()).distinct().checkpoint()
-    labels = e.select(member).distinct().withColumn("label", F.col(member)).checkpoint()
-    for _ in range(max_rounds):
-        per_key = e.join(labels, member).groupBy(key).agg(F.min("label").alias("klabel"))
-        proposed = e.join(per_key, key).groupBy(member).agg(F.min("klabel").alias("plabel"))
-        stepped = labels.join(proposed, member, "left").select(
-            member, F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+    checkpoint_root(edges.sparkSession)
+    star = star_edges(edges, key, member).checkpoint()
+    both = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
+        "src", "node"
+    )
+    labels = labels.checkpoint()
+    previous = [labels]
+    for round_no in range(1, max_rounds + 1):
+        # Propagate: each node takes the smallest label among its neighbours.
+        via = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nl"))
+        stepped = labels.join(via.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
         )
-        # Pointer jumping: adopt the label of one's label when it is smaller.
-        hop = stepped.select(F.col(member).alias("_via"), F.col("label").alias("_hop"))
+        # Jump: adopt the label of one's label when smaller.
+        hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
-            member, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), member).where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
+            "node", F.least("label", F.coalesce("_hop", "label")).alias("label")
+        )
+        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = (
+            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+            .where(F.col("label") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
+        previous.append(jumped)
         labels = jumped
+        for old in previous[:-2]:
+            old.unpersist()
+        previous = previous[-2:]
         if changed == 0:
             break
-    return labels.select(member, F.col("label").alias(out))
+    return labels.select(F.col("node").alias(member), F.col("label").alias(out))
