@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions import floor_to_hour, split_list
+from reelframe.functions import floor_to_hour
 from reelframe.operators.merge import full_outer_additive
 from reelframe.operators.ranking import top_ranks_per_group
 from reelframe.plans.catalog import CONTENT_TYPES, typed_catalog
@@ -22,9 +22,6 @@ from reelframe.sources.csv_drops import classify, tokenize
 from reelframe.sources.tables import CATALOG_COLUMNS, read_stream, read_table
 from reelframe.streaming.store import VersionedStore
 
-CURRENT_SCHEMA = "show_id string, changed_at timestamp, " + ", ".join(f"`{c}` string" for c in CATALOG_COLUMNS)
-
-
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -34,24 +31,14 @@ def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return (output_dir or fresh_work_path(spark, "streams", name)).rstrip("/")
 
 
-def latest_changes_per_show(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming aggregate: per show, the greatest (changed_at, change_id)
-    change seen so far with its payload.  In update mode each micro-batch
-    emits the shows whose winner changed; redeliveries and older late
-    changes cannot change a max."""
-    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger)
+def _batch_winners(changes: DataFrame) -> DataFrame:
+    """Per show, the greatest (changed_at, change_id) change in ``changes``."""
     best = F.max(F.struct("changed_at", "change_id", "op", *[F.col(c) for c in CATALOG_COLUMNS]))
     return changes.groupBy("show_id").agg(best.alias("w")).select(
         "show_id", *[F.col("w").getField(c).alias(c) for c in ("changed_at", "change_id", "op", *CATALOG_COLUMNS)]
     )
 
 
-def _apply_winners(current: DataFrame, winners: DataFrame) -> DataFrame:
-    kept = current.join(winners.select("show_id"), "show_id", "left_anti")
-    upserts = winners.where(F.col("op") == "upsert").select("show_id", "changed_at", *CATALOG_COLUMNS)
-    return kept.unionByName(upserts)
-
-
 def change_normalize_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append every distinct upsert, typed like the normalized catalog, to a
     Parquet table; the file sink's log makes the append exactly once."""
@@ -63,21 +50,69 @@ def change_normalize_stream(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(f"{out}/table")
 
 
-def catalog_change_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current state per show kept from the streamed change feed."""
-    out = _out(spark, output_dir, "change_upsert")
-    store = VersionedStore(spark, f"{out}/state", {"current": lambda: spark.createDataFrame([], CURRENT_SCHEMA)})
+WINNER_LOG_SCHEMA = (
+    "show_id string, changed_at timestamp, change_id bigint, op string, "
+    + ", ".join(f"`{c}` string" for c in CATALOG_COLUMNS)
+    + ", batch bigint"
+)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.commit(batch_id, {"current": _apply_winners(store.read("current"), batch)})
 
-    _run(latest_changes_per_show(spark, data_dir).writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
-    return store.read("current")
+def current_from_winner_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Merge on read: per show the greatest change over all logged batch
+    winners; shows whose winner is a delete are absent."""
+    log = spark.read.schema(WINNER_LOG_SCHEMA).parquet(log_path)
+    winners = _batch_winners(log.drop("batch"))
+    return winners.where(F.col("op") == "upsert").select("show_id", "changed_at", *CATALOG_COLUMNS)
+
+
+def catalog_change_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current state per show kept from the streamed change feed.
+
+    Each micro-batch writes only its own per-show winners into the folder of
+    its batch id (a replayed batch overwrites the same folder, so nothing is
+    applied twice); the current table is the latest logged change per show,
+    resolved on read.  Work per batch is proportional to the batch, not to
+    the table; a periodic compaction rewrites the log as one batch."""
+    out = _out(spark, output_dir, "change_upsert")
+    log = f"{out}/winners"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _batch_winners(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-def _country_entries(rows: DataFrame, sign: int) -> DataFrame:
-    content = rows.where(F.col("type").isin(*CONTENT_TYPES))
-    return content.select("type", F.explode(split_list("country")).alias("country"), F.lit(sign).alias("n"))
+    changes = read_stream(spark, data_dir, "title_changes")
+    _run(changes.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+    return current_from_winner_log(spark, log)
+
+
+_WINNER_STATE = "changed_at timestamp, change_id long, op string, type string, country string"
+_COUNT_DELTAS = "type string, country string, delta long"
+
+
+def _country_deltas(key, batches, state):
+    """Per show: keep the current winner in Spark's state store and, when a
+    newer change arrives, emit -1 for each country entry of the replaced
+    version and +1 for each entry of the new one."""
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["changed_at", "change_id"]).iloc[-1]
+        cand = (top["changed_at"], int(top["change_id"]), top["op"], top["type"], top["country"])
+        if best is None or cand[:2] > best[:2]:
+            best = cand
+    old = state.get if state.exists else None
+    if best is None or (old is not None and (pd.Timestamp(old[0]), int(old[1])) >= (pd.Timestamp(best[0]), best[1])):
+        yield pd.DataFrame({"type": [], "country": [], "delta": []})
+        return
+    rows = []
+    for version, sign in ((old, -1), (best, 1)):
+        if version is None or version[2] != "upsert" or version[3] not in CONTENT_TYPES or version[4] is None:
+            continue
+        rows += [(version[3], piece, sign) for piece in version[4].split(", ")]
+    state.update((best[0], best[1], best[2], best[3], best[4]))
+    yield pd.DataFrame(rows, columns=["type", "country", "delta"])
 
 
 def stream_current_top_countries(
@@ -85,38 +120,35 @@ def stream_current_top_countries(
 ) -> DataFrame:
     """Top countries per content type over the streamed current state.
 
-    Each micro-batch withdraws the entries of the replaced or deleted
-    versions of the shows it touches, adds those of their new versions,
-    and republishes the ranking from the (small) count table."""
+    The per-show current version lives in the streaming state store (an
+    indexed, checkpointed key-value store), so withdrawing the counts of a
+    replaced or deleted version needs no scan of earlier data.  Each
+    micro-batch then adds its count deltas to the small (type, country)
+    count table, committed once per batch id, and republishes the ranking."""
     out = _out(spark, output_dir, "top_countries")
     store = VersionedStore(
-        spark,
-        f"{out}/state",
-        {
-            "current": lambda: spark.createDataFrame([], CURRENT_SCHEMA),
-            "counts": lambda: spark.createDataFrame([], "type string, country string, nb_titles bigint"),
-        },
+        spark, f"{out}/state", {"counts": lambda: spark.createDataFrame([], "type string, country string, nb_titles bigint")}
+    )
+    changes = read_stream(spark, data_dir, "title_changes").select(
+        "show_id", "changed_at", "change_id", "op", "type", "country"
+    )
+    deltas = changes.groupBy("show_id").applyInPandasWithState(
+        _country_deltas, _COUNT_DELTAS, _WINNER_STATE, "append", "NoTimeout"
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = store.read("current")
-        replaced = current.join(batch.select("show_id"), "show_id", "left_semi")
-        added = batch.where(F.col("op") == "upsert")
-        delta = (
-            _country_entries(replaced, -1).unionByName(_country_entries(added, 1))
-            .groupBy("type", "country").agg(F.sum("n").alias("nb_titles"))
-        )
-        counts = store.read("counts")
+        delta = batch.groupBy("type", "country").agg(F.sum("delta").alias("_d"))
         merged = (
-            counts.join(delta.withColumnRenamed("nb_titles", "_d"), ["type", "country"], "full")
+            store.read("counts").join(delta, ["type", "country"], "full")
             .select("type", "country", (F.coalesce("nb_titles", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("nb_titles"))
             .where(F.col("nb_titles") > 0)
         )
-        if store.commit(batch_id, {"current": _apply_winners(current, batch), "counts": merged}):
-            ranked = top_ranks_per_group(store.read("counts"), ["type"], "nb_titles", n)
-            ranked.write.mode("overwrite").parquet(f"{out}/published")
+        if store.commit(batch_id, {"counts": merged}):
+            top_ranks_per_group(store.read("counts"), ["type"], "nb_titles", n).write.mode("overwrite").parquet(
+                f"{out}/published"
+            )
 
-    _run(latest_changes_per_show(spark, data_dir).writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
+    _run(deltas.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoint")
     return top_ranks_per_group(store.read("counts"), ["type"], "nb_titles", n)
 
 
@@ -170,30 +202,31 @@ def catalog_files_stream_ingest(spark: SparkSession, data_dir: str, output_dir:
 
 
 def triplet_delta_stream_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Streamed deltas added to a stored triplets table, exactly once.
+    """Streamed deltas added to the stored triplets, exactly once.
 
-    Each micro-batch first sums its deltas per id (so an id delivered twice
-    adds twice, and a hot id is one row), then merges them into the stored
-    totals.  Deltas with a NULL id are set aside per batch."""
+    Each micro-batch sums its deltas per id (an id delivered twice adds
+    twice; a hot id becomes one row) and writes the sums into the folder of
+    its batch id; deltas with a NULL id are set aside the same way.  A
+    replayed batch overwrites its own folders, so no delta counts twice.
+    The merged table is the starting triplets plus all logged sums."""
     out = _out(spark, output_dir, "triplet_merge")
-    def start() -> DataFrame:
-        return read_table(spark, data_dir, "triplets").select(
-            "id", F.col("value1").cast("double").alias("value1"), F.col("value2").cast("bigint").alias("value2")
-        )
-
-    store = VersionedStore(spark, f"{out}/state", {"totals": start})
+    sums_path = f"{out}/sums"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("id").isNull()).write.mode("overwrite").parquet(f"{out}/set_aside/batch={batch_id}")
         sums = batch.where(F.col("id").isNotNull()).groupBy("id").agg(
             F.sum(F.coalesce(F.col("value1"), F.lit(0.0))).alias("value1"),
             F.sum(F.coalesce(F.col("value2"), F.lit(0))).cast("bigint").alias("value2"),
         )
-        totals = full_outer_additive(store.read("totals"), sums, "id", {"value1": "double", "value2": "bigint"})
-        store.commit(batch_id, {"totals": totals})
+        sums.write.mode("overwrite").parquet(f"{sums_path}/batch={batch_id}")
 
-    _run(read_stream(spark, data_dir, "triplet_deltas").writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoint")
-    totals = store.read("totals")
+    _run(read_stream(spark, data_dir, "triplet_deltas").writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+    logged = spark.read.schema("id bigint, value1 double, value2 bigint, batch bigint").parquet(sums_path)
+    totals_by_id = logged.groupBy("id").agg(F.sum("value1").alias("value1"), F.sum("value2").alias("value2"))
+    start = read_table(spark, data_dir, "triplets").select(
+        "id", F.col("value1").cast("double").alias("value1"), F.col("value2").cast("bigint").alias("value2")
+    )
+    totals = full_outer_additive(start, totals_by_id, "id", {"value1": "double", "value2": "bigint"})
     return totals.withColumn("ratio", F.try_divide(F.col("value1"), F.col("value2").cast("double")))
 
 

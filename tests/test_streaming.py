@@ -58,3 +58,17 @@ def test_triplet_merge_resumes_exactly_once(spark, sf001, tmp_path):
 def test_files_stream_matches_batch(spark, sf001, tmp_path):
     got = jobs.catalog_files_stream_ingest(spark, sf001, output_dir=str(tmp_path / "out"))
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(files.catalog_csv_ingest(spark, sf001))
+
+
+def test_top_countries_stream_withdraws_replaced_versions(spark, sf001, tmp_path):
+    data = str(tmp_path / "data")
+    os.makedirs(data)
+    target, parts = _split(sf001, "title_changes", data, 4)
+    out = str(tmp_path / "out")
+    for i, p in enumerate(parts):
+        shutil.move(p, os.path.join(target, f"p{i}.parquet"))
+        got = jobs.stream_current_top_countries(spark, data, output_dir=out)
+    want = oracle.rows_of_sql(oracle.duck(sf001), jobs.STREAM_CURRENT_TOP_COUNTRIES_SQL)
+    assert oracle.rows_of_spark(got) == want
+    published = spark.read.parquet(os.path.join(out, "published"))
+    assert oracle.rows_of_spark(published) == want
