@@ -15,10 +15,10 @@ from reelframe.functions import epoch_day
 from reelframe.operators.merge import latest_per_key
 from reelframe.plans import catalog as cat
 from reelframe.plans import movies as mov
-from reelframe.plans.changes import CATALOG_COLUMNS
+from reelframe.plans.changes import CATALOG_COLUMNS, current_catalog
 from reelframe.plans.clusters import cluster_titles
 from reelframe.session import fresh_work_path, list_names, write_text
-from reelframe.sources.tables import TITLE_COLUMNS, read_table
+from reelframe.sources.tables import read_table
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -76,68 +76,49 @@ def movie_analysis_run(
 
 # ------------------------------------------------------- incremental merge
 
-_STATE_SCHEMA = (
-    "show_id string, "
+_WINNER_SCHEMA = (
+    "show_id string, changed_at timestamp, change_id bigint, op string, "
     + ", ".join(f"`{c}` string" for c in CATALOG_COLUMNS)
-    + ", applied_at timestamp, applied_id bigint, deleted boolean"
 )
 
 
-def _initial_state(titles: DataFrame) -> DataFrame:
-    return titles.select(*TITLE_COLUMNS).distinct().select(
-        *TITLE_COLUMNS,
-        F.lit(None).cast("timestamp").alias("applied_at"),
-        F.lit(None).cast("bigint").alias("applied_id"),
-        F.lit(False).alias("deleted"),
-    )
-
-
-def merge_day(state: DataFrame, day_changes: DataFrame) -> DataFrame:
-    """Apply one day's changes to the state.
-
-    Per show the day's winner (greatest changed_at, then change_id) replaces
-    the show's rows only when it is newer than the change already applied;
-    a delete leaves a tombstone that remembers the applied change time, so
-    an older change arriving later is still rejected."""
-    winners = latest_per_key(day_changes, "show_id", ("changed_at", "change_id"), ("op", *CATALOG_COLUMNS))
-    applied = state.groupBy("show_id").agg(F.max(F.struct("applied_at", "applied_id")).alias("a"))
-    newer = F.col("a").isNull() | F.col("a.applied_at").isNull() | (
-        F.struct("changed_at", "change_id") > F.struct(F.col("a.applied_at"), F.col("a.applied_id"))
-    )
-    effective = winners.join(applied, "show_id", "left").where(newer)
-    replacement = effective.select(
-        "show_id",
-        *[F.when(F.col("op") == "upsert", F.col(c)).alias(c) for c in CATALOG_COLUMNS],
-        F.col("changed_at").alias("applied_at"),
-        F.col("change_id").alias("applied_id"),
-        (F.col("op") == "delete").alias("deleted"),
-    )
-    kept = state.join(effective.select("show_id"), "show_id", "left_anti")
-    return kept.unionByName(replacement)
+def state_after(titles: DataFrame, winners: DataFrame) -> DataFrame:
+    """The catalog after applying logged day winners to the snapshot: per
+    show the newest logged change wins (so a late, older change never
+    replaces a newer one applied earlier), a winning delete removes the
+    show, and shows never changed keep their distinct snapshot records."""
+    return current_catalog(titles, winners)
 
 
 def catalog_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the snapshot one UTC arrival day at a time.
 
-    Each finished day writes the new state and a marker named by the day;
-    a rerun skips marked days and a stopped run resumes at the first
-    unmarked one.  Only the list of distinct arrival days (one value per
-    day) is brought to the driver to drive the loop."""
+    Each arrival day not yet finished is reduced to one winning change per
+    show, and that day's winners are appended to the state's change log in
+    the day's own folder; then the day is recorded as finished, in
+    ascending day order.  All pending days are reduced in one pass over the
+    feed (only their rows are read), so the cost follows the new data, not
+    the number of days or the size of the state.  A rerun finds every day
+    finished and changes nothing; a stopped run redoes only unfinished days,
+    overwriting their folders with the same rows.  The current catalog is
+    the snapshot merged with the log, resolved on read: per show the newest
+    logged change wins, so a late change older than one already applied
+    never replaces it."""
     out = _out(spark, output_dir, "incremental_merge")
-    changes = read_table(spark, data_dir, "title_changes").withColumn("_day", F.unix_date(epoch_day("ingested_at")))
-    days = sorted(r["_day"] for r in changes.select("_day").distinct().collect())
-    done = {int(n) for n in list_names(spark, f"{out}/_done") if n.lstrip("-").isdigit()}
-    last = max(done) if done else None
-    state = (
-        spark.read.schema(_STATE_SCHEMA).parquet(f"{out}/state/{last}")
-        if last is not None
-        else _initial_state(read_table(spark, data_dir, "titles"))
+    done = sorted(int(n) for n in list_names(spark, f"{out}/_done") if n.lstrip("-").isdigit())
+    changes = read_table(spark, data_dir, "title_changes").withColumn(
+        "day", F.unix_date(epoch_day("ingested_at"))
     )
-    for day in days:
-        if day in done:
-            continue
-        new_state = merge_day(state, changes.where(F.col("_day") == day))
-        new_state.write.mode("overwrite").parquet(f"{out}/state/{day}")
-        write_text(spark, f"{out}/_done/{day}", "")
-        state = spark.read.schema(_STATE_SCHEMA).parquet(f"{out}/state/{day}")
-    return state.where(~F.col("deleted")).select(*TITLE_COLUMNS)
+    pending = changes.where(~F.col("day").isin(done)) if done else changes
+    winners = latest_per_key(pending, ["day", "show_id"], ("changed_at", "change_id"), ("op", *CATALOG_COLUMNS))
+    columns = [c.split(" ")[0].strip("`") for c in _WINNER_SCHEMA.split(", ")]
+    winners.select(*columns, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day"
+    ).parquet(f"{out}/log")
+    logged_days = sorted(int(n.split("=", 1)[1]) for n in list_names(spark, f"{out}/log") if n.startswith("day="))
+    for day in logged_days:
+        if day not in done:
+            write_text(spark, f"{out}/_done/{day}", "")
+    titles = read_table(spark, data_dir, "titles")
+    logged = spark.read.schema(_WINNER_SCHEMA + ", day int").parquet(f"{out}/log").drop("day")
+    return state_after(titles, logged)
