@@ -19,7 +19,15 @@ from reelframe.operators.merge import latest_per_key
 from reelframe.operators.ranking import top_k
 from reelframe.operators.sequence import time_bucket, with_next_time
 from reelframe.plans.catalog import content_rows, top_countries
-from reelframe.sources.tables import CATALOG_COLUMNS, TITLE_COLUMNS, read_table
+from reelframe.session import fresh_work_path, path_exists
+from reelframe.sources.tables import (
+    CATALOG_COLUMNS,
+    TITLE_COLUMNS,
+    key_bucket,
+    read_keyed_table,
+    read_table,
+    write_keyed_table,
+)
 
 WIN_ORDER = ("changed_at", "change_id")
 
@@ -129,14 +137,27 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_changes")
 
 
-def catalog_upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current catalog: the snapshot with the whole change feed applied."""
-    return current_catalog(read_table(spark, data_dir, "titles"), _changes(spark, data_dir))
+def catalog_upsert_current(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Current catalog: the snapshot with the whole change feed applied,
+    written as a table keyed by show_id (hash buckets).
+
+    When the table already exists in ``output_dir`` only the buckets
+    holding changed shows are rewritten; the others stay in place."""
+    changes = _changes(spark, data_dir)
+    current = current_catalog(read_table(spark, data_dir, "titles"), changes)
+    table = f"{(output_dir or fresh_work_path(spark, 'tables', 'current_catalog')).rstrip('/')}/current"
+    if path_exists(spark, table):
+        touched = changes.select(key_bucket("show_id", buckets).alias("_b")).distinct()
+        current = current.join(F.broadcast(touched), key_bucket("show_id", buckets) == F.col("_b"), "left_semi")
+    write_keyed_table(current, table, "show_id", buckets)
+    return read_keyed_table(spark, table)
 
 
 def current_top_countries_by_type(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top countries per content type over the current catalog."""
-    current = catalog_upsert_current(spark, data_dir)
+    current = current_catalog(read_table(spark, data_dir, "titles"), _changes(spark, data_dir))
     return top_countries(content_rows(current), n)
 
 
@@ -148,9 +169,14 @@ def catalog_snapshot_as_of(
     return state_as_known(_changes(spark, data_dir), as_of)
 
 
-def catalog_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version history of every show with validity intervals."""
-    return change_history(_changes(spark, data_dir))
+def catalog_change_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Version history of every show with validity intervals, written as a
+    table keyed by change_id (hash buckets)."""
+    table = f"{(output_dir or fresh_work_path(spark, 'tables', 'change_history')).rstrip('/')}/history"
+    write_keyed_table(change_history(_changes(spark, data_dir)), table, "change_id", buckets)
+    return read_keyed_table(spark, table)
 
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,32 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.sources.csv_drops import drop_summary, rejected_records, valid_records
+from reelframe.session import fresh_work_path
+from reelframe.sources.csv_drops import drop_summary, ingest_drops, read_ingested, rejected_records
 from reelframe.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table
 
 EXPECTED = {"titles": list(TITLE_COLUMNS), "movies": list(MOVIE_COLUMNS)}
 
+RAW_TITLES_SCHEMA = "path string, record_no int, " + ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
+RAW_MOVIES_SCHEMA = "path string, record_no int, id bigint, original_title string, release_date string, genres string"
 
-def titles_from_drops(files: DataFrame) -> DataFrame:
-    return valid_records(files, "titles", EXPECTED["titles"])
 
-
-def movies_from_drops(files: DataFrame) -> DataFrame:
-    recs = valid_records(files, "movies", EXPECTED["movies"])
+def typed_movie_records(records: DataFrame) -> DataFrame:
+    """id read as a 64-bit integer when it is an optional sign and digits."""
     id_text = F.col("id")
-    return recs.withColumn(
+    return records.withColumn(
         "id", F.when(id_text.rlike(r"\A[+-]?[0-9]+\z"), id_text.try_cast("bigint"))
     ).select("path", "record_no", *EXPECTED["movies"])
 
 
-def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid records of each distinct titles file, all fields as text."""
-    return titles_from_drops(read_table(spark, data_dir, "catalog_files"))
+def catalog_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the titles files not processed before into the raw catalog
+    table (quarantining malformed records) and return the raw table.
+
+    With the same ``output_dir`` a rerun reads only files it has not
+    processed, so nothing is added twice."""
+    out = (output_dir or fresh_work_path(spark, "ingest", "titles")).rstrip("/")
+    ingest_drops(read_table(spark, data_dir, "catalog_files"), "titles", EXPECTED["titles"], out)
+    return read_ingested(spark, out, "records", RAW_TITLES_SCHEMA)
 
 
-def movie_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid records of each distinct movies file, shaped like the movies table."""
-    return movies_from_drops(read_table(spark, data_dir, "catalog_files"))
+def movie_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the movies files not processed before into the raw film table
+    (quarantining malformed records) and return the raw table."""
+    out = (output_dir or fresh_work_path(spark, "ingest", "movies")).rstrip("/")
+    ingest_drops(
+        read_table(spark, data_dir, "catalog_files"), "movies", EXPECTED["movies"], out, shape=typed_movie_records
+    )
+    return read_ingested(spark, out, "records", RAW_MOVIES_SCHEMA)
 
 
 def catalog_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from reelframe.plans import movies as mov
 from reelframe.plans.changes import CATALOG_COLUMNS, current_catalog
 from reelframe.plans.clusters import cluster_titles
 from reelframe.session import fresh_work_path, list_names, write_text
-from reelframe.sources.tables import read_table
+from reelframe.sources.tables import read_keyed_table, read_table, write_keyed_table
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -121,4 +121,5 @@ def catalog_incremental_merge(spark: SparkSession, data_dir: str, output_dir: st
             write_text(spark, f"{out}/_done/{day}", "")
     titles = read_table(spark, data_dir, "titles")
     logged = spark.read.schema(_WINNER_SCHEMA + ", day int").parquet(f"{out}/log").drop("day")
-    return state_after(titles, logged)
+    write_keyed_table(state_after(titles, logged), f"{out}/current", "show_id")
+    return read_keyed_table(spark, f"{out}/current")

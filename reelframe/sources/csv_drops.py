@@ -151,13 +151,6 @@ def classify(tokens: DataFrame, expected: Sequence[str]) -> DataFrame:
     return out.withColumns(mapped)
 
 
-def valid_records(files: DataFrame, feed: str, expected: Sequence[str]) -> DataFrame:
-    """Valid records of the first delivery of each distinct file of ``feed``."""
-    firsts = first_deliveries(files.where(F.col("feed") == feed)).where(~F.col("redelivered"))
-    rows = classify(tokenize(firsts), expected).where(F.col("reason").isNull())
-    return rows.select("path", "record_no", *expected)
-
-
 def rejected_records(files: DataFrame, expected_by_feed: dict[str, Sequence[str]]) -> DataFrame:
     """Malformed records of the first delivery of each distinct file."""
     firsts = first_deliveries(files).where(~F.col("redelivered"))
@@ -196,3 +189,67 @@ def drop_summary(files: DataFrame, expected_by_feed: dict[str, Sequence[str]]) -
         F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
         F.coalesce("n_rejects", F.lit(0)).cast("bigint").alias("n_rejects"),
     )
+
+
+# ------------------------------------------------------------ ingest runs
+
+
+def file_key(files: DataFrame) -> Column:
+    """Identity of a delivered file: its path and body."""
+    return F.sha2(F.concat_ws("\u0000", F.col("path"), F.col("body")), 256)
+
+
+def _committed_runs(spark, out: str) -> list[str]:
+    from reelframe.session import list_names
+
+    return sorted(list_names(spark, f"{out}/_runs"))
+
+
+def read_ingested(spark, out: str, part: str, schema: str) -> DataFrame:
+    """Rows of ``part`` ('records', 'quarantine' or 'processed') written by
+    committed runs only; folders of a run that stopped before its commit
+    are ignored."""
+    runs = _committed_runs(spark, out)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema + ", run string").parquet(f"{out}/{part}")
+    return table.where(F.col("run").isin(runs)).drop("run")
+
+
+def ingest_drops(
+    files: DataFrame,
+    feed: str,
+    expected: Sequence[str],
+    out: str,
+    shape=None,
+) -> str:
+    """One ingest run over the files of ``feed`` not processed before.
+
+    Redeliveries (same path and body) and files already in the processed
+    registry are skipped; valid records are appended to ``records`` (after
+    ``shape``), malformed ones to ``quarantine``, the files to
+    ``processed``, each under this run's id; the run is committed last.
+    Returns the run id."""
+    import uuid
+
+    from reelframe.session import write_text
+
+    spark = files.sparkSession
+    run = uuid.uuid4().hex
+    firsts = first_deliveries(files.where(F.col("feed") == feed)).where(~F.col("redelivered"))
+    keyed = firsts.withColumn("file_key", file_key(firsts))
+    seen = read_ingested(spark, out, "processed", "file_key string, path string")
+    new = keyed.join(seen.select("file_key"), "file_key", "left_anti")
+    rows = classify(tokenize(new), expected).persist()
+    valid = rows.where(F.col("reason").isNull()).select("path", "record_no", *expected)
+    if shape is not None:
+        valid = shape(valid)
+    valid.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{out}/records")
+    rejects = rows.where(F.col("reason").isNotNull()).select("path", "feed", "record_no", "reason", "n_fields")
+    rejects.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{out}/quarantine")
+    new.select("file_key", "path", F.lit(run).alias("run")).write.mode("append").partitionBy("run").parquet(
+        f"{out}/processed"
+    )
+    rows.unpersist()
+    write_text(spark, f"{out}/_runs/{run}", "")
+    return run

@@ -52,3 +52,26 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
         return reader.parquet(path)
     # A table stored as one file: watch its folder for that file name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def key_bucket(key: str, buckets: int):
+    """Stable bucket of a key column: pmod(xxhash64(key), buckets)."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+    """Write ``df`` as a table partitioned by key bucket.
+
+    Partitions are overwritten dynamically: only the buckets present in
+    ``df`` are replaced, so rewriting the rows of changed keys leaves every
+    other bucket untouched.  Rows are sorted by bucket within each task
+    instead of being shuffled into one task per bucket, so a large table is
+    still written by all tasks in parallel."""
+    staged = df.withColumn("bucket", key_bucket(key, buckets)).sortWithinPartitions("bucket")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("bucket")

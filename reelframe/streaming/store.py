@@ -4,8 +4,9 @@ Each micro-batch writes a complete new version of the table (one or more
 named parts) under ``_v/<batch id>`` and then a commit marker under
 ``_commits``.  A batch whose id is already committed is skipped, so a batch
 replayed after a failure is applied once.  Readers see the latest committed
-version only; older versions written by this store are removed after each
-commit.
+version only.  Versions this store object wrote earlier in the same run
+are removed once a newer one is committed; folders from earlier runs are
+left in place.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
+        self._written: list[int] = []
 
     def last_committed(self) -> int | None:
         ids = [int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit()]
@@ -41,7 +43,7 @@ class VersionedStore:
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{self.root}/_v/{batch_id}/{name}")
         write_text(self.spark, f"{self.root}/_commits/{batch_id}", "")
-        for name in list_names(self.spark, f"{self.root}/_v"):
-            if name.isdigit() and int(name) < batch_id:
-                delete_path(self.spark, f"{self.root}/_v/{name}")
+        for old in [v for v in self._written if v < batch_id]:
+            delete_path(self.spark, f"{self.root}/_v/{old}")
+        self._written = [v for v in self._written if v >= batch_id] + [batch_id]
         return True

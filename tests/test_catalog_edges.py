@@ -88,3 +88,10 @@ def test_upsert_current_keeps_distinct_snapshot_records(spark, tmp_path):
     assert late == [(2, "s1", ts(2026, 1, 1), ts(2026, 1, 5), 1)]
     early = changes.catalog_snapshot_as_of(spark, folder, as_of="2026-01-02 00:00:30")
     assert [r.show_id for r in early.collect()] == []
+
+
+def test_current_catalog_rewrites_in_place(spark, sf0001, tmp_path):
+    out = str(tmp_path / "cur")
+    first = sorted(tuple(r) for r in changes.catalog_upsert_current(spark, sf0001, output_dir=out).collect())
+    again = sorted(tuple(r) for r in changes.catalog_upsert_current(spark, sf0001, output_dir=out).collect())
+    assert first == again and len(first) > 0

@@ -89,3 +89,21 @@ def test_redelivery_bad_header_and_movie_ids(spark, tmp_path):
         ("movies", dt.date(2026, 1, 1), 2, 0, 3, 2),
         ("movies", dt.date(2026, 1, 2), 1, 1, 0, 0),
     ]
+
+
+def test_ingest_rerun_adds_nothing_and_new_files_are_picked_up(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf001, "catalog_files.parquet"))
+    early = table.slice(0, table.num_rows // 2)
+    data = tmp_path / "data"
+    (data / "catalog_files.parquet").mkdir(parents=True)
+    pq.write_table(early, str(data / "catalog_files.parquet" / "a.parquet"))
+    out = str(tmp_path / "out")
+    first = files.catalog_csv_ingest(spark, str(data), output_dir=out).count()
+    assert files.catalog_csv_ingest(spark, str(data), output_dir=out).count() == first
+    pq.write_table(table, str(data / "catalog_files.parquet" / "b.parquet"))
+    everything = files.catalog_csv_ingest(spark, str(data), output_dir=out)
+    assert sorted(tuple(r) for r in everything.collect()) == sorted(
+        tuple(r) for r in files.catalog_csv_ingest(spark, sf001).collect()
+    )
