@@ -59,8 +59,11 @@ def movie_analysis_run(
     movies.createOrReplaceTempView(films_view)
     mov.release_years(movies).createOrReplaceTempView(years_view)
     top_years = spark.sql(
-        f"SELECT year, count(*) AS nb_films FROM {years_view} WHERE year <> '' "
-        "GROUP BY year ORDER BY nb_films DESC, year LIMIT 5"
+        f"""
+        WITH dated AS (SELECT year FROM {years_view} WHERE year <> ''),
+             counted AS (SELECT year, count(*) AS nb_films FROM dated GROUP BY year)
+        SELECT year, nb_films FROM counted ORDER BY nb_films DESC, year LIMIT 5
+        """
     )
     results = {
         "genre_frequency": mov.genre_counts(spark.table(films_view), swap_quotes=True),

@@ -81,12 +81,24 @@ def decade_leaders_paired(movies: DataFrame) -> DataFrame:
     return winner_per_group(entries, ["decade"], "nb_films", "genre").select("decade", "genre", "nb_films")
 
 
-def duplicates_by_title(movies: DataFrame) -> DataFrame:
-    grouped = movies.groupBy("original_title").agg(
-        F.count(F.lit(1)).alias("nb_versions"),
-        F.sort_array(F.collect_list("id")).alias("ids_list"),
+def id_lists(movies: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``keys`` with at least two rows: nb_versions (rows) and
+    ids_list (ids of the rows, NULL ids left out, repeats kept, ascending).
+
+    Rows are first collapsed to (keys, id) with a count (partial
+    aggregation, before any shuffle), so repeated rows cost one list entry
+    with a multiplicity until the final expansion.  NULL keys form a group."""
+    per_id = movies.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("k"))
+    lists = per_id.groupBy(*keys).agg(
+        F.sum("k").cast("bigint").alias("nb_versions"),
+        F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("id", "k")))).alias("_ik"),
     )
-    return grouped.where(F.col("nb_versions") >= 2)
+    expanded = F.flatten(F.transform("_ik", lambda x: F.array_repeat(x.getField("id"), x.getField("k").cast("int"))))
+    return lists.where(F.col("nb_versions") >= 2).withColumn("ids_list", expanded).drop("_ik")
+
+
+def duplicates_by_title(movies: DataFrame) -> DataFrame:
+    return id_lists(movies, ["original_title"]).select("original_title", "nb_versions", "ids_list")
 
 
 # ------------------------------------------------------------------ queries
@@ -167,12 +179,11 @@ def duplicate_titles_normalized(spark: SparkSession, data_dir: str) -> DataFrame
     """Records sharing a title up to case and surrounding spaces, and a year."""
     m = with_year(_movies(spark, data_dir)).where(F.col("original_title").isNotNull() & has_year())
     keyed = m.withColumn("norm_title", F.lower(trim_space("original_title")))
-    grouped = keyed.groupBy("norm_title", "year").agg(
-        F.count(F.lit(1)).alias("nb_versions"),
-        F.count_distinct("original_title").alias("n_spellings"),
-        F.sort_array(F.collect_list("id")).alias("ids_list"),
+    lists = id_lists(keyed, ["norm_title", "year"])
+    spellings = keyed.groupBy("norm_title", "year").agg(F.count_distinct("original_title").alias("n_spellings"))
+    return lists.join(spellings, ["norm_title", "year"]).select(
+        "norm_title", "year", "nb_versions", "n_spellings", "ids_list"
     )
-    return grouped.where(F.col("nb_versions") >= 2)
 
 
 def genre_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
