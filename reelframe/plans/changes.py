@@ -19,7 +19,7 @@ from reelframe.operators.merge import latest_per_key
 from reelframe.operators.ranking import top_k
 from reelframe.operators.sequence import time_bucket, with_next_time
 from reelframe.plans.catalog import content_rows, top_countries
-from reelframe.session import fresh_work_path, path_exists
+from reelframe.session import path_exists
 from reelframe.sources.tables import (
     CATALOG_COLUMNS,
     TITLE_COLUMNS,
@@ -140,14 +140,17 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_upsert_current(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 64
 ) -> DataFrame:
-    """Current catalog: the snapshot with the whole change feed applied,
-    written as a table keyed by show_id (hash buckets).
+    """Current catalog: the snapshot with the whole change feed applied.
 
-    When the table already exists in ``output_dir`` only the buckets
-    holding changed shows are rewritten; the others stay in place."""
+    With ``output_dir`` the result is also written as a table keyed by
+    show_id (hash buckets) and read back; when that table already exists
+    only the buckets holding changed shows are rewritten, the others stay
+    in place.  Without it the lazy result is returned."""
     changes = _changes(spark, data_dir)
     current = current_catalog(read_table(spark, data_dir, "titles"), changes)
-    table = f"{(output_dir or fresh_work_path(spark, 'tables', 'current_catalog')).rstrip('/')}/current"
+    if output_dir is None:
+        return current
+    table = f"{output_dir.rstrip('/')}/current"
     if path_exists(spark, table):
         touched = changes.select(key_bucket("show_id", buckets).alias("_b")).distinct()
         current = current.join(F.broadcast(touched), key_bucket("show_id", buckets) == F.col("_b"), "left_semi")
@@ -172,10 +175,14 @@ def catalog_snapshot_as_of(
 def catalog_change_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 64
 ) -> DataFrame:
-    """Version history of every show with validity intervals, written as a
-    table keyed by change_id (hash buckets)."""
-    table = f"{(output_dir or fresh_work_path(spark, 'tables', 'change_history')).rstrip('/')}/history"
-    write_keyed_table(change_history(_changes(spark, data_dir)), table, "change_id", buckets)
+    """Version history of every show with validity intervals.  With
+    ``output_dir`` it is also written as a table keyed by change_id (hash
+    buckets) and read back."""
+    history = change_history(_changes(spark, data_dir))
+    if output_dir is None:
+        return history
+    table = f"{output_dir.rstrip('/')}/history"
+    write_keyed_table(history, table, "change_id", buckets)
     return read_keyed_table(spark, table)
 
 

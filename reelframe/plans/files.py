@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.session import fresh_work_path
-from reelframe.sources.csv_drops import drop_summary, ingest_drops, read_ingested, rejected_records
+from reelframe.sources.csv_drops import (
+    classify,
+    drop_summary,
+    first_deliveries,
+    ingest_drops,
+    read_ingested,
+    rejected_records,
+    tokenize,
+)
 from reelframe.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table
 
 EXPECTED = {"titles": list(TITLE_COLUMNS), "movies": list(MOVIE_COLUMNS)}
@@ -23,24 +30,38 @@ def typed_movie_records(records: DataFrame) -> DataFrame:
     ).select("path", "record_no", *EXPECTED["movies"])
 
 
-def catalog_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the titles files not processed before into the raw catalog
-    table (quarantining malformed records) and return the raw table.
+def parsed_records(files: DataFrame, feed: str) -> DataFrame:
+    """Valid records of the first delivery of each distinct file of ``feed``."""
+    firsts = first_deliveries(files.where(F.col("feed") == feed)).where(~F.col("redelivered"))
+    rows = classify(tokenize(firsts), EXPECTED[feed]).where(F.col("reason").isNull())
+    return rows.select("path", "record_no", *EXPECTED[feed])
+
 
-    With the same ``output_dir`` a rerun reads only files it has not
-    processed, so nothing is added twice."""
-    out = (output_dir or fresh_work_path(spark, "ingest", "titles")).rstrip("/")
-    ingest_drops(read_table(spark, data_dir, "catalog_files"), "titles", EXPECTED["titles"], out)
+def catalog_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw catalog records parsed from the titles files.
+
+    With ``output_dir`` this is an ingest run: only files not processed by
+    an earlier run are read, valid records are appended to the raw catalog
+    table, malformed ones to quarantine, the files to the processed
+    registry, and the whole raw table is returned; a rerun adds nothing
+    twice.  Without it the parsed records are returned lazily."""
+    files = read_table(spark, data_dir, "catalog_files")
+    if output_dir is None:
+        return parsed_records(files, "titles")
+    out = output_dir.rstrip("/")
+    ingest_drops(files, "titles", EXPECTED["titles"], out)
     return read_ingested(spark, out, "records", RAW_TITLES_SCHEMA)
 
 
 def movie_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the movies files not processed before into the raw film table
-    (quarantining malformed records) and return the raw table."""
-    out = (output_dir or fresh_work_path(spark, "ingest", "movies")).rstrip("/")
-    ingest_drops(
-        read_table(spark, data_dir, "catalog_files"), "movies", EXPECTED["movies"], out, shape=typed_movie_records
-    )
+    """Raw film records parsed from the movies files, id typed as a 64-bit
+    integer; with ``output_dir`` an ingest run into the raw film table, as
+    for the titles."""
+    files = read_table(spark, data_dir, "catalog_files")
+    if output_dir is None:
+        return typed_movie_records(parsed_records(files, "movies"))
+    out = output_dir.rstrip("/")
+    ingest_drops(files, "movies", EXPECTED["movies"], out, shape=typed_movie_records)
     return read_ingested(spark, out, "records", RAW_MOVIES_SCHEMA)
 
 

@@ -95,3 +95,10 @@ def test_current_catalog_rewrites_in_place(spark, sf0001, tmp_path):
     first = sorted(tuple(r) for r in changes.catalog_upsert_current(spark, sf0001, output_dir=out).collect())
     again = sorted(tuple(r) for r in changes.catalog_upsert_current(spark, sf0001, output_dir=out).collect())
     assert first == again and len(first) > 0
+
+
+def test_history_written_as_keyed_table(spark, sf0001, tmp_path):
+    out = str(tmp_path / "hist")
+    written = sorted(tuple(r) for r in changes.catalog_change_history(spark, sf0001, output_dir=out).collect())
+    lazy = sorted(tuple(r) for r in changes.catalog_change_history(spark, sf0001).collect())
+    assert written == lazy
