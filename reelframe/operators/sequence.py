@@ -21,14 +21,29 @@ def time_bucket(ts: str, bucket_seconds: int) -> F.Column:
 
 
 def with_next_time(
-    df: DataFrame, key: str, ts: str, tie: str, out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tie: str,
+    out: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the ``ts`` of the next row of the same key in (ts, tie)
-    order, NULL for a key's last row.  (key, ts, tie) must be unique."""
+    order, NULL for a key's last row.  (key, ts, tie) must be unique, or,
+    with ``drop_copies``, rows sharing a ``tie`` value must be identical
+    copies: they fall into the same (key, bucket) partition and all but one
+    are dropped there, which saves a separate shuffle for deduplication."""
     b = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
+    # Bucket borders only need each bucket's first time; copies do not
+    # change a minimum, so this reads the input as it is.
+    firsts = b.groupBy(key, "_bucket").agg(F.min(ts).alias("_first_ts"))
+    b = b.repartition(key, "_bucket")
+    if drop_copies:
+        copies = Window.partitionBy(key, "_bucket", tie).orderBy(F.col(tie))
+        b = b.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
     inner = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col(tie))
     b = b.withColumn("_next_in_bucket", F.lead(ts).over(inner))
-    firsts = b.groupBy(key, "_bucket").agg(F.min(ts).alias("_first_ts"))
     across = Window.partitionBy(key).orderBy("_bucket")
     firsts = firsts.withColumn("_next_bucket_ts", F.lead("_first_ts").over(across)).select(
         key, "_bucket", "_next_bucket_ts"

@@ -32,11 +32,6 @@ from reelframe.sources.tables import (
 WIN_ORDER = ("changed_at", "change_id")
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per change_id (copies of a change are identical)."""
-    return changes.dropDuplicates(["change_id"])
-
-
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Per show, the change with the greatest (changed_at, change_id).
 
@@ -65,8 +60,9 @@ def state_as_known(changes: DataFrame, as_of: dt.datetime | str | None = None) -
 
 def change_history(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Version history with validity intervals and a current flag."""
-    distinct = distinct_changes(changes)
-    seq = with_next_time(distinct, "show_id", "changed_at", "change_id", "valid_to", bucket_seconds)
+    seq = with_next_time(
+        changes, "show_id", "changed_at", "change_id", "valid_to", bucket_seconds, drop_copies=True
+    )
     is_last = F.col("valid_to").isNull()
     return seq.select(
         "change_id",
@@ -93,7 +89,7 @@ def late_arrivals(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
        show inside [changed_at, ingested_at + s), using time buckets as the
        equi-join key, and the qualifying pairs are counted.
     """
-    distinct = distinct_changes(changes).select("change_id", "show_id", "changed_at", "ingested_at")
+    distinct = changes.select("change_id", "show_id", "changed_at", "ingested_at").distinct()
     skew = distinct.agg(
         F.greatest(F.max(F.unix_micros("changed_at") - F.unix_micros("ingested_at")), F.lit(0)).alias("_skew_us")
     )
@@ -193,7 +189,7 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_change_lateness(spark: SparkSession, data_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per UTC day of change: changes, late arrivals and the worst delay."""
-    distinct = distinct_changes(_changes(spark, data_dir).select("change_id", "changed_at", "ingested_at"))
+    distinct = _changes(spark, data_dir).select("change_id", "changed_at", "ingested_at").distinct()
     delay = seconds_between("changed_at", "ingested_at")
     late = (F.unix_micros("ingested_at") - F.unix_micros("changed_at")) > F.lit(int(late_after_seconds * 1_000_000))
     return distinct.groupBy(epoch_day("changed_at").alias("day")).agg(
@@ -209,11 +205,11 @@ def most_changed_titles(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     # Collapsing copies keyed by (show_id, change_id) combines map-side and
     # spreads a hot show over many reducers before the per-show count.
     per_change = changes.groupBy("show_id", "change_id").agg(
-        F.first("op").alias("op"), F.max("changed_at").alias("changed_at")
+        F.max((F.col("op") == "delete").cast("int")).alias("is_delete"), F.max("changed_at").alias("changed_at")
     )
     per_show = per_change.groupBy("show_id").agg(
         F.count(F.lit(1)).alias("n_changes"),
-        F.count_if(F.col("op") == "delete").alias("n_deletes"),
+        F.sum("is_delete").cast("bigint").alias("n_deletes"),
         F.max("changed_at").alias("last_changed_at"),
     )
     return top_k(per_show, [F.desc("n_changes"), F.asc("show_id")], k)
