@@ -240,12 +240,40 @@ def approx_distinct_actors(spark: SparkSession, data_dir: str, rsd: float = 0.00
     return actors.agg(F.approx_count_distinct("actor", rsd).cast("double").alias("approx_actors"))
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_duration_quantiles(
+    spark: SparkSession, data_dir: str, accuracy: int = 10_000, tolerance: float = 0.01
+) -> DataFrame:
     """Quartiles and 90th percentile of film minutes from one quantile sketch
-    (rank error at most n/accuracy)."""
+    (rank error at most n/accuracy).
+
+    Minutes are integers with many ties, so the count of values <= the
+    sketch value can overshoot the target rank ceil(p*n) by the size of a
+    tie.  A second pass counts, for each sketch value q, the values < q and
+    <= q; when q overshoots by more than ``tolerance * n`` but q - 1 is
+    within it, q - 1 is returned.  The answers stay non-decreasing in p."""
     films = load_content(spark, data_dir).where((F.col("type") == "Movie") & F.col("duration_min").isNotNull())
-    q = approx_quantiles(films, "duration_min", [0.25, 0.5, 0.75, 0.9], accuracy)
-    return q.select(F.col("p").cast("double"), F.col("value").cast("int").alias("minutes"))
+    ps = [0.25, 0.5, 0.75, 0.9]
+    q = approx_quantiles(films, "duration_min", ps, accuracy).select(
+        F.col("p").cast("double").alias("p"), F.col("value").cast("int").alias("q")
+    )
+    counted = (
+        films.select(F.col("duration_min").alias("x"))
+        .crossJoin(F.broadcast(q))
+        .groupBy("p", "q")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("x") < F.col("q")).alias("lt"),
+            F.count_if(F.col("x") <= F.col("q")).alias("le"),
+        )
+    )
+    target = F.ceil(F.col("p").cast("decimal(12,10)") * F.col("n").cast("decimal(20,0)"))
+    tol = F.lit(tolerance) * F.col("n")
+    pick = F.when(F.abs(F.col("le") - target) <= tol, F.col("q")).when(
+        F.abs(F.col("lt") - target) <= tol, F.col("q") - 1
+    ).otherwise(F.col("q"))
+    chosen = counted.select("p", pick.cast("int").alias("minutes"))
+    # No films: every p with NULL minutes.
+    return q.select("p").join(chosen, "p", "left").select("p", "minutes")
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)
@@ -366,3 +394,12 @@ SELECT type, count(*) AS n_rows, count(m) AS n_minutes, CAST(avg(m) AS DOUBLE) A
        CAST(avg(s) AS DOUBLE) AS avg_seasons, min(s) AS min_seasons, max(s) AS max_seasons
 FROM n GROUP BY type
 """
+
+CATALOG_NORMALIZE_SQL = """
+SELECT show_id, type, title, director, "cast", country,
+       CAST(try_strptime(regexp_replace(date_added, '^\\s+|\\s+$', '', 'g'), '%B %d, %Y') AS DATE) AS date_added,
+       release_year, rating, duration, string_split(listed_in, ', ') AS listed_in, description,
+       CASE WHEN contains(duration, 'min') THEN TRY_CAST(NULLIF(regexp_extract(duration, '([0-9]+)', 1), '') AS INTEGER) END AS duration_min,
+       CASE WHEN contains(duration, 'Season') THEN TRY_CAST(NULLIF(regexp_extract(duration, '([0-9]+)', 1), '') AS INTEGER) END AS duration_season
+FROM titles
+"""
