@@ -107,3 +107,30 @@ def test_ingest_rerun_adds_nothing_and_new_files_are_picked_up(spark, sf001, tmp
     assert sorted(tuple(r) for r in everything.collect()) == sorted(
         tuple(r) for r in files.catalog_csv_ingest(spark, sf001).collect()
     )
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_drop_summary_matches_python_csv(spark, data_root, dataset):
+    folder = os.path.join(data_root, dataset)
+    f = pq.read_table(os.path.join(folder, "catalog_files.parquet")).to_pandas().sort_values(["delivered_at", "file_id"])
+    want, seen = {}, set()
+    for r in f.itertuples():
+        day = r.delivered_at.tz_convert("UTC").date() if r.delivered_at.tzinfo else r.delivered_at.date()
+        entry = want.setdefault((r.feed, day), [0, 0, 0, 0])
+        entry[0] += 1
+        if (r.path, r.body) in seen:
+            entry[1] += 1
+            continue
+        seen.add((r.path, r.body))
+        recs, unclosed = _python_csv(r.body)
+        header, data = recs[0], recs[1:]
+        cols = TITLE_COLUMNS if r.feed == "titles" else MOVIE_COLUMNS
+        if not all(c in header for c in cols):
+            entry[3] += 1
+            continue
+        ok = sum(1 for x in data if len(x) == len(header))
+        entry[2] += ok
+        entry[3] += len(data) - ok + (1 if unclosed else 0)
+    got = {(r.feed, r.day): [r.n_files, r.n_redelivered, r.n_records, r.n_rejects]
+           for r in files.file_drop_summary(spark, folder).collect()}
+    assert got == want

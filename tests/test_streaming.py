@@ -5,6 +5,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelframe.plans import changes, files
 from reelframe.streaming import jobs
@@ -55,9 +56,11 @@ def test_triplet_merge_resumes_exactly_once(spark, sf001, tmp_path):
     assert oracle.rows_of_spark(got) == want
 
 
-def test_files_stream_matches_batch(spark, sf001, tmp_path):
-    got = jobs.catalog_files_stream_ingest(spark, sf001, output_dir=str(tmp_path / "out"))
-    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(files.catalog_csv_ingest(spark, sf001))
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_files_stream_matches_batch(spark, data_root, dataset, tmp_path):
+    folder = os.path.join(data_root, dataset)
+    got = jobs.catalog_files_stream_ingest(spark, folder, output_dir=str(tmp_path / "out"))
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(files.catalog_csv_ingest(spark, folder))
 
 
 def test_top_countries_stream_withdraws_replaced_versions(spark, sf001, tmp_path):
