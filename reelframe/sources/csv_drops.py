@@ -114,7 +114,11 @@ def first_deliveries(files: DataFrame) -> DataFrame:
 
 def tokenize(files: DataFrame) -> DataFrame:
     """One row per record of each file: record_no 0 is the header, data
-    records are numbered from 1 among non-blank records."""
+    records are numbered from 1 among non-blank records.
+
+    Python receives Arrow batches bounded by Spark's per-batch row and byte
+    limits and returns each batch's records before reading the next, so
+    memory per task follows the batch, not the partition."""
     cols = files.select("file_id", "path", "feed", "delivered_at", "body")
     return cols.mapInPandas(_tokenize, TOKEN_SCHEMA)
 
