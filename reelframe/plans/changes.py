@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import epoch_day, seconds_between
+from reelframe.operators.inversions import newer_arrived_earlier
 from reelframe.operators.merge import latest_per_key
 from reelframe.operators.ranking import top_k
-from reelframe.operators.sequence import time_bucket, with_next_time
+from reelframe.operators.sequence import with_next_time
 from reelframe.plans.catalog import content_rows, top_countries
 from reelframe.session import path_exists
 from reelframe.sources.tables import (
@@ -76,54 +77,17 @@ def change_history(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
 
 
 def late_arrivals(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Changes that arrived after a newer change of the same show.
-
-    A newer change d of c (greater (changed_at, change_id)) that arrived
-    earlier satisfies changed_at(c) <= changed_at(d) < ingested_at(c) + s,
-    where s is the largest amount by which any change's changed_at exceeds
-    its own ingested_at (0 when none does).  So:
-
-    1. rows whose next change (in time order) starts at or after
-       ingested_at + s cannot be out of order and are dropped;
-    2. the remaining candidates are band-joined to the changes of the same
-       show inside [changed_at, ingested_at + s), using time buckets as the
-       equi-join key, and the qualifying pairs are counted.
-    """
+    """Changes that arrived after a newer change of the same show, with the
+    number of such newer, earlier-arrived changes.  Counted exactly by
+    ``operators.inversions`` without pairing changes, so a show holding a
+    large share of the feed costs work in proportion to its arrival rate
+    and delays, not to the square of its size."""
     distinct = changes.select("change_id", "show_id", "changed_at", "ingested_at").distinct()
-    skew = distinct.agg(
-        F.greatest(F.max(F.unix_micros("changed_at") - F.unix_micros("ingested_at")), F.lit(0)).alias("_skew_us")
+    counts = newer_arrived_earlier(distinct, "show_id", "changed_at", "change_id", "ingested_at", bucket_seconds)
+    late = counts.where(F.col("n") > 0)
+    return distinct.join(late, "change_id").select(
+        "change_id", "show_id", "changed_at", "ingested_at", F.col("n").cast("bigint").alias("n_newer_earlier")
     )
-    seq = with_next_time(distinct, "show_id", "changed_at", "change_id", "_next_ts", bucket_seconds)
-    band_end = F.timestamp_micros(F.unix_micros("ingested_at") + F.col("_skew_us"))
-    candidates = (
-        seq.crossJoin(F.broadcast(skew))
-        .withColumn("_band_end", band_end)
-        .where(F.col("_next_ts").isNotNull() & (F.col("_next_ts") < F.col("_band_end")))
-    )
-    lo = time_bucket("changed_at", bucket_seconds)
-    hi = time_bucket("_band_end", bucket_seconds)
-    probes = candidates.select(
-        F.col("change_id").alias("c_id"),
-        "show_id",
-        F.col("changed_at").alias("c_ts"),
-        F.col("ingested_at").alias("c_ing"),
-        F.explode(F.sequence(lo, hi)).alias("_bucket"),
-    )
-    others = distinct.select(
-        F.col("change_id").alias("d_id"),
-        "show_id",
-        F.col("changed_at").alias("d_ts"),
-        F.col("ingested_at").alias("d_ing"),
-        time_bucket("changed_at", bucket_seconds).alias("_bucket"),
-    )
-    newer = (F.col("d_ts") > F.col("c_ts")) | ((F.col("d_ts") == F.col("c_ts")) & (F.col("d_id") > F.col("c_id")))
-    pairs = probes.join(others, ["show_id", "_bucket"]).where(newer & (F.col("d_ing") < F.col("c_ing")))
-    return pairs.groupBy(
-        F.col("c_id").alias("change_id"),
-        "show_id",
-        F.col("c_ts").alias("changed_at"),
-        F.col("c_ing").alias("ingested_at"),
-    ).agg(F.count(F.lit(1)).alias("n_newer_earlier"))
 
 
 # ------------------------------------------------------------------ queries

@@ -37,3 +37,30 @@ def test_next_time_crosses_bucket_borders(spark):
     want = {i: (base + dt.timedelta(minutes=times[i + 1]) if i + 1 < len(times) else None) for i in range(len(times))}
     want[99] = None
     assert got == want
+
+
+@pytest.mark.parametrize("seed,bucket_seconds", [(1, 60), (2, 600), (3, 7)])
+def test_inversion_counts_match_brute_force(spark, seed, bucket_seconds):
+    import datetime as dt
+
+    from reelframe.operators.inversions import newer_arrived_earlier
+
+    rng = np.random.default_rng(seed)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    # Made-up change times: one hot key, ties in both times, some rows
+    # arriving long after their change and some stamped after arrival.
+    for rid in range(600):
+        key = "hot" if rng.random() < 0.5 else f"k{rng.integers(0, 20)}"
+        k = int(rng.integers(0, 3000))
+        delay = int(rng.choice([0, 1, 2, 30, 900, 5000, -40]))
+        rows.append((key, base + dt.timedelta(seconds=k), rid, base + dt.timedelta(seconds=k + delay)))
+    df = spark.createDataFrame(rows, "key string, ts timestamp, rid long, arr timestamp")
+    got = {r.rid: r.n for r in newer_arrived_earlier(df, "key", "ts", "rid", "arr", bucket_seconds).collect()}
+    want = {}
+    for key_c, ts_c, rid_c, arr_c in rows:
+        want[rid_c] = sum(
+            1 for key_d, ts_d, rid_d, arr_d in rows
+            if key_d == key_c and (ts_d, rid_d) > (ts_c, rid_c) and arr_d < arr_c
+        )
+    assert got == want
