@@ -17,8 +17,10 @@ Arrival time is cut into buckets of width W.  For c arriving in bucket T:
   arrival bucket, where s is the largest amount by which any version time
   exceeds its arrival time (0 for clean data), so each row is copied into
   those buckets only and Q is a running count per (key, bucket);
-* B(c): rows arriving in the same bucket before c with a greater K, an
-  O(m log m) count over that bucket's arrivals.
+* B(c): rows arriving in the same bucket before c with a greater K.  A
+  bucket with few arrivals (at most ``small_group``) is counted by a join
+  inside the bucket, at most small_group^2 comparisons; a larger one by an
+  O(m log m) Fenwick-tree count in Python over that bucket's arrivals.
 
 Every window and group is one (key, bucket), so task size follows a key's
 arrival rate and its changes' delays, not its total number of rows, and no
@@ -76,7 +78,13 @@ def _same_bucket_inversions(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def newer_arrived_earlier(
-    rows: DataFrame, key: str, version_ts: str, version_id: str, arrival_ts: str, bucket_seconds: int = 21600
+    rows: DataFrame,
+    key: str,
+    version_ts: str,
+    version_id: str,
+    arrival_ts: str,
+    bucket_seconds: int = 3600,
+    small_group: int = 256,
 ) -> DataFrame:
     """(version_id, n) for every row; (key, version_ts, version_id) must be unique."""
     width = bucket_seconds * 1_000_000
@@ -123,13 +131,25 @@ def newer_arrived_earlier(
     )
 
     # B(c): inversions among arrivals of the same bucket.
-    sized = base.withColumn("g", F.count(F.lit(1)).over(Window.partitionBy("key", "ib")))
-    b = (
-        sized.where(F.col("g") >= 2)
+    sized = base.withColumn("g", F.count(F.lit(1)).over(Window.partitionBy("key", "ib"))).where(F.col("g") >= 2)
+    small = sized.where(F.col("g") <= small_group).select("key", "ib", "rid", "k_us", "i_us")
+    other = small.select(
+        "key", "ib", F.col("rid").alias("d_rid"), F.col("k_us").alias("d_k"), F.col("i_us").alias("d_i")
+    )
+    newer = (F.col("d_k") > F.col("k_us")) | ((F.col("d_k") == F.col("k_us")) & (F.col("d_rid") > F.col("rid")))
+    b_small = (
+        small.join(other, ["key", "ib"])
+        .where(newer & (F.col("d_i") < F.col("i_us")))
+        .groupBy("rid")
+        .agg(F.count(F.lit(1)).alias("b"))
+    )
+    b_large = (
+        sized.where(F.col("g") > small_group)
         .select("key", "ib", "rid", "k_us", "i_us")
         .groupBy("key", "ib")
         .applyInPandas(_same_bucket_inversions, "rid long, b long")
     )
+    b = b_small.unionByName(b_large)
 
     out = (
         base.join(p, ["key", "ib"])
