@@ -16,6 +16,8 @@ from tests.tables import write_tables
 
 
 def test_split_records_quotes_crlf_blank_and_unclosed():
+    # Made-up CSV text for the test; the last record is deliberately left
+    # with an unclosed quote.
     body = 'k,v,w\r\n1,"say ""hi"", ok",5\r\n\r\n2,"two\nlines",6\n3,,7\n4,"open,8\n9,9,9'
     got = list(split_records(body))
     assert got == [
@@ -68,6 +70,8 @@ def test_ingest_and_rejects_match_python_csv(spark, data_root, dataset):
 
 def test_redelivery_bad_header_and_movie_ids(spark, tmp_path):
     ts = dt.datetime(2026, 1, 1)
+    # Made-up file drops for the test: one file delivered twice, a record
+    # missing fields and a file whose header lacks expected columns.
     good = "id,original_title,release_date,genres,source_note\n1,A,2000-01-01,[],x\n+2,B,,\"[{'id': 1, 'name': 'Drama'}]\",y\nx3,C,2001,[],z\n4,D\n"
     bad = "id,title\n1,A\n"
     rows = [

@@ -61,6 +61,7 @@ def test_clean_numeric(spark):
 
 
 def test_genre_parsing_strict_and_swapped(spark):
+    # Made-up genre texts, some deliberately cut off or not valid lists.
     texts = [
         "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'Comedy'}]",
         "[{'id': 5, 'name': \"Kids' Film\"}]",
