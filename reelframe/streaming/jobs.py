@@ -20,7 +20,7 @@ from reelframe.plans.files import EXPECTED
 from reelframe.session import fresh_work_path
 from reelframe.sources.csv_drops import classify, tokenize
 from reelframe.sources.tables import CATALOG_COLUMNS, read_stream, read_table
-from reelframe.streaming.store import VersionedStore
+from reelframe.streaming.store import BatchLog, VersionedStore
 
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -57,31 +57,31 @@ WINNER_LOG_SCHEMA = (
 )
 
 
-def current_from_winner_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Merge on read: per show the greatest change over all logged batch
-    winners; shows whose winner is a delete are absent."""
-    log = spark.read.schema(WINNER_LOG_SCHEMA).parquet(log_path)
-    winners = _batch_winners(log.drop("batch"))
-    return winners.where(F.col("op") == "upsert").select("show_id", "changed_at", *CATALOG_COLUMNS)
+def winner_log(spark: SparkSession, out: str) -> BatchLog:
+    """Per-batch show winners; resolving keeps each show's newest change,
+    deletes included, so an older late change never wins afterwards."""
+    return BatchLog(spark, f"{out}/winners", WINNER_LOG_SCHEMA.replace(", batch bigint", ""), _batch_winners)
 
 
-def catalog_change_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_change_stream_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_after: int = 20
+) -> DataFrame:
     """Current state per show kept from the streamed change feed.
 
     Each micro-batch writes only its own per-show winners into the folder of
     its batch id (a replayed batch overwrites the same folder, so nothing is
-    applied twice); the current table is the latest logged change per show,
-    resolved on read.  Work per batch is proportional to the batch, not to
-    the table; a periodic compaction rewrites the log as one batch."""
+    applied twice); the current table is the newest logged change per show,
+    resolved on read, without shows whose newest change is a delete.  Work
+    per batch follows the batch, not the table; after a run with at least
+    ``compact_after`` new batches the resolved state is written as a new
+    base, so reads stay proportional to the state plus recent batches."""
     out = _out(spark, output_dir, "change_upsert")
-    log = f"{out}/winners"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _batch_winners(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-
+    log = winner_log(spark, out)
     changes = read_stream(spark, data_dir, "title_changes")
-    _run(changes.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
-    return current_from_winner_log(spark, log)
+    _run(changes.writeStream.outputMode("append").foreachBatch(lambda b, i: log.write(_batch_winners(b), i)),
+         f"{out}/_checkpoint")
+    log.compact(compact_after)
+    return log.read().where(F.col("op") == "upsert").select("show_id", "changed_at", *CATALOG_COLUMNS)
 
 
 _WINNER_STATE = "changed_at timestamp, change_id long, op string, type string, country string"
@@ -201,7 +201,17 @@ def catalog_files_stream_ingest(spark: SparkSession, data_dir: str, output_dir:
     return spark.read.schema(schema).parquet(f"{out}/records").drop("batch")
 
 
-def triplet_delta_stream_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _sum_deltas(rows: DataFrame) -> DataFrame:
+    """Per id, the sums of value1 and value2 (NULL counting 0)."""
+    return rows.groupBy("id").agg(
+        F.sum(F.coalesce(F.col("value1"), F.lit(0.0))).alias("value1"),
+        F.sum(F.coalesce(F.col("value2"), F.lit(0))).cast("bigint").alias("value2"),
+    )
+
+
+def triplet_delta_stream_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_after: int = 20
+) -> DataFrame:
     """Streamed deltas added to the stored triplets, exactly once.
 
     Each micro-batch sums its deltas per id (an id delivered twice adds
@@ -210,19 +220,15 @@ def triplet_delta_stream_merge(spark: SparkSession, data_dir: str, output_dir: s
     replayed batch overwrites its own folders, so no delta counts twice.
     The merged table is the starting triplets plus all logged sums."""
     out = _out(spark, output_dir, "triplet_merge")
-    sums_path = f"{out}/sums"
+    log = BatchLog(spark, f"{out}/sums", "id bigint, value1 double, value2 bigint", _sum_deltas)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("id").isNull()).write.mode("overwrite").parquet(f"{out}/set_aside/batch={batch_id}")
-        sums = batch.where(F.col("id").isNotNull()).groupBy("id").agg(
-            F.sum(F.coalesce(F.col("value1"), F.lit(0.0))).alias("value1"),
-            F.sum(F.coalesce(F.col("value2"), F.lit(0))).cast("bigint").alias("value2"),
-        )
-        sums.write.mode("overwrite").parquet(f"{sums_path}/batch={batch_id}")
+        log.write(_sum_deltas(batch.where(F.col("id").isNotNull())), batch_id)
 
     _run(read_stream(spark, data_dir, "triplet_deltas").writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
-    logged = spark.read.schema("id bigint, value1 double, value2 bigint, batch bigint").parquet(sums_path)
-    totals_by_id = logged.groupBy("id").agg(F.sum("value1").alias("value1"), F.sum("value2").alias("value2"))
+    log.compact(compact_after)
+    totals_by_id = log.read()
     start = read_table(spark, data_dir, "triplets").select(
         "id", F.col("value1").cast("double").alias("value1"), F.col("value2").cast("bigint").alias("value2")
     )

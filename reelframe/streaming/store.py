@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelframe.session import delete_path, list_names, write_text
 
@@ -47,3 +48,63 @@ class VersionedStore:
             delete_path(self.spark, f"{self.root}/_v/{old}")
         self._written = [v for v in self._written if v >= batch_id] + [batch_id]
         return True
+
+
+class BatchLog:
+    """Per-batch results written into ``batches/batch=<id>`` folders and
+    resolved on read, with compaction into ``base/upto=<id>``.
+
+    ``resolve`` folds rows (from a base and later batches) into one row per
+    key and must be associative, so resolving a base together with newer
+    batches equals resolving everything.  A replayed batch overwrites its
+    own folder, so each batch counts once."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, resolve: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.resolve = resolve
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch_id}")
+
+    def _ids(self, folder: str, prefix: str) -> list[int]:
+        names = list_names(self.spark, f"{self.root}/{folder}")
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+    def _base(self) -> int | None:
+        done = [int(n) for n in list_names(self.spark, f"{self.root}/base/_done") if n.isdigit()]
+        return max(done) if done else None
+
+    def rows(self) -> DataFrame:
+        """Unresolved rows: the latest base plus the batches after it."""
+        base_id = self._base()
+        batches = self._ids("batches", "batch=")
+        newer = [b for b in batches if base_id is None or b > base_id]
+        parts = []
+        if base_id is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/base/upto={base_id}"))
+        if newer:
+            logged = self.spark.read.schema(self.schema + ", batch bigint").parquet(f"{self.root}/batches")
+            parts.append(logged.where(F.col("batch") > (base_id if base_id is not None else -1)).drop("batch"))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read(self) -> DataFrame:
+        return self.resolve(self.rows())
+
+    def compact(self, min_batches: int = 20) -> bool:
+        """Write the resolved rows as a new base once at least
+        ``min_batches`` batches have arrived since the last base."""
+        base_id = self._base()
+        newer = [b for b in self._ids("batches", "batch=") if base_id is None or b > base_id]
+        if len(newer) < min_batches:
+            return False
+        upto = max(newer)
+        self.read().write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}")
+        write_text(self.spark, f"{self.root}/base/_done/{upto}", "")
+        return True

@@ -32,7 +32,8 @@ def test_change_upsert_resumes_without_repeats(spark, sf001, tmp_path):
     target, parts = _split(sf001, "title_changes", data, 3)
     out = str(tmp_path / "out")
     shutil.move(parts[0], os.path.join(target, "p0.parquet"))
-    jobs.catalog_change_stream_upsert(spark, data, output_dir=out)
+    # The first run compacts its batches into a base; later runs add to it.
+    jobs.catalog_change_stream_upsert(spark, data, output_dir=out, compact_after=1)
     for i, p in enumerate(parts[1:], start=1):
         shutil.move(p, os.path.join(target, f"p{i}.parquet"))
     got = jobs.catalog_change_stream_upsert(spark, data, output_dir=out)
@@ -49,7 +50,7 @@ def test_triplet_merge_resumes_exactly_once(spark, sf001, tmp_path):
     target, parts = _split(sf001, "triplet_deltas", data, 2)
     out = str(tmp_path / "out")
     shutil.move(parts[0], os.path.join(target, "p0.parquet"))
-    jobs.triplet_delta_stream_merge(spark, data, output_dir=out)
+    jobs.triplet_delta_stream_merge(spark, data, output_dir=out, compact_after=1)
     shutil.move(parts[1], os.path.join(target, "p1.parquet"))
     got = jobs.triplet_delta_stream_merge(spark, data, output_dir=out)
     want = oracle.rows_of_sql(oracle.duck(sf001), jobs.TRIPLET_DELTA_STREAM_MERGE_SQL)
