@@ -63,6 +63,7 @@ def load_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries(content: DataFrame, n: int = 3) -> DataFrame:
+    """Per type, countries (pieces of the country list) in the top ``n`` dense ranks of entries."""
     counts = (
         content.select("type", F.explode(split_list("country")).alias("country"))
         .groupBy("type", "country")
@@ -72,6 +73,7 @@ def top_countries(content: DataFrame, n: int = 3) -> DataFrame:
 
 
 def actor_statistics(content: DataFrame) -> DataFrame:
+    """Per performer: distinct titles, film and show entries, distinct categories (NULL if none)."""
     entries = content.select("show_id", "type", "listed_in", F.explode(split_list("cast")).alias("actor"))
     stats = entries.groupBy("actor").agg(
         F.count_distinct("show_id").alias("total_contents"),
@@ -92,12 +94,14 @@ def actor_statistics(content: DataFrame) -> DataFrame:
 
 
 def actor_pair_counts(content: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` performer pairs with the most entry pairs sharing a show_id."""
     entries = content.select("show_id", F.explode(split_list("cast")).alias("actor"))
     pairs = count_key_pairs(entries, "show_id", "actor", "actor_1", "actor_2", "nb_collaborations", weighted=True)
     return top_k(pairs, [F.desc("nb_collaborations"), F.asc("actor_1"), F.asc("actor_2")], k)
 
 
 def yearly_trend(content: DataFrame) -> DataFrame:
+    """Dated rows per year of addition, with the least-squares line over the years."""
     yearly = (
         content.where(F.col("date_added").isNotNull())
         .groupBy(F.year("date_added").alias("year"))
@@ -107,6 +111,7 @@ def yearly_trend(content: DataFrame) -> DataFrame:
 
 
 def average_releases(content: DataFrame) -> DataFrame:
+    """Mean number of dated rows per release year (NULL year is its own group)."""
     per_year = (
         content.where(F.col("date_added").isNotNull())
         .groupBy("release_year")

@@ -27,29 +27,35 @@ def with_year(movies: DataFrame) -> DataFrame:
 
 
 def has_year(c: str = "year"):
+    """The leading year was found (neither NULL nor empty)."""
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
 def decade_of(year_text: str = "year"):
-    y = F.col(year_text).cast("int")
+    """The year rounded down to a multiple of ten."""
+    y = F.col(year_text).try_cast("int")
     return (y - y % 10).cast("int")
 
 
 def release_years(movies: DataFrame) -> DataFrame:
+    """id, original_title and the leading year of each record."""
     return with_year(movies).select("id", "original_title", "year")
 
 
 def genre_counts(movies: DataFrame, swap_quotes: bool) -> DataFrame:
+    """Entries per genre name over every parsed genre list."""
     parsed = movies.select(F.explode(parse_genres("genres", swap_quotes)).alias("g"))
     return parsed.groupBy(F.col("g.name").alias("genre")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def films_with_many_genres(movies: DataFrame, minimum: float = 3.0) -> DataFrame:
+    """Records whose genre text mentions 'name' at least ``minimum`` times."""
     counted = movies.select("id", "original_title", substring_count("genres", "name").alias("nb_genres"))
     return counted.where(F.col("nb_genres") >= minimum)
 
 
 def top_years(movies: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` years with the most records (ties by year)."""
     years = with_year(movies).where(has_year())
     counts = years.groupBy("year").agg(F.count(F.lit(1)).alias("nb_films"))
     return top_k(counts, [F.desc("nb_films"), F.asc("year")], k)
@@ -198,7 +204,7 @@ def genre_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     m = with_year(_movies(spark, data_dir)).where(has_year())
     names = F.array_distinct(F.filter(genre_names(parse_genres("genres")), lambda x: x.isNotNull()))
     per_year = (
-        m.select(F.col("year").cast("int").alias("year"), F.explode(names).alias("genre"))
+        m.select(F.col("year").try_cast("int").alias("year"), F.explode(names).alias("genre"))
         .groupBy("genre", "year")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -150,7 +150,7 @@ def classify(tokens: DataFrame, expected: Sequence[str]) -> DataFrame:
     out = out.where(F.col("reason").isNull() | (F.col("reason") != "skip"))
     mapped = {}
     for c in expected:
-        value = F.element_at(F.col("fields"), F.array_position(F.col("header"), c).cast("int"))
+        value = F.get(F.col("fields"), F.array_position(F.col("header"), c).cast("int") - 1)
         mapped[c] = F.when(F.col("reason").isNull(), F.when(value != "", value))
     return out.withColumns(mapped)
 
