@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import floor_to_hour
-from reelframe.operators.merge import full_outer_additive
+from reelframe.operators.merge import full_outer_additive, latest_per_key
 from reelframe.operators.ranking import top_ranks_per_group
 from reelframe.plans.catalog import CONTENT_TYPES, typed_catalog
 from reelframe.plans.files import EXPECTED
@@ -22,6 +22,7 @@ from reelframe.sources.csv_drops import classify, tokenize
 from reelframe.sources.tables import CATALOG_COLUMNS, read_stream, read_table
 from reelframe.streaming.store import BatchLog, VersionedStore
 
+
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -33,10 +34,7 @@ def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def _batch_winners(changes: DataFrame) -> DataFrame:
     """Per show, the greatest (changed_at, change_id) change in ``changes``."""
-    best = F.max(F.struct("changed_at", "change_id", "op", *[F.col(c) for c in CATALOG_COLUMNS]))
-    return changes.groupBy("show_id").agg(best.alias("w")).select(
-        "show_id", *[F.col("w").getField(c).alias(c) for c in ("changed_at", "change_id", "op", *CATALOG_COLUMNS)]
-    )
+    return latest_per_key(changes, "show_id", ("changed_at", "change_id"), ("op", *CATALOG_COLUMNS))
 
 
 def change_normalize_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,17 +48,15 @@ def change_normalize_stream(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(f"{out}/table")
 
 
-WINNER_LOG_SCHEMA = (
-    "show_id string, changed_at timestamp, change_id bigint, op string, "
-    + ", ".join(f"`{c}` string" for c in CATALOG_COLUMNS)
-    + ", batch bigint"
+WINNER_LOG_SCHEMA = "show_id string, changed_at timestamp, change_id bigint, op string, " + ", ".join(
+    f"`{c}` string" for c in CATALOG_COLUMNS
 )
 
 
 def winner_log(spark: SparkSession, out: str) -> BatchLog:
     """Per-batch show winners; resolving keeps each show's newest change,
     deletes included, so an older late change never wins afterwards."""
-    return BatchLog(spark, f"{out}/winners", WINNER_LOG_SCHEMA.replace(", batch bigint", ""), _batch_winners)
+    return BatchLog(spark, f"{out}/winners", WINNER_LOG_SCHEMA, _batch_winners)
 
 
 def catalog_change_stream_upsert(
