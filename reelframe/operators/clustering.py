@@ -50,6 +50,15 @@ def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> C
     return F.array_min(F.array(*options)).getField("i").cast("int")
 
 
+def _distance_to_assigned(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Squared distance of a row to the centre numbered in column ``_c``."""
+    expr = None
+    for i, centre in enumerate(centres):
+        dist = sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre))
+        expr = F.when(F.col("_c") == i, dist) if expr is None else expr.when(F.col("_c") == i, dist)
+    return expr
+
+
 @dataclass
 class ClusterModel:
     """Feature names, standardising statistics and centres (standardised)."""
@@ -135,6 +144,28 @@ def fit_kmeans(
             for r in agg:
                 new[r["_c"]] = [float(r[z]) for z in zcols]
                 sizes[r["_c"]] = int(r["_n"])
+            empty = [i for i, n in enumerate(sizes) if n == 0]
+            reseeded = False
+            if empty:
+                # Move each empty centre to the point farthest from its own
+                # centre (distinct points only), then iterate again.
+                far = (
+                    points.withColumn("_c", label)
+                    .withColumn("_d", _distance_to_assigned(zcols, centres))
+                    .orderBy(F.desc("_d"))
+                    .select(*zcols)
+                    .distinct()
+                    .limit(len(empty) + len(centres))
+                    .collect()
+                )
+                taken = {tuple(c) for c in new}
+                candidates = [list(map(float, r)) for r in far if tuple(map(float, r)) not in taken]
+                for i, point in zip(empty, candidates):
+                    new[i] = point
+                    reseeded = True
+            if reseeded:
+                centres = new
+                continue
             moved = max(abs(a - b) for old, cur in zip(centres, new) for a, b in zip(old, cur))
             centres = new
             if moved <= 1e-12:

@@ -60,3 +60,15 @@ def test_fit_saves_a_model_that_assigns(spark, sf001, tmp_path):
     assert labelled.where("cluster < 0 OR cluster > 3").count() == 0
     z = clusters.content_feature_standardize(spark, sf001).toPandas()
     assert abs(z.z_size_cast.mean()) < 1e-9
+
+
+def test_kmeans_leaves_no_cluster_empty(spark):
+    from reelframe.operators.clustering import fit_kmeans
+
+    # Made-up points: three tight groups and one far outlier, so a seed
+    # landing badly would leave a cluster without rows.
+    rows = [(float(x), 0.0, 0.0) for x in [0, 0.1, 0.2, 10, 10.1, 10.2, 20, 20.1, 20.2, 100]]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    for seed in range(5):
+        model = fit_kmeans(df, ["a", "b", "c"], k=4, seed=seed)
+        assert all(n > 0 for n in model.sizes) and sum(model.sizes) == len(rows)
