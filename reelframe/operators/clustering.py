@@ -152,10 +152,11 @@ def fit_kmeans(
                 far = (
                     points.withColumn("_c", label)
                     .withColumn("_d", _distance_to_assigned(zcols, centres))
+                    .groupBy(*zcols)
+                    .agg(F.max("_d").alias("_d"))
                     .orderBy(F.desc("_d"))
-                    .select(*zcols)
-                    .distinct()
                     .limit(len(empty) + len(centres))
+                    .select(*zcols)
                     .collect()
                 )
                 taken = {tuple(c) for c in new}
