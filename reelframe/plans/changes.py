@@ -20,7 +20,7 @@ from reelframe.operators.merge import latest_per_key
 from reelframe.operators.ranking import top_k
 from reelframe.operators.sequence import with_next_time
 from reelframe.plans.catalog import content_rows, top_countries
-from reelframe.session import path_exists
+from reelframe.session import claim_output, path_exists
 from reelframe.sources.tables import (
     CATALOG_COLUMNS,
     TITLE_COLUMNS,
@@ -110,7 +110,7 @@ def catalog_upsert_current(
     current = current_catalog(read_table(spark, data_dir, "titles"), changes)
     if output_dir is None:
         return current
-    table = f"{output_dir.rstrip('/')}/current"
+    table = f"{claim_output(spark, output_dir)}/current"
     if path_exists(spark, table):
         touched = changes.select(key_bucket("show_id", buckets).alias("_b")).distinct()
         current = current.join(F.broadcast(touched), key_bucket("show_id", buckets) == F.col("_b"), "left_semi")
@@ -141,7 +141,7 @@ def catalog_change_history(
     history = change_history(_changes(spark, data_dir))
     if output_dir is None:
         return history
-    table = f"{output_dir.rstrip('/')}/history"
+    table = f"{claim_output(spark, output_dir)}/history"
     write_keyed_table(history, table, "change_id", buckets)
     return read_keyed_table(spark, table)
 

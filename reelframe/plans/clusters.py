@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelframe.functions import clean_numeric, list_size, unit_quantity
 from reelframe.operators.clustering import ClusterModel, feature_stats, fit_kmeans, standardize
 from reelframe.plans.catalog import load_normalized
-from reelframe.session import fresh_work_path
+from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.tables import read_table
 
 FEATURES = ["duration_min", "release_year", "size_cast"]
@@ -51,7 +51,7 @@ def content_cluster_fit(
     """Fit the catalog's clusters, save the model, return its centres and statistics."""
     feats = content_features(load_normalized(spark, data_dir)).select(*FEATURES)
     model = fit_kmeans(feats, FEATURES, k=k, seed=seed)
-    path = model_path or fresh_work_path(spark, "models", "content_clusters")
+    path = f"{claim_output(spark, model_path or fresh_work_path(spark, 'models', 'content_clusters'))}/model"
     model.save(spark, path)
     return spark.read.parquet(path)
 
@@ -68,7 +68,7 @@ def content_cluster_assign(
             feats = content_features(load_normalized(spark, data_dir)).select(*FEATURES)
             model = fit_kmeans(feats, FEATURES)
         else:
-            model = ClusterModel.load(spark, model_path, FEATURES)
+            model = ClusterModel.load(spark, f"{model_path.rstrip('/')}/model", FEATURES)
     changes = read_table(spark, data_dir, "title_changes").where(F.col("op") == "upsert").dropDuplicates(["change_id"])
     raw = changes.select("change_id", "show_id", "duration", "release_year", "cast")
     feats = content_features(raw.withColumn("duration_min", unit_quantity("duration", "min")))

@@ -14,6 +14,7 @@ from reelframe.sources.csv_drops import (
     rejected_records,
     tokenize,
 )
+from reelframe.session import claim_output
 from reelframe.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table
 
 EXPECTED = {"titles": list(TITLE_COLUMNS), "movies": list(MOVIE_COLUMNS)}
@@ -48,7 +49,7 @@ def catalog_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     files = read_table(spark, data_dir, "catalog_files")
     if output_dir is None:
         return parsed_records(files, "titles")
-    out = output_dir.rstrip("/")
+    out = claim_output(spark, output_dir)
     ingest_drops(files, "titles", EXPECTED["titles"], out)
     return read_ingested(spark, out, "records", RAW_TITLES_SCHEMA)
 
@@ -60,7 +61,7 @@ def movie_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     files = read_table(spark, data_dir, "catalog_files")
     if output_dir is None:
         return typed_movie_records(parsed_records(files, "movies"))
-    out = output_dir.rstrip("/")
+    out = claim_output(spark, output_dir)
     ingest_drops(files, "movies", EXPECTED["movies"], out, shape=typed_movie_records)
     return read_ingested(spark, out, "records", RAW_MOVIES_SCHEMA)
 

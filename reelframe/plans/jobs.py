@@ -17,12 +17,12 @@ from reelframe.plans import catalog as cat
 from reelframe.plans import movies as mov
 from reelframe.plans.changes import CATALOG_COLUMNS, current_catalog
 from reelframe.plans.clusters import cluster_titles
-from reelframe.session import fresh_work_path, list_names, write_text
+from reelframe.session import claim_output, fresh_work_path, list_names, write_text
 from reelframe.sources.tables import read_keyed_table, read_table, write_keyed_table
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return (output_dir or fresh_work_path(spark, "runs", name)).rstrip("/")
+    return claim_output(spark, output_dir or fresh_work_path(spark, "runs", name))
 
 
 def catalog_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -113,3 +113,22 @@ def delete_path(spark: SparkSession, path: str) -> None:
     """Recursive delete; callers only pass folders they created themselves."""
     fs, hpath = _hadoop_fs(spark, path)
     fs.delete(hpath, True)
+
+
+OWNER_MARKER = "_reelframe_output"
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Make ``path`` a folder this library may write into.
+
+    A missing or empty folder is claimed with a marker file; a folder that
+    holds the marker was claimed earlier (for a resumed or repeated job).
+    A non-empty folder without the marker is refused, so job outputs never
+    overwrite data the library did not write."""
+    path = path.rstrip("/")
+    names = list_names(spark, path)
+    if names and OWNER_MARKER not in names:
+        raise FileExistsError(f"{path} is not empty and was not created by reelframe")
+    if OWNER_MARKER not in names:
+        write_text(spark, f"{path}/{OWNER_MARKER}", "")
+    return path

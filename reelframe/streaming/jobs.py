@@ -17,7 +17,7 @@ from reelframe.operators.merge import full_outer_additive, latest_per_key
 from reelframe.operators.ranking import top_ranks_per_group
 from reelframe.plans.catalog import CONTENT_TYPES, typed_catalog
 from reelframe.plans.files import EXPECTED
-from reelframe.session import fresh_work_path
+from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.csv_drops import classify, tokenize
 from reelframe.sources.tables import CATALOG_COLUMNS, read_stream, read_table
 from reelframe.streaming.store import BatchLog, VersionedStore
@@ -29,7 +29,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return (output_dir or fresh_work_path(spark, "streams", name)).rstrip("/")
+    return claim_output(spark, output_dir or fresh_work_path(spark, "streams", name))
 
 
 def _batch_winners(changes: DataFrame) -> DataFrame:

@@ -34,3 +34,14 @@ def test_incremental_merge_equals_one_shot_and_reruns_cleanly(spark, sf0001, tmp
     again = jobs.catalog_incremental_merge(spark, sf0001, output_dir=out)
     assert len(list_names(spark, os.path.join(out, "_done"))) == days
     assert oracle.rows_of_spark(again) == oracle.rows_of_spark(want)
+
+
+def test_jobs_refuse_folders_they_did_not_create(spark, sf0001, tmp_path):
+    import pytest
+
+    foreign = tmp_path / "foreign"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        jobs.catalog_analysis_run(spark, sf0001, output_dir=str(foreign))
+    assert (foreign / "keep.txt").read_text() == "not ours"
