@@ -281,6 +281,33 @@ def approx_duration_quantiles(
     return q.select("p").join(chosen, "p", "left").select("p", "minutes")
 
 
+def ratings_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per content type and rating text (exact; NULL is its own value): the
+    number of titles, their share of the type's titles, and whether the
+    rating text looks like a running time ('74 min'), a sign of fields
+    shifted by one column in the export."""
+    content = load_content(spark, data_dir)
+    counts = content.groupBy("type", "rating").agg(F.count(F.lit(1)).alias("nb_titles"))
+    totals = counts.groupBy("type").agg(F.sum("nb_titles").alias("_total"))
+    return counts.join(totals, "type").select(
+        "type",
+        "rating",
+        "nb_titles",
+        (F.col("nb_titles") / F.col("_total")).cast("double").alias("share"),
+        F.coalesce(F.col("rating").rlike(r"^[0-9]+ ?min$"), F.lit(False)).alias("looks_like_duration"),
+    )
+
+
+def country_additions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles added per country (pieces of the country list, exact text,
+    empty pieces dropped) and calendar year of addition, counting each row
+    once per distinct country it lists."""
+    content = load_content(spark, data_dir).where(F.col("date_added").isNotNull())
+    countries = F.array_distinct(F.filter(split_list("country"), lambda x: x != ""))
+    entries = content.select(F.year("date_added").alias("year"), F.explode(countries).alias("country"))
+    return entries.groupBy("country", "year").agg(F.count(F.lit(1)).alias("nb_added"))
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 _CONTENT = "SELECT * FROM titles WHERE type IN ('Movie', 'TV Show')"
@@ -408,3 +435,19 @@ SELECT show_id, type, title, director, "cast", country,
        CASE WHEN contains(duration, 'Season') THEN TRY_CAST(NULLIF(regexp_extract(duration, '([0-9]+)', 1), '') AS INTEGER) END AS duration_season
 FROM titles
 """
+
+RATINGS_BY_TYPE_SQL = f"""
+WITH c AS ({_CONTENT}),
+g AS (SELECT type, rating, count(*) AS nb_titles FROM c GROUP BY type, rating)
+SELECT type, rating, nb_titles, CAST(nb_titles AS DOUBLE) / sum(nb_titles) OVER (PARTITION BY type) AS share,
+       coalesce(regexp_matches(rating, '^[0-9]+ ?min$'), false) AS looks_like_duration
+FROM g
+"""
+
+COUNTRY_ADDITIONS_BY_YEAR_SQL = f"""
+WITH c AS ({_DATED}),
+e AS (SELECT DISTINCT rid, year, x AS country FROM (
+        SELECT row_number() OVER () AS rid, CAST(year(d) AS INTEGER) AS year, unnest(string_split(country, ', ')) AS x
+        FROM c WHERE d IS NOT NULL AND country IS NOT NULL) WHERE x <> '')
+SELECT country, year, count(*) AS nb_added FROM e GROUP BY 1, 2
+"""
