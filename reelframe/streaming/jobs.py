@@ -3,7 +3,8 @@
 All jobs read their table as an unbounded file stream in any order and use
 ``trigger(availableNow=True)``: each call processes what has arrived and
 stops, and a later call with the same ``output_dir`` continues from the
-checkpoint.  Without ``output_dir`` a fresh folder under the session's
+checkpoint.  ``max_files_per_trigger`` bounds how many new files one
+micro-batch takes, which bounds the work and state change per batch.  Without ``output_dir`` a fresh folder under the session's
 checkpoint folder is used.
 """
 
@@ -37,11 +38,16 @@ def _batch_winners(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, "show_id", ("changed_at", "change_id"), ("op", *CATALOG_COLUMNS))
 
 
-def change_normalize_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def change_normalize_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Append every distinct upsert, typed like the normalized catalog, to a
     Parquet table; the file sink's log makes the append exactly once."""
     out = _out(spark, output_dir, "change_normalize")
-    changes = read_stream(spark, data_dir, "title_changes")
+    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger)
     upserts = changes.where(F.col("op") == "upsert").dropDuplicates(["change_id"])
     typed = typed_catalog(upserts.select("change_id", "show_id", "changed_at", *CATALOG_COLUMNS))
     _run(typed.writeStream.format("parquet").option("path", f"{out}/table").outputMode("append"), f"{out}/_checkpoint")
@@ -60,7 +66,11 @@ def winner_log(spark: SparkSession, out: str) -> BatchLog:
 
 
 def catalog_change_stream_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_after: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compact_after: int = 20,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Current state per show kept from the streamed change feed.
 
@@ -73,7 +83,7 @@ def catalog_change_stream_upsert(
     base, so reads stay proportional to the state plus recent batches."""
     out = _out(spark, output_dir, "change_upsert")
     log = winner_log(spark, out)
-    changes = read_stream(spark, data_dir, "title_changes")
+    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger)
     _run(changes.writeStream.outputMode("append").foreachBatch(lambda b, i: log.write(_batch_winners(b), i)),
          f"{out}/_checkpoint")
     log.compact(compact_after)
@@ -112,7 +122,11 @@ def _country_deltas(key, batches, state):
 
 
 def stream_current_top_countries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n: int = 3,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Top countries per content type over the streamed current state.
 
@@ -125,7 +139,7 @@ def stream_current_top_countries(
     store = VersionedStore(
         spark, f"{out}/state", {"counts": lambda: spark.createDataFrame([], "type string, country string, nb_titles bigint")}
     )
-    changes = read_stream(spark, data_dir, "title_changes").select(
+    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger).select(
         "show_id", "changed_at", "change_id", "op", "type", "country"
     )
     deltas = changes.groupBy("show_id").applyInPandasWithState(
@@ -148,7 +162,12 @@ def stream_current_top_countries(
     return top_ranks_per_group(store.read("counts"), ["type"], "nb_titles", n)
 
 
-def changes_per_hour_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def changes_per_hour_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Distinct changes per UTC hour of change time and operation.
 
     Deduplication keeps every seen change_id in the state store (a
@@ -158,7 +177,9 @@ def changes_per_hour_stream(spark: SparkSession, data_dir: str, output_dir: str
     store = VersionedStore(
         spark, f"{out}/state", {"counts": lambda: spark.createDataFrame([], "window_start timestamp, op string, n_changes bigint")}
     )
-    changes = read_stream(spark, data_dir, "title_changes").select("change_id", "op", "changed_at")
+    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger).select(
+        "change_id", "op", "changed_at"
+    )
     counts = changes.dropDuplicates(["change_id"]).groupBy(
         floor_to_hour("changed_at").alias("window_start"), "op"
     ).agg(F.count(F.lit(1)).alias("n_changes"))
@@ -171,14 +192,19 @@ def changes_per_hour_stream(spark: SparkSession, data_dir: str, output_dir: str
     return store.read("counts")
 
 
-def catalog_files_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_files_stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Titles CSV files ingested as they arrive; redelivered files (same path
     and body) are recognised through the deduplication state and add nothing.
     Valid records go to the raw catalog table, malformed ones to quarantine;
     both are written per micro-batch id, so a replayed batch rewrites the
     same folder instead of appending twice."""
     out = _out(spark, output_dir, "titles_files")
-    files = read_stream(spark, data_dir, "catalog_files").where(F.col("feed") == "titles")
+    files = read_stream(spark, data_dir, "catalog_files", max_files_per_trigger).where(F.col("feed") == "titles")
     distinct = files.withColumn("_h", F.sha2(F.col("body"), 256)).dropDuplicates(["path", "_h"]).drop("_h")
     expected = EXPECTED["titles"]
 
@@ -206,7 +232,11 @@ def _sum_deltas(rows: DataFrame) -> DataFrame:
 
 
 def triplet_delta_stream_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_after: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compact_after: int = 20,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streamed deltas added to the stored triplets, exactly once.
 
@@ -222,7 +252,8 @@ def triplet_delta_stream_merge(
         batch.where(F.col("id").isNull()).write.mode("overwrite").parquet(f"{out}/set_aside/batch={batch_id}")
         log.write(_sum_deltas(batch.where(F.col("id").isNotNull())), batch_id)
 
-    _run(read_stream(spark, data_dir, "triplet_deltas").writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+    deltas = read_stream(spark, data_dir, "triplet_deltas", max_files_per_trigger)
+    _run(deltas.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
     log.compact(compact_after)
     totals_by_id = log.read()
     start = read_table(spark, data_dir, "triplets").select(

@@ -71,7 +71,8 @@ def test_top_countries_stream_withdraws_replaced_versions(spark, sf001, tmp_path
     out = str(tmp_path / "out")
     for i, p in enumerate(parts):
         shutil.move(p, os.path.join(target, f"p{i}.parquet"))
-        got = jobs.stream_current_top_countries(spark, data, output_dir=out)
+        # One file per micro-batch, so state carries across batches within a run too.
+        got = jobs.stream_current_top_countries(spark, data, output_dir=out, max_files_per_trigger=1)
     want = oracle.rows_of_sql(oracle.duck(sf001), jobs.STREAM_CURRENT_TOP_COUNTRIES_SQL)
     assert oracle.rows_of_spark(got) == want
     published = spark.read.parquet(os.path.join(out, "published"))
