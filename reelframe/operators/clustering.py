@@ -177,7 +177,8 @@ def fit_kmeans(
         sizes = [sizes[i] for i in order]
         if any(s == 0 for s in sizes) or order != list(range(len(order))):
             label = nearest_centre(zcols, centres)
-            counts = {r["_c"]: r["_n"] for r in points.groupBy(label.alias("_c")).agg(F.count(F.lit(1)).alias("_n")).collect()}
+            per_cluster = points.groupBy(label.alias("_c")).agg(F.count(F.lit(1)).alias("_n")).collect()
+            counts = {r["_c"]: r["_n"] for r in per_cluster}
             sizes = [int(counts.get(i, 0)) for i in range(len(centres))]
         return ClusterModel(list(cols), means, sds, centres, sizes)
     finally:

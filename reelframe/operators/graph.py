@@ -58,7 +58,10 @@ def connected_components(
         jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
             "node", F.least("label", F.coalesce("_hop", "label")).alias("label")
         )
-        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        if round_no % checkpoint_every == 0:
+            jumped = jumped.checkpoint()
+        else:
+            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "node")
             .where(F.col("label") != F.col("_old"))

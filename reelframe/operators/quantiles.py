@@ -59,7 +59,10 @@ def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_AC
     )
     checked = sketch.join(picked, how="left").select(
         F.col("n").cast("bigint").alias("n"),
-        F.when((F.col("n") > 0) & F.col("value").isNull(), F.raise_error(F.lit("quantile bracket missed the target rank")))
+        F.when(
+            (F.col("n") > 0) & F.col("value").isNull(),
+            F.raise_error(F.lit("quantile bracket missed the target rank")),
+        )
         .otherwise(F.col("value"))
         .cast("double")
         .alias("value"),

@@ -121,7 +121,9 @@ def movie_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select(
         "id",
         "original_title",
-        F.when(F.col("release_date").rlike(_ISO_DATE), F.try_to_date("release_date", "yyyy-MM-dd")).alias("release_date"),
+        F.when(F.col("release_date").rlike(_ISO_DATE), F.try_to_date("release_date", "yyyy-MM-dd")).alias(
+            "release_date"
+        ),
         F.when(year != "", year.try_cast("int")).alias("year"),
         parse_genres("genres").alias("genres"),
     )
