@@ -106,7 +106,8 @@ def catalog_incremental_merge(spark: SparkSession, data_dir: str, output_dir: st
     overwriting their folders with the same rows.  The current catalog is
     the snapshot merged with the log, resolved on read: per show the newest
     logged change wins, so a late change older than one already applied
-    never replaces it."""
+    never replaces it.  A day is final once recorded, so run the job for
+    days whose arrivals are complete."""
     out = _out(spark, output_dir, "incremental_merge")
     done = sorted(int(n) for n in list_names(spark, f"{out}/_done") if n.lstrip("-").isdigit())
     changes = read_table(spark, data_dir, "title_changes").withColumn(

@@ -45,3 +45,29 @@ def test_jobs_refuse_folders_they_did_not_create(spark, sf0001, tmp_path):
     with pytest.raises(FileExistsError):
         jobs.catalog_analysis_run(spark, sf0001, output_dir=str(foreign))
     assert (foreign / "keep.txt").read_text() == "not ours"
+
+
+def test_incremental_merge_resumes_with_new_days(spark, sf001, tmp_path):
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    feed = pq.read_table(os.path.join(sf001, "title_changes.parquet"))
+    import datetime as dt
+
+    import pyarrow as pa
+
+    boundary = pa.scalar(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), type=feed["ingested_at"].type)
+    cut = pc.less(feed["ingested_at"], boundary)
+    data = tmp_path / "data"
+    (data / "title_changes.parquet").mkdir(parents=True)
+    shutil.copy(os.path.join(sf001, "titles.parquet"), data / "titles.parquet")
+    pq.write_table(feed.filter(cut), str(data / "title_changes.parquet" / "early.parquet"))
+    out = str(tmp_path / "inc")
+    jobs.catalog_incremental_merge(spark, str(data), output_dir=out)
+    early_days = set(list_names(spark, os.path.join(out, "_done")))
+    pq.write_table(feed.filter(pc.invert(cut)), str(data / "title_changes.parquet" / "late.parquet"))
+    got = jobs.catalog_incremental_merge(spark, str(data), output_dir=out)
+    assert early_days < set(list_names(spark, os.path.join(out, "_done")))
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(changes.catalog_upsert_current(spark, sf001))
