@@ -40,18 +40,26 @@ def connected_components(
     """One row per member: (member, out) where ``out`` is the smallest member
     of its connected group.  ``edges`` holds (key, member) memberships."""
     checkpoint_root(edges.sparkSession)
-    star = star_edges(edges, key, member).checkpoint()
-    both = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
-        "src", "node"
+    star = star_edges(edges, key, member)
+    # Both directions plus a self-loop per node, so a node's new label is
+    # simply the smallest label among its neighbours and itself.
+    nodes = star.select(F.col("src").alias("n")).unionByName(star.select(F.col("dst").alias("n"))).distinct()
+    both = (
+        star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .unionByName(nodes.select(F.col("n").alias("src"), F.col("n").alias("dst")))
+        .distinct()
+        .checkpoint()
     )
-    labels = labels.checkpoint()
+    labels = both.groupBy("src").agg(F.min("dst").alias("label")).withColumnRenamed("src", "node").checkpoint()
     previous = [labels]
     for round_no in range(1, max_rounds + 1):
-        # Propagate: each node takes the smallest label among its neighbours.
-        via = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nl"))
-        stepped = labels.join(via.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        # Propagate: each node takes the smallest label among its neighbours
+        # and itself.
+        stepped = (
+            both.join(labels.withColumnRenamed("node", "dst"), "dst")
+            .groupBy("src")
+            .agg(F.min("label").alias("label"))
+            .withColumnRenamed("src", "node")
         )
         # Jump: adopt the label of one's label when smaller.
         hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
