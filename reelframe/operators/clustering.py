@@ -117,8 +117,12 @@ def fit_kmeans(
     k: int = 4,
     seed: int = 42,
     max_steps: int = 200,
+    mllib_iterations: int = 5,
 ) -> ClusterModel:
-    """Fit k-means on standardised ``cols`` of ``df``."""
+    """Fit k-means on standardised ``cols`` of ``df``.
+
+    MLlib's k-means|| picks the seeds and runs ``mllib_iterations`` steps;
+    the remaining Lloyd steps run here until the centres stop moving."""
     stats_row = feature_stats(df, cols).collect()[0]
     means = [float(stats_row[f"mean_{c}"]) if stats_row[f"mean_{c}"] is not None else 0.0 for c in cols]
     sds = [float(stats_row[f"sd_{c}"]) if stats_row[f"sd_{c}"] is not None else 0.0 for c in cols]
@@ -130,7 +134,8 @@ def fit_kmeans(
     points = df.select(*z_exprs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assembled = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points)
-        seeded = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="_p").fit(assembled)
+        seeded = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="_p", maxIter=mllib_iterations)
+        seeded = seeded.fit(assembled)
         centres = [list(map(float, c)) for c in seeded.clusterCenters()]
         sizes = [0] * len(centres)
         for _ in range(max_steps):
