@@ -77,3 +77,16 @@ def test_top_countries_stream_withdraws_replaced_versions(spark, sf001, tmp_path
     assert oracle.rows_of_spark(got) == want
     published = spark.read.parquet(os.path.join(out, "published"))
     assert oracle.rows_of_spark(published) == want
+
+
+def test_hourly_counts_and_typed_upserts_across_batches(spark, sf001, tmp_path):
+    data = str(tmp_path / "data")
+    os.makedirs(data)
+    target, parts = _split(sf001, "title_changes", data, 3)
+    for i, p in enumerate(parts):
+        shutil.move(p, os.path.join(target, f"p{i}.parquet"))
+    con = oracle.duck(sf001)
+    hourly = jobs.changes_per_hour_stream(spark, data, output_dir=str(tmp_path / "h"), max_files_per_trigger=1)
+    assert oracle.rows_of_spark(hourly) == oracle.rows_of_sql(con, jobs.CHANGES_PER_HOUR_STREAM_SQL)
+    typed = jobs.change_normalize_stream(spark, data, output_dir=str(tmp_path / "n"), max_files_per_trigger=1)
+    assert oracle.rows_of_spark(typed) == oracle.rows_of_sql(con, jobs.CHANGE_NORMALIZE_STREAM_SQL)
