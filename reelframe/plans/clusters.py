@@ -73,3 +73,23 @@ def content_cluster_assign(
     raw = changes.select("change_id", "show_id", "duration", "release_year", "cast")
     feats = content_features(raw.withColumn("duration_min", unit_quantity("duration", "min")))
     return model.assign(feats).select("change_id", "show_id", "cluster")
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+CONTENT_FEATURE_STANDARDIZE_SQL = """
+WITH f AS (
+  SELECT show_id, title,
+         coalesce(CASE WHEN contains(duration, 'min')
+                       THEN TRY_CAST(NULLIF(regexp_extract(duration, '([0-9]+)', 1), '') AS INTEGER) END, 0)::DOUBLE AS d,
+         CASE WHEN regexp_full_match(release_year, '[0-9]+') THEN CAST(release_year AS DOUBLE) ELSE 0.0 END AS y,
+         CASE WHEN "cast" IS NULL THEN 0.0 ELSE len(string_split("cast", ', '))::DOUBLE END AS c
+  FROM titles),
+s AS (SELECT avg(d) AS md, stddev_samp(d) AS sd, avg(y) AS my, stddev_samp(y) AS sy,
+             avg(c) AS mc, stddev_samp(c) AS sc FROM f)
+SELECT show_id, title,
+       CASE WHEN sd > 0 THEN (d - md) / sd ELSE 0.0 END AS z_duration_min,
+       CASE WHEN sy > 0 THEN (y - my) / sy ELSE 0.0 END AS z_release_year,
+       CASE WHEN sc > 0 THEN (c - mc) / sc ELSE 0.0 END AS z_size_cast
+FROM f, s
+"""

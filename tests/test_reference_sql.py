@@ -15,6 +15,7 @@ MODULES = [
     "reelframe.plans.changes",
     "reelframe.plans.performers",
     "reelframe.plans.quality",
+    "reelframe.plans.clusters",
     "reelframe.streaming.jobs",
 ]
 
