@@ -102,3 +102,18 @@ def test_history_written_as_keyed_table(spark, sf0001, tmp_path):
     written = sorted(tuple(r) for r in changes.catalog_change_history(spark, sf0001, output_dir=out).collect())
     lazy = sorted(tuple(r) for r in changes.catalog_change_history(spark, sf0001).collect())
     assert written == lazy
+
+
+def test_snapshot_as_of_mid_feed_matches_sql(spark, sf001):
+    from tests import oracle
+
+    cutoff = "2026-03-15 12:00:00"
+    sql = f"""
+    WITH c AS (SELECT DISTINCT * FROM title_changes WHERE ingested_at <= TIMESTAMPTZ '{cutoff}+00'),
+    w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY changed_at DESC, change_id DESC)
+                         AS rn FROM c) WHERE rn = 1)
+    SELECT show_id, changed_at, type, title, director, "cast", country, date_added, release_year, rating,
+           duration, listed_in, description FROM w WHERE op = 'upsert'
+    """
+    got = changes.catalog_snapshot_as_of(spark, sf001, as_of=cutoff)
+    oracle.assert_same(got, oracle.duck(sf001), sql)
