@@ -54,32 +54,32 @@ def connected_components(
     previous = [labels]
     for round_no in range(1, max_rounds + 1):
         # Propagate: each node takes the smallest label among its neighbours
-        # and itself.
+        # and itself; its own current label comes from its self-loop.
         stepped = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy("src")
-            .agg(F.min("label").alias("label"))
+            .agg(
+                F.min("label").alias("label"),
+                F.max(F.when(F.col("dst") == F.col("src"), F.col("label"))).alias("old"),
+            )
             .withColumnRenamed("src", "node")
         )
         # Jump: adopt the label of one's label when smaller.
         hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
-            "node", F.least("label", F.coalesce("_hop", "label")).alias("label")
+            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "old"
         )
         if round_no % checkpoint_every == 0:
             jumped = jumped.checkpoint()
         else:
             jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
+        # Labels only decrease, so a round changed something exactly when
+        # some node's label went below its previous one.
+        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
         previous.append(jumped)
-        labels = jumped
-        for old in previous[:-2]:
-            old.unpersist()
+        labels = jumped.select("node", "label")
+        for stale in previous[:-2]:
+            stale.unpersist()
         previous = previous[-2:]
         if changed == 0:
             break
