@@ -8,6 +8,8 @@ each analysis starts from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +106,8 @@ def catalog_incremental_merge(spark: SparkSession, data_dir: str, output_dir: st
     the number of days or the size of the state.  A rerun finds every day
     finished and changes nothing; a stopped run redoes only unfinished days,
     overwriting their folders with the same rows.  The current catalog is
-    the snapshot merged with the log, resolved on read: per show the newest
+    the snapshot merged with the log (written per call as a new table keyed
+    by show_id): per show the newest
     logged change wins, so a late change older than one already applied
     never replaces it.  A day is final once recorded, so run the job for
     days whose arrivals are complete."""
@@ -125,5 +128,6 @@ def catalog_incremental_merge(spark: SparkSession, data_dir: str, output_dir: st
             write_text(spark, f"{out}/_done/{day}", "")
     titles = read_table(spark, data_dir, "titles")
     logged = spark.read.schema(_WINNER_SCHEMA + ", day int").parquet(f"{out}/log").drop("day")
-    write_keyed_table(state_after(titles, logged), f"{out}/current", "show_id")
-    return read_keyed_table(spark, f"{out}/current")
+    snapshot = f"{out}/current/run={uuid.uuid4().hex}"
+    write_keyed_table(state_after(titles, logged), snapshot, "show_id")
+    return read_keyed_table(spark, snapshot)

@@ -10,6 +10,8 @@ checkpoint folder is used.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from reelframe.plans.catalog import CONTENT_TYPES, typed_catalog
 from reelframe.plans.files import EXPECTED
 from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.csv_drops import classify, tokenize
-from reelframe.sources.tables import CATALOG_COLUMNS, read_stream, read_table
+from reelframe.sources.tables import CATALOG_COLUMNS, read_keyed_table, read_stream, read_table, write_keyed_table
 from reelframe.streaming.store import BatchLog, VersionedStore
 
 
@@ -77,7 +79,9 @@ def catalog_change_stream_upsert(
     Each micro-batch writes only its own per-show winners into the folder of
     its batch id (a replayed batch overwrites the same folder, so nothing is
     applied twice); the current table is the newest logged change per show,
-    resolved on read, without shows whose newest change is a delete.  Work
+    without shows whose newest change is a delete, written at the end of
+    each run as a new table keyed by show_id (earlier runs' tables stay
+    readable).  Work
     per batch follows the batch, not the table; after a run with at least
     ``compact_after`` new batches the resolved state is written as a new
     base, so reads stay proportional to the state plus recent batches."""
@@ -87,7 +91,10 @@ def catalog_change_stream_upsert(
     _run(changes.writeStream.outputMode("append").foreachBatch(lambda b, i: log.write(_batch_winners(b), i)),
          f"{out}/_checkpoint")
     log.compact(compact_after)
-    return log.read().where(F.col("op") == "upsert").select("show_id", "changed_at", *CATALOG_COLUMNS)
+    current = log.read().where(F.col("op") == "upsert").select("show_id", "changed_at", *CATALOG_COLUMNS)
+    snapshot = f"{out}/current/run={uuid.uuid4().hex}"
+    write_keyed_table(current, snapshot, "show_id")
+    return read_keyed_table(spark, snapshot)
 
 
 _WINNER_STATE = "changed_at timestamp, change_id long, op string, type string, country string"
@@ -244,7 +251,8 @@ def triplet_delta_stream_merge(
     twice; a hot id becomes one row) and writes the sums into the folder of
     its batch id; deltas with a NULL id are set aside the same way.  A
     replayed batch overwrites its own folders, so no delta counts twice.
-    The merged table is the starting triplets plus all logged sums."""
+    The merged table, the starting triplets plus all logged sums, is
+    written at the end of each run as a new table keyed by id."""
     out = _out(spark, output_dir, "triplet_merge")
     log = BatchLog(spark, f"{out}/sums", "id bigint, value1 double, value2 bigint", _sum_deltas)
 
@@ -260,7 +268,10 @@ def triplet_delta_stream_merge(
         "id", F.col("value1").cast("double").alias("value1"), F.col("value2").cast("bigint").alias("value2")
     )
     totals = full_outer_additive(start, totals_by_id, "id", {"value1": "double", "value2": "bigint"})
-    return totals.withColumn("ratio", F.try_divide(F.col("value1"), F.col("value2").cast("double")))
+    merged = totals.withColumn("ratio", F.try_divide(F.col("value1"), F.col("value2").cast("double")))
+    snapshot = f"{out}/merged/run={uuid.uuid4().hex}"
+    write_keyed_table(merged, snapshot, "id")
+    return read_keyed_table(spark, snapshot)
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)
