@@ -29,7 +29,8 @@ def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def catalog_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalize the titles, write the normalized table, the five catalog
-    analyses and the clusters; return the normalized rows."""
+    analyses and the clusters (all computed from the written table); return
+    the normalized rows."""
     out = _out(spark, output_dir, "catalog")
     cat.load_normalized(spark, data_dir).write.mode("overwrite").parquet(f"{out}/normalized")
     normalized = spark.read.parquet(f"{out}/normalized")
@@ -46,7 +47,9 @@ def catalog_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | N
     clusters, model = cluster_titles(normalized)
     clusters.write.mode("overwrite").parquet(f"{out}/cluster_contents")
     model.save(spark, f"{out}/cluster_model")
-    return normalized
+    # The same rows as the written table, but not tied to its files, so a
+    # later run into the same folder cannot invalidate the result.
+    return cat.load_normalized(spark, data_dir)
 
 
 def movie_analysis_run(
