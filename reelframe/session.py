@@ -8,7 +8,6 @@ setting must point at shared storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,14 +65,6 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system, so it works on any store."""
     fs, hpath = _hadoop_fs(spark, path)
@@ -87,8 +78,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.isdir(local_fs_path(path))
+    """Directory check through Hadoop's file system, so a path without a
+    scheme resolves against the cluster's default file system."""
     fs, hpath = _hadoop_fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
