@@ -105,7 +105,8 @@ def catalog_upsert_current(
     With ``output_dir`` the result is also written as a table keyed by
     show_id (hash buckets) and read back; when that table already exists
     only the buckets holding changed shows are rewritten, the others stay
-    in place.  Without it the lazy result is returned."""
+    in place (a DataFrame returned by an earlier call reads the table as
+    it is then).  Without it the lazy result is returned."""
     changes = _changes(spark, data_dir)
     current = current_catalog(read_table(spark, data_dir, "titles"), changes)
     if output_dir is None:

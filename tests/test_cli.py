@@ -17,3 +17,9 @@ def test_cli_writes_a_result(spark, sf0001, tmp_path):
     assert main(["top_release_years", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
     assert os.path.isdir(out)
+
+
+def test_cli_lists_names(capsys):
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "catalog_normalize" in listed and listed == sorted(listed)
