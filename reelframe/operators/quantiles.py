@@ -8,8 +8,9 @@ passes over the input:
    n/accuracy) gives n and two values lo <= hi that bracket the target
    rank with a margin of twice the sketch error;
 2. one aggregate counts the values below lo and counts each distinct value
-   inside [lo, hi]; only that small table (about 4n/accuracy values at
-   most) is ordered to pick the answer.
+   inside [lo, hi] (about 4n/accuracy values at most); those are counted
+   again per equal-width sub-range of the bracket, and only the values of
+   the sub-range holding the target rank are ordered to pick the answer.
 
 Both passes are partial aggregates, so no task holds more than the
 bracket.  Pass 2 also checks that the bracket holds the target rank; if
@@ -27,7 +28,9 @@ from reelframe.functions.numeric import rank_for_fraction
 DEFAULT_ACCURACY = 100_000
 
 
-def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_quantile(
+    df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_ACCURACY, sub_ranges: int = 1024
+) -> DataFrame:
     """One row: ``n`` (non-NULL values) and ``value`` = the ceil(p*n)-th
     smallest of them (lower median for p = 0.5); NULL value when n = 0."""
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
@@ -49,14 +52,35 @@ def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_AC
         F.when(~below & inside, F.col("x")).alias("v"),
     )
     counts = classified.groupBy("band", "v").agg(F.count(F.lit(1)).alias("k"))
-    # counts has at most 2 + (distinct values inside the bracket) rows.
-    ordered = Window.partitionBy(F.lit(0)).orderBy(F.col("band"), F.col("v"))
-    running = counts.withColumn("upto", F.sum("k").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    picked = (
-        running.crossJoin(F.broadcast(sketch))
-        .where((F.col("band") == 1) & (F.col("upto") >= F.col("r")) & (F.col("upto") - F.col("k") < F.col("r")))
-        .select(F.col("v").alias("value"))
+    below_n = counts.where(F.col("band") == 0).agg(F.coalesce(F.sum("k"), F.lit(0)).alias("below"))
+    # The bracket's distinct values are split into equal-width sub-ranges;
+    # cumulative counts over the sub-ranges (at most ``sub_ranges`` rows)
+    # locate the one holding the target rank, and only its values are
+    # ordered.
+    inside_rows = counts.where(F.col("band") == 1).crossJoin(F.broadcast(sketch))
+    width = F.col("hi") - F.col("lo")
+    sub = F.when(
+        width > 0, F.least(F.floor((F.col("v") - F.col("lo")) / width * sub_ranges), F.lit(sub_ranges - 1))
+    ).otherwise(F.lit(0))
+    inside_rows = inside_rows.withColumn("sub", sub.cast("long"))
+    one_task = Window.partitionBy(F.lit(0))
+    per_sub = inside_rows.groupBy("sub").agg(F.sum("k").alias("ks"))
+    per_sub = per_sub.withColumn(
+        "upto", F.sum("ks").over(one_task.orderBy("sub").rowsBetween(Window.unboundedPreceding, 0))
     )
+    target = (
+        per_sub.crossJoin(F.broadcast(sketch)).crossJoin(F.broadcast(below_n))
+        .withColumn("_reach", F.col("below") + F.col("upto"))
+        .where((F.col("_reach") >= F.col("r")) & (F.col("_reach") - F.col("ks") < F.col("r")))
+        .select(F.col("sub").alias("t_sub"), (F.col("r") - F.col("_reach") + F.col("ks")).alias("t_rank"))
+    )
+    in_target = inside_rows.join(F.broadcast(target), F.col("sub") == F.col("t_sub"))
+    running = in_target.withColumn(
+        "upto", F.sum("k").over(one_task.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    )
+    picked = running.where(
+        (F.col("upto") >= F.col("t_rank")) & (F.col("upto") - F.col("k") < F.col("t_rank"))
+    ).select(F.col("v").alias("value"))
     checked = sketch.join(picked, how="left").select(
         F.col("n").cast("bigint").alias("n"),
         F.when(

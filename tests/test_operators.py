@@ -20,6 +20,15 @@ def test_exact_quantile_matches_sorting_with_a_coarse_sketch(spark, p):
     assert row.value == ordered[math.ceil(p * len(values)) - 1]
 
 
+@pytest.mark.parametrize("p", [0.1, 0.5, 0.97])
+def test_exact_quantile_with_few_sub_ranges(spark, p):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.integers(0, 5, 4000).astype(float), rng.exponential(size=3000) * 1e-3])
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
+    row = exact_quantile(df, "x", p, accuracy=20, sub_ranges=3).collect()[0]
+    assert row.value == np.sort(values)[math.ceil(p * len(values)) - 1]
+
+
 def test_exact_quantile_empty_input(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert tuple(exact_quantile(df, "x", 0.5).collect()[0]) == (0, None)
