@@ -1,21 +1,20 @@
-"""Connected components of members linked through shared keys.
-
-The membership graph (key -> members) is first collapsed into star edges:
-every member of a key is linked to the key's smallest member, which keeps
-the connectivity while dropping the keys.  Labels then propagate on those
-edges as grouped minimums in both directions, followed by a pointer jump
-(each member adopts its label's label), until no label changes.
-
-Each round is a few joins and aggregates over the edge list, so it scales
-with the number of edges and never gathers a component in one task.
-Labels are persisted every round and checkpointed to the shared checkpoint
-folder every few rounds, which bounds the lineage a lost executor has to
-recompute.
+"""Connected components by alternating star contractions.
+
+Edges are rewritten until every node points straight at the smallest node of
+its group.  A *large-star* step links each node's larger neighbours to its
+smallest neighbour; a *small-star* step does the same for its smaller
+neighbours and itself.  Both keep the groups intact while they halve the
+distances, so the number of rounds grows with the logarithm of the longest
+path rather than with the path itself, and the loop ends only when a round
+changes nothing.
+
+Each step is one grouped minimum and one join over the edge list, so no group
+is ever gathered in one task.  Every round is checkpointed to the shared
+checkpoint folder: a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,58 +28,50 @@ def star_edges(memberships: DataFrame, key: str, member: str) -> DataFrame:
     return m.join(smallest, key).select(F.col(member).alias("src"), "dst").distinct()
 
 
-def connected_components(
-    edges: DataFrame,
-    key: str,
-    member: str,
-    out: str = "component",
-    max_rounds: int = 100,
-    checkpoint_every: int = 3,
-) -> DataFrame:
-    """One row per member: (member, out) where ``out`` is the smallest member
-    of its connected group.  ``edges`` holds (key, member) memberships."""
-    checkpoint_root(edges.sparkSession)
-    star = star_edges(edges, key, member)
-    # Both directions plus a self-loop per node, so a node's new label is
-    # simply the smallest label among its neighbours and itself.
-    nodes = star.select(F.col("src").alias("n")).unionByName(star.select(F.col("dst").alias("n"))).distinct()
-    both = (
-        star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .unionByName(nodes.select(F.col("n").alias("src"), F.col("n").alias("dst")))
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the larger end to the smaller, loops dropped."""
+    return (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
-        .checkpoint()
     )
-    labels = both.groupBy("src").agg(F.min("dst").alias("label")).withColumnRenamed("src", "node").checkpoint()
-    previous = [labels]
-    for round_no in range(1, max_rounds + 1):
-        # Propagate: each node takes the smallest label among its neighbours
-        # and itself; its own current label comes from its self-loop.
-        stepped = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src")
-            .agg(
-                F.min("label").alias("label"),
-                F.max(F.when(F.col("dst") == F.col("src"), F.col("label"))).alias("old"),
-            )
-            .withColumnRenamed("src", "node")
-        )
-        # Jump: adopt the label of one's label when smaller.
-        hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
-            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "old"
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        # Labels only decrease, so a round changed something exactly when
-        # some node's label went below its previous one.
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
-        previous.append(jumped)
-        labels = jumped.select("node", "label")
-        for stale in previous[:-2]:
-            stale.unpersist()
-        previous = previous[-2:]
-        if changed == 0:
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    larger = both.where(F.col("dst") > F.col("src"))
+    return _downward(larger.join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return _downward(moved.unionByName(smallest.select("src", F.col("low").alias("dst"))))
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """One row (node, component) per end of the undirected ``edges`` (src,
+    dst), where ``component`` is the smallest node reachable from it.  NULL
+    ends are ignored; a node with only a loop is its own component."""
+    checkpoint_root(edges.sparkSession)
+    known = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").checkpoint()
+    nodes = known.select(F.col("src").alias("node")).unionByName(known.select(F.col("dst").alias("node"))).distinct()
+    links, mark = _downward(known).checkpoint(), None
+    while True:
+        # The edges have settled when a round returns the set it was given.
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == mark or now[0] == 0:
             break
-    return labels.select(F.col("node").alias(member), F.col("label").alias(out))
+        mark = now
+        links = _small_star(_large_star(links)).checkpoint()
+    return nodes.join(links.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
+    )
+
+
+def connected_components(edges: DataFrame, key: str, member: str, out: str = "component") -> DataFrame:
+    """One row per member: (member, out) where ``out`` is the smallest member
+    of its connected group.  ``edges`` holds (key, member) memberships."""
+    found = smallest_reachable(star_edges(edges, key, member))
+    return found.select(F.col("node").alias(member), F.col("component").alias(out))
