@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import bpe, exact_dedup, packing, substrings, toxicity
+from reelframe.llm import bpe, exact_dedup, near_dedup, packing, substrings, toxicity
 from reelframe.sources.tables import read_table
 
 
@@ -57,3 +57,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words, less those of passages that occur earlier."""
     cut = substrings.without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, by two-word shingles."""
+    found = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), size=2)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

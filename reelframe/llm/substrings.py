@@ -28,79 +28,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.llm.words import Words, mixed
+
 SEED_WORDS = 5
 #: Bytes of text worked on at once.
 SLICE_BYTES = 8 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_STEP = np.uint64(0xD6E8FEB86659FD93)
 _PLACE = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i8"), ("words", "<i8")])
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(29))
-
-
-class Words:
-    """The words of some texts, joined by single spaces, with a hash of each."""
-
-    def __init__(self, texts: list[bytes], seed: int = 0):
-        raw = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-        space = _SPACE[raw]
-        after_space = np.concatenate([[True], space[:-1]])
-        begins = np.flatnonzero(~space & after_space)
-        ends_of_text = np.cumsum([len(t) + 1 for t in texts])
-        #: The text that each word belongs to.
-        self.text_of = np.searchsorted(ends_of_text, begins, side="right")
-        joined = raw[~space | ~after_space]
-        self.ends = np.flatnonzero(_SPACE[joined])
-        self.starts = np.concatenate([[0], self.ends[:-1] + 1]) if len(self.ends) else self.ends
-        joined[self.ends] = 0x20
-        self.joined = joined.tobytes()
-        self.hashes = self._hashes(seed)
-
-    def _hashes(self, seed: int) -> np.ndarray:
-        padded = self.joined + bytes(8)
-        eight = np.ndarray((len(padded) - 7,), "<u8", padded, 0, (1,))  # the eight bytes from each place on
-        left = self.ends - self.starts
-        hashes = _mixed(left.astype("<u8") + np.uint64(seed) * _STEP)
-        at, todo = self.starts, np.arange(len(left))
-        while len(todo):
-            unused = np.uint64(8) * np.clip(8 - left, 0, 7).astype("<u8")
-            hashes[todo] = _mixed(hashes[todo] * _STEP ^ ((eight[at] << unused) >> unused))
-            more = left > 8
-            at, left, todo = at[more] + 8, left[more] - 8, todo[more]
-        return hashes
-
-    def runs(self, n: int) -> np.ndarray:
-        """A hash of the n words from each word on, where there are as many."""
-        size, power, part = 1, _STEP, self.hashes
-        total, covered = None, 0
-        while True:
-            if n & size:
-                if total is None:
-                    total = part
-                else:
-                    keep = len(self.hashes) - covered - size + 1
-                    total = total[:max(keep, 0)] * power + part[covered:covered + max(keep, 0)]
-                covered += size
-            if covered == n:
-                return _mixed(total)
-            part = part[:-size] * power + part[size:] if len(part) > size else part[:0]
-            with np.errstate(over="ignore"):
-                size, power = size * 2, power * power
-
-    def same_text(self, n: int) -> np.ndarray:
-        """Whether the n words from each word on belong to one text."""
-        return self.text_of[:max(0, len(self.text_of) - n + 1)] == self.text_of[n - 1:]
-
-    def text(self, first: int, last: int) -> bytes:
-        return self.joined[self.starts[first]:self.ends[last]]
-
-
 def _lowest(values: np.ndarray, n: int) -> np.ndarray:
     """The smallest of the n values from each place on."""
     size = 1
@@ -136,7 +72,7 @@ def super_kmers(texts: list[bytes], window: int, buckets: int) -> Iterator[tuple
     first_word = np.searchsorted(words.text_of, np.arange(len(texts)))
     text = words.text_of[first]
     yield from zip(
-        (_mixed(lowest) % np.uint64(buckets)).tolist(), text.tolist(), (first - first_word[text]).tolist(),
+        (mixed(lowest) % np.uint64(buckets)).tolist(), text.tolist(), (first - first_word[text]).tolist(),
         (last + window - first).tolist(), map(words.text, first.tolist(), (last + window - 1).tolist()), strict=True,
     )
 
