@@ -153,6 +153,45 @@ def _different_bits(a: str, b: str) -> Column:
     return sum(words[1:], words[0])
 
 
+def _sets(apart: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """(id, shingles, common): a document's hashed shingles, and how many of them
+    occur in another component at all; more it cannot share with one."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_hashes([t.encode() for t in batch.column("text").to_pylist()], size)
+            yield pa.record_batch(
+                [batch.column("id"), batch.column("component"), pa.array([x.view("<i8") for x in sets], pa.list_(pa.int64()))],
+                ["id", "component", "shingles"],
+            )
+
+    rows = apart.select("id", "component").distinct().join(texts, "id")
+    kind = rows.schema["id"].dataType.simpleString()
+    found = rows.mapInArrow(spread, f"id {kind}, component {kind}, shingles array<bigint>").dropDuplicates(["id"]).checkpoint()
+    each = found.select("id", "component", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    counted = each.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("common"))
+    return found.select("id", "shingles").join(counted, "id")
+
+
+def _late_links(apart: DataFrame, sketches: DataFrame, sets: DataFrame, limit: int, percent: int) -> DataFrame:
+    """Links (src, dst) between different components that share a bucket.  The
+    join compares sizes, then sketches, then whole sets, and returns links only,
+    each from the first bucket that both ends share."""
+    bands = apart.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    members = apart.join(sketches.dropDuplicates(["id"]), "id").join(sets, "id").join(bands, "id").checkpoint()
+    most, both = "least(a.common, b.common)", "size(array_intersect(a.shingles, b.shingles))"
+    sizes = "(size(a.shingles) + size(b.shingles))"
+    linked = (
+        F.expr(f"a.component < b.component AND {100 + percent} * {most} >= {percent} * {sizes}")
+        & (_different_bits("a.sketch", "b.sketch") <= limit)
+        & F.expr("array_min(array_intersect(a.bands, b.bands)) = a.band")
+        & F.expr(f"{100 + percent} * {both} >= {percent} * {sizes}")
+    )
+    pairs = members.alias("a").join(members.alias("b"), (F.col("a.band") == F.col("b.band")) & linked)
+    return pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
+
+
 def near_duplicates(
     docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -200,12 +239,8 @@ def near_duplicates(
         "band", "id", F.coalesce("component", "id").alias("component")
     )
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(split.select("band"), "band").join(sketches, "id").checkpoint()
-    a, b = open_members.alias("a"), open_members.alias("b")
-    different = F.expr("a.component < b.component") & (_different_bits("a.sketch", "b.sketch") <= limit)
-    rest = a.join(b, (F.col("a.band") == F.col("b.band")) & different).select(
-        F.col("a.id").alias("src"), F.col("b.id").alias("dst")
-    ).distinct()
+    apart = placed.join(split.select("band"), "band").checkpoint()
+    rest = _late_links(apart, sketches, _sets(apart, texts, size), limit, percent)
     links = links.unionByName(_confirmed(rest, texts, size, percent))
     groups = smallest_reachable(links)
 
