@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import bpe, exact_dedup, near_dedup, packing, substrings, toxicity
+from reelframe.llm import bpe, exact_dedup, licenses, near_dedup, packing, substrings, toxicity, url_filter, vector_search
 from reelframe.sources.tables import read_table
 
 
@@ -63,3 +63,43 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies, by two-word shingles."""
     found = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), size=2)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others,
+    components rounded down to 1/256."""
+    finite = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    return vector_search.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+#: Which parts of the web the corpus takes pages from.
+URL_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by the rules or else by its host's links."""
+    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licences it states; phrases are also counted."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("matches", lambda m: m["phrase"])
+
+    def labels(matches: Column | str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(base, lambda m: m["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
+    )

@@ -19,6 +19,7 @@ get the same result; rows without an id come last.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import count
 
@@ -198,30 +199,45 @@ def repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "doc_i
     return sent.groupBy("bucket").applyInArrow(_count(window), "id bigint, text_hash bigint, start bigint, words bigint")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, sizes, removed = [], [], []
-        for text, passages in zip(batch.column("text").to_pylist(), batch.column("passages").to_pylist(), strict=True):
-            words = text.encode().split()
-            stay = np.ones(len(words), bool)
-            for passage in passages or ():
-                stay[passage["start"]:passage["start"] + passage["words"]] = False
-            sizes.append(len(words))
-            removed.append(int(len(words) - stay.sum()))
-            kept.append(b" ".join(words if not removed[-1] else [words[i] for i in np.flatnonzero(stay)]).decode())
-        yield pa.record_batch(
-            [batch.column("doc"), pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
-            ["doc", "kept_text", "n_words", "n_removed"],
-        )
+_WORD_WITH_SPACE = re.compile(rb"[\x09-\x0D\x20]*[^\x09-\x0D\x20]+")
 
 
-def without_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _cut(keep_layout: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, sizes, removed = [], [], []
+            for text, passages in zip(batch.column("text").to_pylist(), batch.column("passages").to_pylist(), strict=True):
+                words = text.encode().split()
+                stay = np.ones(len(words), bool)
+                for passage in passages or ():
+                    stay[passage["start"]:passage["start"] + passage["words"]] = False
+                sizes.append(len(words))
+                removed.append(int(len(words) - stay.sum()))
+                if keep_layout and not removed[-1]:
+                    kept.append(text)
+                    continue
+                if keep_layout:
+                    words = _WORD_WITH_SPACE.findall(text.encode())
+                left = [words[i] for i in np.flatnonzero(stay)] if removed[-1] else words
+                kept.append((b"".join(left).lstrip() if keep_layout else b" ".join(left)).decode())
+            yield pa.record_batch(
+                [batch.column("doc"), pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
+                ["doc", "kept_text", "n_words", "n_removed"],
+            )
+
+    return cut
+
+
+def without_repeats(
+    docs: DataFrame, window: int = 20, keep_layout: bool = False, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row per row of ``docs``: (doc, kept_text, n_words, n_removed).
 
     Words are separated by ASCII white space and compared unchanged; ``doc``
     holds all columns but the text.  A word goes if a window that covers it also
     starts earlier in the corpus, judged on the texts as given.  ``kept_text``
-    joins the other words by single spaces.  NULL and empty texts have no words,
+    joins the other words by single spaces, or with the white space they had before
+    them if ``keep_layout``, which leaves texts without repeats as they are.  NULL and empty texts have no words,
     and texts shorter than a window stay whole."""
     passages = (
         repeated_passages(docs, window, id_column, text_column)
@@ -235,4 +251,4 @@ def without_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id"
     )
     found = rows.join(passages, ["id", "text_hash"], "left").select("doc", "text", "passages")
     kind = found.schema["doc"].dataType.simpleString()
-    return found.mapInArrow(_cut, f"doc {kind}, kept_text string, n_words bigint, n_removed bigint")
+    return found.mapInArrow(_cut(keep_layout), f"doc {kind}, kept_text string, n_words bigint, n_removed bigint")
