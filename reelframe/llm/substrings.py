@@ -33,7 +33,7 @@ from reelframe.llm.words import Words, mixed
 
 SEED_WORDS = 5
 #: Bytes of text worked on at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 
 _PLACE = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i8"), ("words", "<i8")])
 
@@ -96,7 +96,7 @@ def _send(window: int, buckets: int):
     to be repeats, which have no strings."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
             for number, rows in enumerate(_slices(batch)):
                 sent: dict[int, tuple[list, list]] = {}
