@@ -20,10 +20,11 @@ from reelframe.operators.merge import latest_per_key
 from reelframe.operators.ranking import top_k
 from reelframe.operators.sequence import with_next_time
 from reelframe.plans.catalog import content_rows, top_countries
-from reelframe.session import claim_output, path_exists
+from reelframe.session import claim_output, fresh_work_path, path_exists
 from reelframe.sources.tables import (
     CATALOG_COLUMNS,
     TITLE_COLUMNS,
+    changed_buckets,
     key_bucket,
     read_keyed_table,
     read_table,
@@ -102,21 +103,20 @@ def catalog_upsert_current(
 ) -> DataFrame:
     """Current catalog: the snapshot with the whole change feed applied.
 
-    With ``output_dir`` the result is also written as a table keyed by
-    show_id (hash buckets) and read back; when that table already exists
-    only the buckets holding changed shows are rewritten, the others stay
-    in place (a DataFrame returned by an earlier call reads the table as
-    it is then).  Without it the lazy result is returned."""
+    The result is written as a table keyed by show_id (hash buckets) and read
+    back.  When ``output_dir`` holds the table of an earlier call, only the
+    buckets whose rows differ are rewritten (a DataFrame returned by that call
+    reads the table as it is then); by default the table gets a new folder."""
     changes = _changes(spark, data_dir)
     current = current_catalog(read_table(spark, data_dir, "titles"), changes)
-    if output_dir is None:
-        return current
-    table = f"{claim_output(spark, output_dir)}/current"
+    table = f"{claim_output(spark, output_dir or fresh_work_path(spark, 'current'))}/current"
+    emptied: list[int] = []
     if path_exists(spark, table):
-        touched = changes.select(key_bucket("show_id", buckets).alias("_b")).distinct()
-        current = current.join(F.broadcast(touched), key_bucket("show_id", buckets) == F.col("_b"), "left_semi")
-    write_keyed_table(current, table, "show_id", buckets)
-    return read_keyed_table(spark, table)
+        before = read_keyed_table(spark, table).where("show_id IS NOT NULL")
+        changed, emptied = changed_buckets(current, before, "show_id", buckets)
+        current = current.where(key_bucket("show_id", buckets).isin(changed))
+    write_keyed_table(current, table, "show_id", buckets, emptied)
+    return read_keyed_table(spark, table).where("show_id IS NOT NULL")
 
 
 def current_top_countries_by_type(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -136,13 +136,11 @@ def catalog_snapshot_as_of(
 def catalog_change_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 64
 ) -> DataFrame:
-    """Version history of every show with validity intervals.  With
-    ``output_dir`` it is also written as a table keyed by change_id (hash
-    buckets) and read back."""
+    """Version history of every show with validity intervals, written as a
+    table keyed by change_id (hash buckets) and read back.  Without
+    ``output_dir`` the table gets a new folder."""
     history = change_history(_changes(spark, data_dir))
-    if output_dir is None:
-        return history
-    table = f"{claim_output(spark, output_dir)}/history"
+    table = f"{claim_output(spark, output_dir or fresh_work_path(spark, 'history'))}/history"
     write_keyed_table(history, table, "change_id", buckets)
     return read_keyed_table(spark, table)
 

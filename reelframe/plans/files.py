@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.sources.csv_drops import (
-    classify,
     drop_summary,
-    first_deliveries,
     ingest_drops,
     read_ingested,
     rejected_records,
-    tokenize,
 )
-from reelframe.session import claim_output
+from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table
 
 EXPECTED = {"titles": list(TITLE_COLUMNS), "movies": list(MOVIE_COLUMNS)}
@@ -31,37 +28,24 @@ def typed_movie_records(records: DataFrame) -> DataFrame:
     ).select("path", "record_no", *EXPECTED["movies"])
 
 
-def parsed_records(files: DataFrame, feed: str) -> DataFrame:
-    """Valid records of the first delivery of each distinct file of ``feed``."""
-    firsts = first_deliveries(files.where(F.col("feed") == feed)).where(~F.col("redelivered"))
-    rows = classify(tokenize(firsts), EXPECTED[feed]).where(F.col("reason").isNull())
-    return rows.select("path", "record_no", *EXPECTED[feed])
-
-
 def catalog_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw catalog records parsed from the titles files.
 
-    With ``output_dir`` this is an ingest run: only files not processed by
-    an earlier run are read, valid records are appended to the raw catalog
-    table, malformed ones to quarantine, the files to the processed
-    registry, and the whole raw table is returned; a rerun adds nothing
-    twice.  Without it the parsed records are returned lazily."""
+    Only files not processed by an earlier run into ``output_dir`` are read;
+    valid records are appended to the raw catalog table, malformed ones to
+    quarantine, the files to the processed registry, and the whole raw table is
+    returned.  A rerun adds nothing twice.  By default the run gets a new folder."""
     files = read_table(spark, data_dir, "catalog_files")
-    if output_dir is None:
-        return parsed_records(files, "titles")
-    out = claim_output(spark, output_dir)
+    out = claim_output(spark, output_dir or fresh_work_path(spark, "titles"))
     ingest_drops(files, "titles", EXPECTED["titles"], out)
     return read_ingested(spark, out, "records", RAW_TITLES_SCHEMA)
 
 
 def movie_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw film records parsed from the movies files, id typed as a 64-bit
-    integer; with ``output_dir`` an ingest run into the raw film table, as
-    for the titles."""
+    integer: an ingest run into the raw film table, as for the titles."""
     files = read_table(spark, data_dir, "catalog_files")
-    if output_dir is None:
-        return typed_movie_records(parsed_records(files, "movies"))
-    out = claim_output(spark, output_dir)
+    out = claim_output(spark, output_dir or fresh_work_path(spark, "movies"))
     ingest_drops(files, "movies", EXPECTED["movies"], out, shape=typed_movie_records)
     return read_ingested(spark, out, "records", RAW_MOVIES_SCHEMA)
 

@@ -43,9 +43,10 @@ def release_years(movies: DataFrame) -> DataFrame:
 
 
 def genre_counts(movies: DataFrame, swap_quotes: bool) -> DataFrame:
-    """Entries per genre name over every parsed genre list."""
+    """Entries per genre name over every parsed genre list, most frequent first."""
     parsed = movies.select(F.explode(parse_genres("genres", swap_quotes)).alias("g"))
-    return parsed.groupBy(F.col("g.name").alias("genre")).agg(F.count(F.lit(1)).alias("count"))
+    counts = parsed.groupBy(F.col("g.name").alias("genre")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy(F.desc("count"), "genre")
 
 
 def films_with_many_genres(movies: DataFrame, minimum: float = 3.0) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.timeparts import epoch_day
 
-_QUOTED = re.compile(r'"((?:[^"]|"")*)"')
+# Possessive, so a field that never closes cannot end at half of a doubled quote.
+_QUOTED = re.compile(r'"((?:[^"]|"")*+)"')
 _PLAIN = re.compile(r"[^,\n]*")
 
 TOKEN_SCHEMA = (
@@ -40,15 +41,18 @@ def split_records(body: str) -> Iterator[tuple[list[str], bool]]:
     pos, n = 0, len(body)
     while pos < n:
         fields: list[str] = []
-        unclosed = False
+        unclosed = any_quoted = False
         while True:
+            quoted = 0  # characters of the last field that stood in quotes
             if pos < n and body[pos] == '"':
                 m = _QUOTED.match(body, pos)
+                any_quoted = True
                 if m is None:
                     fields.append(body[pos + 1:])
                     pos, unclosed = n, True
                     break
                 value = m.group(1).replace('""', '"')
+                quoted = len(value)
                 pos = m.end()
                 rest = _PLAIN.match(body, pos)
                 value += rest.group(0)
@@ -65,9 +69,9 @@ def split_records(body: str) -> Iterator[tuple[list[str], bool]]:
             if pos < n:
                 pos += 1
             break
-        if not unclosed and fields[-1].endswith("\r"):
+        if not unclosed and fields[-1].endswith("\r", quoted):
             fields[-1] = fields[-1][:-1]
-        if fields == [""]:
+        if fields == [""] and not any_quoted:
             continue
         yield fields, unclosed
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelframe.session import is_directory
 
@@ -56,22 +59,40 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 
 def key_bucket(key: str, buckets: int):
     """Stable bucket of a key column: pmod(xxhash64(key), buckets)."""
-    from pyspark.sql import functions as F
-
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64, emptied: Iterable[int] = ()) -> None:
     """Write ``df`` as a table partitioned by key bucket.
 
     Partitions are overwritten dynamically: only the buckets present in
     ``df`` are replaced, so rewriting the rows of changed keys leaves every
     other bucket untouched.  Rows are sorted by bucket within each task
     instead of being shuffled into one task per bucket, so a large table is
-    still written by all tasks in parallel."""
-    staged = df.withColumn("bucket", key_bucket(key, buckets)).sortWithinPartitions("bucket")
+    still written by all tasks in parallel.
+
+    ``emptied`` names buckets that lose all their rows.  Each gets one row
+    of NULLs in their place, which readers leave out by the key."""
+    staged = df.withColumn("bucket", key_bucket(key, buckets))
+    if emptied := list(emptied):
+        blank = df.sparkSession.createDataFrame([(b,) for b in emptied], "bucket int")
+        staged = staged.unionByName(blank, allowMissingColumns=True)
+    staged = staged.sortWithinPartitions("bucket")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("bucket")
+
+
+def changed_buckets(new: DataFrame, old: DataFrame, key: str, buckets: int = 64) -> tuple[list[int], list[int]]:
+    """Buckets whose rows differ between two states of a keyed table, and those
+    that only the old one fills, found by a count and a hash sum per bucket."""
+
+    def summary(df: DataFrame, name: str) -> DataFrame:
+        hashed = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in sorted(df.columns)]).cast("decimal(38,0)"))
+        return df.groupBy(key_bucket(key, buckets).alias("bucket")).agg(F.struct(F.count(F.lit(1)), hashed).alias(name))
+
+    # At most one row per bucket.
+    both = summary(new, "new").join(summary(old, "old"), "bucket", "full").where("NOT (new <=> old)").collect()
+    return [r.bucket for r in both if r.new], [r.bucket for r in both if not r.new]
