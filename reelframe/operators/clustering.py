@@ -1,11 +1,13 @@
 """Standardised features and Euclidean k-means.
 
-Seeding uses MLlib's k-means|| over an assembled vector column.  The fit is
-then finished with Lloyd steps written as DataFrame aggregates until the
-assignment no longer moves the centres, so the result is a true fixed
-point: every row sits at its nearest centre (ties to the lower number) and
-every centre is the mean of its rows.  Centres are numbered by their
-lexicographic order.  Only the k centres (k x d numbers) reach the driver.
+Rows are first grouped to distinct feature points with a row count, so each
+pass reads the points, not the rows.  MLlib's weighted k-means|| picks the
+seeds and takes the first steps.  The fit is then finished with Lloyd steps
+written as DataFrame aggregates until the centres stay exactly where they are,
+so the result is a true fixed point: every row sits at its nearest centre (ties
+to the lower number) and every centre is the mean of its rows.  Centres are
+numbered by their lexicographic order.  Only the k centres (k x d numbers)
+reach the driver.
 """
 
 from __future__ import annotations
@@ -112,17 +114,14 @@ class ClusterModel:
 
 
 def fit_kmeans(
-    df: DataFrame,
-    cols: Sequence[str],
-    k: int = 4,
-    seed: int = 42,
-    max_steps: int = 200,
-    mllib_iterations: int = 5,
+    df: DataFrame, cols: Sequence[str], k: int = 4, seed: int = 42, mllib_iterations: int = 5
 ) -> ClusterModel:
     """Fit k-means on standardised ``cols`` of ``df``.
 
-    MLlib's k-means|| picks the seeds and runs ``mllib_iterations`` steps;
-    the remaining Lloyd steps run here until the centres stop moving."""
+    MLlib's k-means|| picks the seeds and runs ``mllib_iterations`` steps; the
+    remaining Lloyd steps run here until the centres come back to where they
+    were.  Coordinates are summed as decimals, so a step gives the same centres
+    however Spark orders the rows, and the loop always ends."""
     stats_row = feature_stats(df, cols).collect()[0]
     means = [float(stats_row[f"mean_{c}"]) if stats_row[f"mean_{c}"] is not None else 0.0 for c in cols]
     sds = [float(stats_row[f"sd_{c}"]) if stats_row[f"sd_{c}"] is not None else 0.0 for c in cols]
@@ -131,60 +130,37 @@ def fit_kmeans(
         (F.when(F.lit(s) != 0, (F.col(c) - F.lit(m)) / F.lit(s)).otherwise(F.lit(0.0))).alias(z)
         for c, m, s, z in zip(cols, means, sds, zcols)
     ]
-    points = df.select(*z_exprs).persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(*z_exprs, "_n")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    sums = [F.sum((F.col(z) * F.col("_n")).cast("decimal(38,15)")).cast("double").alias(z) for z in zcols]
     try:
         assembled = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points)
-        seeded = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="_p", maxIter=mllib_iterations)
-        seeded = seeded.fit(assembled)
-        centres = [list(map(float, c)) for c in seeded.clusterCenters()]
-        sizes = [0] * len(centres)
-        for _ in range(max_steps):
-            centres.sort()
+        seeded = KMeans(
+            k=k, seed=seed, featuresCol="_v", predictionCol="_p", weightCol="_n", maxIter=mllib_iterations
+        ).fit(assembled)
+        centres = sorted(list(map(float, c)) for c in seeded.clusterCenters())
+        seen = []
+        while centres not in seen:
+            seen.append(centres)
             label = nearest_centre(zcols, centres)
-            agg = points.groupBy(label.alias("_c")).agg(
-                F.count(F.lit(1)).alias("_n"), *[F.avg(z).alias(z) for z in zcols]
-            ).collect()
-            new = [list(c) for c in centres]
+            moved = [list(c) for c in centres]
             sizes = [0] * len(centres)
-            for r in agg:
-                new[r["_c"]] = [float(r[z]) for z in zcols]
+            for r in points.groupBy(label.alias("_c")).agg(F.sum("_n").alias("_n"), *sums).collect():
+                moved[r["_c"]] = [r[z] / r["_n"] for z in zcols]
                 sizes[r["_c"]] = int(r["_n"])
             empty = [i for i, n in enumerate(sizes) if n == 0]
-            reseeded = False
             if empty:
-                # Move each empty centre to the point farthest from its own
-                # centre (distinct points only), then iterate again.
+                # Each empty centre moves to the point farthest from its own centre.
                 far = (
                     points.withColumn("_c", label)
-                    .withColumn("_d", _distance_to_assigned(zcols, centres))
-                    .groupBy(*zcols)
-                    .agg(F.max("_d").alias("_d"))
-                    .orderBy(F.desc("_d"))
+                    .orderBy(_distance_to_assigned(zcols, centres).desc(), *zcols)
                     .limit(len(empty) + len(centres))
                     .select(*zcols)
                     .collect()
                 )
-                taken = {tuple(c) for c in new}
-                candidates = [list(map(float, r)) for r in far if tuple(map(float, r)) not in taken]
-                for i, point in zip(empty, candidates):
-                    new[i] = point
-                    reseeded = True
-            if reseeded:
-                centres = new
-                continue
-            moved = max(abs(a - b) for old, cur in zip(centres, new) for a, b in zip(old, cur))
-            centres = new
-            if moved <= 1e-12:
-                break
-        # Final numbering: lexicographic order of the converged centres.
-        order = sorted(range(len(centres)), key=lambda i: centres[i])
-        centres = [centres[i] for i in order]
-        sizes = [sizes[i] for i in order]
-        if any(s == 0 for s in sizes) or order != list(range(len(order))):
-            label = nearest_centre(zcols, centres)
-            per_cluster = points.groupBy(label.alias("_c")).agg(F.count(F.lit(1)).alias("_n")).collect()
-            counts = {r["_c"]: r["_n"] for r in per_cluster}
-            sizes = [int(counts.get(i, 0)) for i in range(len(centres))]
-        return ClusterModel(list(cols), means, sds, centres, sizes)
+                for i, point in zip(empty, [list(r) for r in far if list(r) not in moved]):
+                    moved[i] = point
+            last, centres = centres, sorted(moved)
+        return ClusterModel(list(cols), means, sds, last, sizes)
     finally:
         points.unpersist()

@@ -72,3 +72,18 @@ def test_kmeans_leaves_no_cluster_empty(spark):
     for seed in range(5):
         model = fit_kmeans(df, ["a", "b", "c"], k=4, seed=seed)
         assert all(n > 0 for n in model.sizes) and sum(model.sizes) == len(rows)
+
+
+def test_kmeans_runs_until_no_row_moves(spark):
+    from reelframe.operators.clustering import fit_kmeans
+
+    # Evenly spread points need many steps before the borders stand still.
+    x = np.repeat(np.arange(3000.0), np.arange(3000) % 3 + 1)
+    df = spark.createDataFrame([(v,) for v in x.tolist()], "a double")
+    model = fit_kmeans(df, ["a"], k=7, mllib_iterations=1)
+    z = (x - x.mean()) / x.std(ddof=1)
+    centres = np.array(model.centres)[:, 0]
+    label = np.abs(z[:, None] - centres).argmin(1)
+    assert model.sizes == np.bincount(label).tolist()
+    assert np.allclose([z[label == i].mean() for i in range(7)], centres, rtol=0, atol=1e-12)
+    assert (np.diff(centres) > 0).all()
