@@ -17,10 +17,11 @@ Arrival time is cut into buckets of width W.  For c arriving in bucket T:
   arrival bucket, where s is the largest amount by which any version time
   exceeds its arrival time (0 for clean data), so each row is copied into
   those buckets only and Q is a running count per (key, bucket);
-* B(c): rows arriving in the same bucket before c with a greater K.  A
-  bucket with few arrivals (at most ``small_group``) is counted by a join
-  inside the bucket, at most small_group^2 comparisons; a larger one by an
-  O(m log m) Fenwick-tree count in Python over that bucket's arrivals.
+* B(c): rows arriving in the same bucket before c with a greater K.  Ranked by
+  arrival, two rows of a bucket differ in one highest binary digit: the earlier
+  has 0 there, the later 1, and all digits above are equal.  So each row joins
+  one half of a block per digit, and a running count by falling K over the
+  block adds up its earlier, newer rows.
 
 Every window and group is one (key, bucket), so task size follows a key's
 arrival rate and its changes' delays, not its total number of rows, and no
@@ -29,7 +30,6 @@ pairs of rows are generated.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,45 +38,6 @@ def _bucket(micros, width_us: int):
     return F.floor(micros / F.lit(width_us)).cast("long")
 
 
-def _same_bucket_inversions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """B for one (key, arrival bucket): per row, earlier arrivals (strictly)
-    with a greater (version time, id), counted with a Fenwick tree."""
-    pdf = pdf.sort_values(["i_us", "k_us", "rid"]).reset_index(drop=True)
-    order = pdf.sort_values(["k_us", "rid"]).index.to_numpy()
-    rank = [0] * len(pdf)
-    for r, idx in enumerate(order, start=1):
-        rank[idx] = r
-    size = len(pdf)
-    tree = [0] * (size + 1)
-
-    def add(pos: int) -> None:
-        while pos <= size:
-            tree[pos] += 1
-            pos += pos & -pos
-
-    def prefix(pos: int) -> int:
-        total = 0
-        while pos > 0:
-            total += tree[pos]
-            pos -= pos & -pos
-        return total
-
-    counts = [0] * size
-    i_values = pdf["i_us"].to_list()
-    start, inserted = 0, 0
-    while start < size:
-        end = start
-        while end < size and i_values[end] == i_values[start]:
-            end += 1
-        for j in range(start, end):
-            counts[j] = inserted - prefix(rank[j])
-        for j in range(start, end):
-            add(rank[j])
-        inserted += end - start
-        start = end
-    return pd.DataFrame({"rid": pdf["rid"].to_numpy(), "b": counts})
-
-
 def newer_arrived_earlier(
     rows: DataFrame,
     key: str,
@@ -84,7 +45,6 @@ def newer_arrived_earlier(
     version_id: str,
     arrival_ts: str,
     bucket_seconds: int = 3600,
-    small_group: int = 256,
 ) -> DataFrame:
     """(version_id, n) for every row; (key, version_ts, version_id) must be unique."""
     width = bucket_seconds * 1_000_000
@@ -131,25 +91,21 @@ def newer_arrived_earlier(
     )
 
     # B(c): inversions among arrivals of the same bucket.
-    sized = base.withColumn("g", F.count(F.lit(1)).over(Window.partitionBy("key", "ib"))).where(F.col("g") >= 2)
-    small = sized.where(F.col("g") <= small_group).select("key", "ib", "rid", "k_us", "i_us")
-    other = small.select(
-        "key", "ib", F.col("rid").alias("d_rid"), F.col("k_us").alias("d_k"), F.col("i_us").alias("d_i")
+    same = Window.partitionBy("key", "ib")
+    ranked = base.withColumn("a", F.dense_rank().over(same.orderBy("i_us")) - 1).withColumn("last", F.max("a").over(same))
+    digits = ranked.where(F.col("last") > 0).select(
+        "key", "ib", "rid", "k_us", "a", F.explode(F.sequence(F.lit(0), F.length(F.bin("last")) - 1)).alias("digit")
     )
-    newer = (F.col("d_k") > F.col("k_us")) | ((F.col("d_k") == F.col("k_us")) & (F.col("d_rid") > F.col("rid")))
-    b_small = (
-        small.join(other, ["key", "ib"])
-        .where(newer & (F.col("d_i") < F.col("i_us")))
-        .groupBy("rid")
-        .agg(F.count(F.lit(1)).alias("b"))
+    halves = digits.withColumns(
+        {"block": F.expr("shiftright(a, digit + 1)"), "later": F.expr("shiftright(a, digit) & 1")}
     )
-    b_large = (
-        sized.where(F.col("g") > small_group)
-        .select("key", "ib", "rid", "k_us", "i_us")
-        .groupBy("key", "ib")
-        .applyInPandas(_same_bucket_inversions, "rid long, b long")
+    newer = Window.partitionBy("key", "ib", "digit", "block").orderBy(F.desc("k_us"), F.desc("rid"))
+    b = (
+        halves.withColumn("b", F.sum(1 - F.col("later")).over(newer.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("later") == 1)
+        .groupBy("rid")
+        .agg(F.sum("b").alias("b"))
     )
-    b = b_small.unionByName(b_large)
 
     out = (
         base.join(p, ["key", "ib"])

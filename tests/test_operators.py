@@ -48,8 +48,8 @@ def test_next_time_crosses_bucket_borders(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("seed,bucket_seconds,small_group", [(1, 60, 256), (2, 600, 4), (3, 7, 256), (4, 3000, 2)])
-def test_inversion_counts_match_brute_force(spark, seed, bucket_seconds, small_group):
+@pytest.mark.parametrize("seed,bucket_seconds", [(1, 60), (2, 600), (3, 7), (4, 3000)])
+def test_inversion_counts_match_brute_force(spark, seed, bucket_seconds):
     import datetime as dt
 
     from reelframe.operators.inversions import newer_arrived_earlier
@@ -65,7 +65,7 @@ def test_inversion_counts_match_brute_force(spark, seed, bucket_seconds, small_g
         delay = int(rng.choice([0, 1, 2, 30, 900, 5000, -40]))
         rows.append((key, base + dt.timedelta(seconds=k), rid, base + dt.timedelta(seconds=k + delay)))
     df = spark.createDataFrame(rows, "key string, ts timestamp, rid long, arr timestamp")
-    counts = newer_arrived_earlier(df, "key", "ts", "rid", "arr", bucket_seconds, small_group=small_group)
+    counts = newer_arrived_earlier(df, "key", "ts", "rid", "arr", bucket_seconds)
     got = {r.rid: r.n for r in counts.collect()}
     want = {}
     for key_c, ts_c, rid_c, arr_c in rows:
