@@ -1,4 +1,5 @@
-"""Readers for the catalog tables, stored as Parquet, one folder per table."""
+"""Readers for the catalog tables, stored as Parquet or CSV, one file or folder
+per table."""
 
 from __future__ import annotations
 
@@ -7,7 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.session import is_directory
+from reelframe.session import is_directory, path_exists
+from reelframe.sources.files import read_csv
 
 CATALOG_COLUMNS = (
     "type", "title", "director", "cast", "country", "date_added",
@@ -41,7 +43,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table.  Column pruning and filters reach the scan."""
+    """Batch read of one table.  Column pruning and filters reach the scan.
+
+    A folder may hold ``<name>.csv`` (with a header line, doubled quotes inside
+    quoted fields) in place of ``<name>.parquet``."""
+    exported = f"{data_dir.rstrip('/')}/{name}.csv"
+    if name in SCHEMAS and path_exists(spark, exported):
+        return read_csv(spark, exported, SCHEMAS[name], multiLine="true", escape='"')
     return spark.read.parquet(table_path(data_dir, name))
 
 
