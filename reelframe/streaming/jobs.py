@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions import floor_to_hour
 from reelframe.operators.merge import full_outer_additive, latest_per_key
-from reelframe.operators.ranking import top_ranks_per_group
-from reelframe.plans.catalog import CONTENT_TYPES, typed_catalog
+from reelframe.plans.catalog import content_rows, top_countries, typed_catalog
 from reelframe.plans.files import EXPECTED
 from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.csv_drops import classify, tokenize
@@ -97,35 +96,10 @@ def catalog_change_stream_upsert(
     return read_keyed_table(spark, snapshot)
 
 
-_WINNER_STATE = "changed_at timestamp, change_id long, op string, type string, country string"
-_COUNT_DELTAS = "type string, country string, delta long"
-
-
-def _country_deltas(key, batches, state):
-    """Per show: keep the current winner in Spark's state store and, when a
-    newer change arrives, emit -1 for each country entry of the replaced
-    version and +1 for each entry of the new one."""
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["changed_at", "change_id"]).iloc[-1]
-        cand = (top["changed_at"], int(top["change_id"]), top["op"], top["type"], top["country"])
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    old = state.get if state.exists else None
-    if best is None or (old is not None and (pd.Timestamp(old[0]), int(old[1])) >= (pd.Timestamp(best[0]), best[1])):
-        yield pd.DataFrame({"type": [], "country": [], "delta": []})
-        return
-    rows = []
-    for version, sign in ((old, -1), (best, 1)):
-        if version is None or version[2] != "upsert" or version[3] not in CONTENT_TYPES or version[4] is None:
-            continue
-        rows += [(version[3], piece, sign) for piece in version[4].split(", ")]
-    state.update((best[0], best[1], best[2], best[3], best[4]))
-    yield pd.DataFrame(rows, columns=["type", "country", "delta"])
+def published_countries(spark: SparkSession, output_dir: str) -> VersionedStore:
+    """The rankings that ``stream_current_top_countries`` published there; read
+    part ``ranking`` for the newest one."""
+    return VersionedStore(spark, f"{output_dir.rstrip('/')}/published", {})
 
 
 def stream_current_top_countries(
@@ -133,40 +107,32 @@ def stream_current_top_countries(
     data_dir: str,
     output_dir: str | None = None,
     n: int = 3,
+    compact_after: int = 20,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Top countries per content type over the streamed current state.
 
-    The per-show current version lives in the streaming state store (an
-    indexed, checkpointed key-value store), so withdrawing the counts of a
-    replaced or deleted version needs no scan of earlier data.  Each
-    micro-batch then adds its count deltas to the small (type, country)
-    count table, committed once per batch id, and republishes the ranking."""
+    Each micro-batch logs one winning change per show, combined before the
+    shuffle, so a show with many changes costs no more than any other.  Every
+    call then ranks the countries of the newest logged versions, where replaced
+    and deleted ones no longer count, and publishes the ranking as a new version.
+    A call after a stop publishes whatever was logged before it."""
     out = _out(spark, output_dir, "top_countries")
-    store = VersionedStore(
-        spark, f"{out}/state", {"counts": lambda: spark.createDataFrame([], "type string, country string, nb_titles bigint")}
-    )
-    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger).select(
-        "show_id", "changed_at", "change_id", "op", "type", "country"
-    )
-    deltas = changes.groupBy("show_id").applyInPandasWithState(
-        _country_deltas, _COUNT_DELTAS, _WINNER_STATE, "append", "NoTimeout"
+    log = BatchLog(
+        spark,
+        f"{out}/winners",
+        "show_id string, changed_at timestamp, change_id bigint, op string, type string, country string",
+        lambda changes: latest_per_key(changes, "show_id", ("changed_at", "change_id"), ("op", "type", "country")),
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("type", "country").agg(F.sum("delta").alias("_d"))
-        merged = (
-            store.read("counts").join(delta, ["type", "country"], "full")
-            .select("type", "country", (F.coalesce("nb_titles", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("nb_titles"))
-            .where(F.col("nb_titles") > 0)
-        )
-        if store.commit(batch_id, {"counts": merged}):
-            top_ranks_per_group(store.read("counts"), ["type"], "nb_titles", n).write.mode("overwrite").parquet(
-                f"{out}/published"
-            )
-
-    _run(deltas.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoint")
-    return top_ranks_per_group(store.read("counts"), ["type"], "nb_titles", n)
+    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger)
+    _run(changes.writeStream.outputMode("append").foreachBatch(lambda b, i: log.write(log.resolve(b), i)),
+         f"{out}/_checkpoint")
+    log.compact(compact_after)
+    published = published_countries(spark, out)
+    version = published.last_committed()
+    ranking = top_countries(content_rows(log.read().where("op = 'upsert'")), n)
+    published.commit(0 if version is None else version + 1, {"ranking": ranking})
+    return published.read("ranking")
 
 
 def changes_per_hour_stream(

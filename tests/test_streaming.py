@@ -75,8 +75,22 @@ def test_top_countries_stream_withdraws_replaced_versions(spark, sf001, tmp_path
         got = jobs.stream_current_top_countries(spark, data, output_dir=out, max_files_per_trigger=1)
     want = oracle.rows_of_sql(oracle.duck(sf001), jobs.STREAM_CURRENT_TOP_COUNTRIES_SQL)
     assert oracle.rows_of_spark(got) == want
-    published = spark.read.parquet(os.path.join(out, "published"))
-    assert oracle.rows_of_spark(published) == want
+    assert oracle.rows_of_spark(jobs.published_countries(spark, out).read("ranking")) == want
+
+
+def test_top_countries_stream_publishes_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    out = str(tmp_path / "out")
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "top_countries", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.stream_current_top_countries(spark, sf0001, output_dir=out)
+    # The changes are consumed already; the next call still publishes them.
+    got = jobs.stream_current_top_countries(spark, sf0001, output_dir=out)
+    want = oracle.rows_of_sql(oracle.duck(sf0001), jobs.STREAM_CURRENT_TOP_COUNTRIES_SQL)
+    assert want and oracle.rows_of_spark(got) == want
 
 
 def test_hourly_counts_and_typed_upserts_across_batches(spark, sf001, tmp_path):
