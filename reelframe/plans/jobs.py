@@ -8,16 +8,17 @@ each analysis starts from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import epoch_day
-from reelframe.operators.merge import latest_per_key
 from reelframe.plans import catalog as cat
 from reelframe.plans import movies as mov
-from reelframe.plans.changes import CATALOG_COLUMNS, current_catalog
+from reelframe.plans.changes import CATALOG_COLUMNS, current_catalog, winning_changes
 from reelframe.plans.clusters import cluster_titles
 from reelframe.session import claim_output, fresh_work_path, list_names, write_text
 from reelframe.sources.tables import read_keyed_table, read_table, write_keyed_table
@@ -98,39 +99,42 @@ def state_after(titles: DataFrame, winners: DataFrame) -> DataFrame:
     return current_catalog(titles, winners)
 
 
-def catalog_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_incremental_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_at_once: int = 8
+) -> DataFrame:
     """Apply the change feed to the snapshot one UTC arrival day at a time.
 
-    Each arrival day not yet finished is reduced to one winning change per
-    show, and that day's winners are appended to the state's change log in
-    the day's own folder; then the day is recorded as finished, in
-    ascending day order.  All pending days are reduced in one pass over the
-    feed (only their rows are read), so the cost follows the new data, not
-    the number of days or the size of the state.  A rerun finds every day
-    finished and changes nothing; a stopped run redoes only unfinished days,
-    overwriting their folders with the same rows.  The current catalog is
-    the snapshot merged with the log (written per call as a new table keyed
-    by show_id): per show the newest
-    logged change wins, so a late change older than one already applied
-    never replaces it.  A day is final once recorded, so run the job for
-    days whose arrivals are complete."""
+    Each unfinished arrival day, in ascending order, is reduced to one winning
+    change per show, written to the day's own folder of the change log and
+    recorded as finished.  A day's job reads that day's rows only; up to
+    ``days_at_once`` such jobs run side by side, which hides their start-up in a
+    long backlog.  A stopped run continues with the first unfinished day, and a
+    rerun changes nothing.
+    The current catalog is the snapshot merged with the log (written per call as
+    a new table keyed by show_id): per show the newest logged change wins, so a
+    late change older than one already applied never replaces it.  A day is
+    final once recorded, so run the job for days whose arrivals are complete."""
     out = _out(spark, output_dir, "incremental_merge")
-    done = sorted(int(n) for n in list_names(spark, f"{out}/_done") if n.lstrip("-").isdigit())
-    changes = read_table(spark, data_dir, "title_changes").withColumn(
-        "day", F.unix_date(epoch_day("ingested_at"))
-    )
-    pending = changes.where(~F.col("day").isin(done)) if done else changes
-    winners = latest_per_key(pending, ["day", "show_id"], ("changed_at", "change_id"), ("op", *CATALOG_COLUMNS))
-    columns = [c.split(" ")[0].strip("`") for c in _WINNER_SCHEMA.split(", ")]
-    winners.select(*columns, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "day"
-    ).parquet(f"{out}/log")
-    logged_days = sorted(int(n.split("=", 1)[1]) for n in list_names(spark, f"{out}/log") if n.startswith("day="))
-    for day in logged_days:
-        if day not in done:
-            write_text(spark, f"{out}/_done/{day}", "")
+    done = {int(n) for n in list_names(spark, f"{out}/_done") if n.lstrip("-").isdigit()}
+    changes = read_table(spark, data_dir, "title_changes")
+    arrived = changes.select(F.unix_date(epoch_day("ingested_at")).alias("day")).distinct().collect()
+    pending = sorted({r.day for r in arrived} - done)
+
+    def reduce_day(day: int) -> None:
+        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+        of_day = changes.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + dt.timedelta(days=1)))
+        winning_changes(of_day).write.mode("overwrite").parquet(f"{out}/log/day={day}")
+
+    with ThreadPoolExecutor(days_at_once) as pool:
+        for first in range(0, len(pending), days_at_once):
+            group = pending[first : first + days_at_once]
+            for day, _ in zip(group, pool.map(reduce_day, group)):
+                write_text(spark, f"{out}/_done/{day}", "")
     titles = read_table(spark, data_dir, "titles")
-    logged = spark.read.schema(_WINNER_SCHEMA + ", day int").parquet(f"{out}/log").drop("day")
+    if list_names(spark, f"{out}/log"):
+        logged = spark.read.schema(_WINNER_SCHEMA + ", day int").parquet(f"{out}/log").drop("day")
+    else:
+        logged = spark.createDataFrame([], _WINNER_SCHEMA)
     snapshot = f"{out}/current/run={uuid.uuid4().hex}"
     write_keyed_table(state_after(titles, logged), snapshot, "show_id")
     return read_keyed_table(spark, snapshot)

@@ -3,7 +3,7 @@
 import os
 
 from reelframe.plans import catalog, changes, jobs, movies
-from reelframe.session import list_names
+from reelframe.session import list_names, write_text
 from tests import oracle
 
 
@@ -71,3 +71,28 @@ def test_incremental_merge_resumes_with_new_days(spark, sf001, tmp_path):
     got = jobs.catalog_incremental_merge(spark, str(data), output_dir=out)
     assert early_days < set(list_names(spark, os.path.join(out, "_done")))
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(changes.catalog_upsert_current(spark, sf001))
+
+
+def test_incremental_merge_continues_with_the_first_unfinished_day(spark, sf0001, tmp_path, monkeypatch):
+    import pytest
+
+    out = str(tmp_path / "inc")
+    finished = []
+
+    def stop_at_the_fourth_day(session, path, text):
+        if len(finished) == 3:
+            raise RuntimeError("stopped")
+        write_text(session, path, text)
+        finished.append(os.path.basename(path))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_text", stop_at_the_fourth_day)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.catalog_incremental_merge(spark, sf0001, output_dir=out)
+    assert finished == sorted(finished, key=int) and set(os.listdir(os.path.join(out, "log"))) > {
+        f"day={day}" for day in finished
+    }
+    before = {day: sorted(os.listdir(os.path.join(out, "log", f"day={day}"))) for day in finished}
+    got = jobs.catalog_incremental_merge(spark, sf0001, output_dir=out)
+    assert before == {day: sorted(os.listdir(os.path.join(out, "log", f"day={day}"))) for day in finished}
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(changes.catalog_upsert_current(spark, sf0001))
