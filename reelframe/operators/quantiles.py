@@ -1,97 +1,48 @@
 """Exact and approximate order statistics without funnelling the data
 through one task.
 
-``exact_quantile`` finds the ceil(p*n)-th smallest value exactly in two
-passes over the input:
-
-1. a mergeable quantile sketch (``percentile_approx``, rank error at most
-   n/accuracy) gives n and two values lo <= hi that bracket the target
-   rank with a margin of twice the sketch error;
-2. one aggregate counts the values below lo and counts each distinct value
-   inside [lo, hi] (about 4n/accuracy values at most); those are counted
-   again per equal-width sub-range of the bracket, and only the values of
-   the sub-range holding the target rank are ordered to pick the answer.
-
-Both passes are partial aggregates, so no task holds more than the
-bracket.  Pass 2 also checks that the bracket holds the target rank; if
-the sketch bound were ever violated the query fails instead of returning
-a wrong value.
+``exact_quantile`` counts each distinct value once and then narrows the range
+that holds the ceil(p*n)-th smallest value: a pass counts the values per
+equal-width part of the range, and the part that reaches the wanted rank,
+cut to its own smallest and largest value, is the next range.  It ends when a
+single value is left, mostly after two to four passes.  Every pass is a
+partial aggregate that returns at most ``parts`` + 2 rows, so no task orders
+or holds the values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import isnan
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.numeric import rank_for_fraction
 
-DEFAULT_ACCURACY = 100_000
 
-
-def exact_quantile(
-    df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_ACCURACY, sub_ranges: int = 1024
-) -> DataFrame:
+def exact_quantile(df: DataFrame, col: str, p: float, parts: int = 1024) -> DataFrame:
     """One row: ``n`` (non-NULL values) and ``value`` = the ceil(p*n)-th
-    smallest of them (lower median for p = 0.5); NULL value when n = 0."""
-    values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    eps = 2.0 / accuracy
-    lo_p, hi_p = max(0.0, p - eps), min(1.0, p + eps)
-    sketch = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("x", [lo_p, hi_p], accuracy).alias("b"),
-    ).select(
-        "n",
-        rank_for_fraction(p, F.col("n")).alias("r"),
-        F.col("b")[0].alias("lo"),
-        F.col("b")[1].alias("hi"),
-    )
-    below = F.col("x") < F.col("lo")
-    inside = F.col("x") <= F.col("hi")
-    classified = values.crossJoin(F.broadcast(sketch)).select(
-        F.when(below, F.lit(0)).when(inside, F.lit(1)).otherwise(F.lit(2)).alias("band"),
-        F.when(~below & inside, F.col("x")).alias("v"),
-    )
-    counts = classified.groupBy("band", "v").agg(F.count(F.lit(1)).alias("k"))
-    below_n = counts.where(F.col("band") == 0).agg(F.coalesce(F.sum("k"), F.lit(0)).alias("below"))
-    # The bracket's distinct values are split into equal-width sub-ranges;
-    # cumulative counts over the sub-ranges (at most ``sub_ranges`` rows)
-    # locate the one holding the target rank, and only its values are
-    # ordered.
-    inside_rows = counts.where(F.col("band") == 1).crossJoin(F.broadcast(sketch))
-    width = F.col("hi") - F.col("lo")
-    sub = F.when(
-        width > 0, F.least(F.floor((F.col("v") - F.col("lo")) / width * sub_ranges), F.lit(sub_ranges - 1))
-    ).otherwise(F.lit(0))
-    inside_rows = inside_rows.withColumn("sub", sub.cast("long"))
-    one_task = Window.partitionBy(F.lit(0))
-    per_sub = inside_rows.groupBy("sub").agg(F.sum("k").alias("ks"))
-    per_sub = per_sub.withColumn(
-        "upto", F.sum("ks").over(one_task.orderBy("sub").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    target = (
-        per_sub.crossJoin(F.broadcast(sketch)).crossJoin(F.broadcast(below_n))
-        .withColumn("_reach", F.col("below") + F.col("upto"))
-        .where((F.col("_reach") >= F.col("r")) & (F.col("_reach") - F.col("ks") < F.col("r")))
-        .select(F.col("sub").alias("t_sub"), (F.col("r") - F.col("_reach") + F.col("ks")).alias("t_rank"))
-    )
-    in_target = inside_rows.join(F.broadcast(target), F.col("sub") == F.col("t_sub"))
-    running = in_target.withColumn(
-        "upto", F.sum("k").over(one_task.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    picked = running.where(
-        (F.col("upto") >= F.col("t_rank")) & (F.col("upto") - F.col("k") < F.col("t_rank"))
-    ).select(F.col("v").alias("value"))
-    checked = sketch.join(picked, how="left").select(
-        F.col("n").cast("bigint").alias("n"),
-        F.when(
-            (F.col("n") > 0) & F.col("value").isNull(),
-            F.raise_error(F.lit("quantile bracket missed the target rank")),
-        )
-        .otherwise(F.col("value"))
-        .cast("double")
-        .alias("value"),
-    )
-    return checked
+    smallest of them (lower median for p = 0.5); NULL value when n = 0.  NaN
+    counts as the greatest value."""
+    x = F.col("x")
+    values = df.select(F.col(col).cast("double").alias("x")).where(x.isNotNull())
+    counts = values.groupBy("x").agg(F.count(F.lit(1)).alias("k")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        whole = counts.agg(F.coalesce(F.sum("k"), F.lit(0)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+        n, rank, lo, hi = whole.select("n", rank_for_fraction(p, F.col("n")), "lo", "hi").first()
+        while lo != hi and not isnan(lo):
+            # Both ends get parts of their own, so every pass narrows the range.
+            part = F.when(x == lo, -1).when(x == hi, parts).otherwise(F.floor((x - lo) / (hi - lo) * parts))
+            inside = counts.where(x.between(lo, hi)).groupBy(part.alias("part"))
+            for found in sorted(inside.agg(F.sum("k").alias("k"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()):
+                if rank <= found.k:
+                    lo, hi = found.lo, found.hi
+                    break
+                rank -= found.k
+        return df.sparkSession.createDataFrame([(n, lo)], "n bigint, value double")
+    finally:
+        counts.unpersist()
 
 
 def approx_quantiles(df: DataFrame, col: str, ps: list[float], accuracy: int = 10_000) -> DataFrame:

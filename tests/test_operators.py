@@ -10,22 +10,22 @@ from reelframe.operators.sequence import with_next_time
 
 
 @pytest.mark.parametrize("p", [0.01, 0.25, 0.5, 0.9, 1.0])
-def test_exact_quantile_matches_sorting_with_a_coarse_sketch(spark, p):
+def test_exact_quantile_matches_sorting(spark, p):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.integers(0, 40, 15000).astype(float), rng.normal(size=5000)])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double").repartition(6)
-    row = exact_quantile(df, "x", p, accuracy=50).collect()[0]
+    row = exact_quantile(df, "x", p).collect()[0]
     ordered = np.sort(values)
     assert row.n == len(values)
     assert row.value == ordered[math.ceil(p * len(values)) - 1]
 
 
 @pytest.mark.parametrize("p", [0.1, 0.5, 0.97])
-def test_exact_quantile_with_few_sub_ranges(spark, p):
+def test_exact_quantile_with_few_parts(spark, p):
     rng = np.random.default_rng(11)
     values = np.concatenate([rng.integers(0, 5, 4000).astype(float), rng.exponential(size=3000) * 1e-3])
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
-    row = exact_quantile(df, "x", p, accuracy=20, sub_ranges=3).collect()[0]
+    row = exact_quantile(df, "x", p, parts=3).collect()[0]
     assert row.value == np.sort(values)[math.ceil(p * len(values)) - 1]
 
 
@@ -34,6 +34,12 @@ def test_exact_quantile_empty_input(spark):
     assert tuple(exact_quantile(df, "x", 0.5).collect()[0]) == (0, None)
 
 
+@pytest.mark.parametrize("p,want", [(0.2, -math.inf), (0.4, 1.5), (0.6, math.inf), (0.8, math.nan), (1.0, math.nan)])
+def test_exact_quantile_of_values_without_end(spark, p, want):
+    df = spark.createDataFrame([(v,) for v in [math.nan, 1.5, math.inf, -math.inf, math.nan]], "x double")
+    assert repr(exact_quantile(df, "x", p).collect()[0].value) == repr(want)
+
+
 def test_next_time_crosses_bucket_borders(spark):
     import datetime as dt
 
