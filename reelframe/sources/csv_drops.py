@@ -17,6 +17,7 @@ breaks.  Blank lines are skipped.  The first record is the header.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.timeparts import epoch_day
+from reelframe.session import checkpoint_root, list_names, write_text
 
 # Possessive, so a field that never closes cannot end at half of a doubled quote.
 _QUOTED = re.compile(r'"((?:[^"]|"")*+)"')
@@ -101,19 +103,32 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out)
 
 
-def first_deliveries(files: DataFrame) -> DataFrame:
-    """``files`` with a boolean ``redelivered``: true when an earlier row
-    (by delivered_at, then file_id) has the same path and body.
+def file_key(files: DataFrame) -> Column:
+    """Identity of a delivered file: its path and body."""
+    return F.sha2(F.concat_ws("\u0000", F.col("path"), F.col("body")), 256)
 
-    Only (path, body hash, time, id) tuples are shuffled to find the first
-    delivery, never the bodies themselves."""
-    keyed = files.select("file_id", "path", "delivered_at", F.sha2(F.col("body"), 256).alias("_h"))
-    firsts = keyed.groupBy("path", "_h").agg(
-        F.min(F.struct("delivered_at", "file_id")).getField("file_id").alias("file_id")
-    ).select("file_id", F.lit(True).alias("_first"))
-    return files.join(firsts, "file_id", "left").withColumn(
-        "redelivered", F.col("_first").isNull()
-    ).drop("_first")
+
+def first_deliveries(files: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
+    """``files`` with their ``file_key`` and a boolean ``redelivered``: true when
+    an earlier row (by delivered_at, then file_id) has the same path and body.
+
+    Only keys, times and ids are shuffled to find the files delivered more than
+    once.  Up to ``broadcast_rows`` of those (about 100 bytes each) are broadcast
+    to the files, so the bodies stay where they are read; beyond that Spark joins
+    them by key."""
+    checkpoint_root(files.sparkSession)
+    keyed = files.withColumn("file_key", file_key(files))
+    repeated = (
+        keyed.groupBy("file_key")
+        .agg(F.min(F.struct("delivered_at", "file_id")).getField("file_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("file_key", "_first")
+        .checkpoint()
+    )
+    if repeated.count() <= broadcast_rows:
+        repeated = F.broadcast(repeated)
+    later = F.coalesce(F.col("file_id") != F.col("_first"), F.lit(False))
+    return keyed.join(repeated, "file_key", "left").withColumn("redelivered", later).drop("_first")
 
 
 def tokenize(files: DataFrame) -> DataFrame:
@@ -132,15 +147,14 @@ def _header_ok(expected: Sequence[str]) -> Column:
     return ~F.col("header_unclosed") & F.forall(wanted, lambda c: F.array_contains(F.col("header"), c))
 
 
-def classify(tokens: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """Adds ``reason`` (NULL for a valid record), ``n_fields`` and one
-    column per expected name, mapped through the header.  Header rows
+def _judge(tokens: DataFrame, header_ok: Column) -> DataFrame:
+    """Adds ``reason`` (NULL for a valid record) and ``n_fields``.  Header rows
     become 'bad_header' rows when a column is missing, else are dropped."""
     n_header = F.size("header")
     n_found = F.size("fields")
     reason = (
-        F.when(F.col("record_no") == 0, F.when(~_header_ok(expected), F.lit("bad_header")))
-        .when(~_header_ok(expected), F.lit("skip"))
+        F.when(F.col("record_no") == 0, F.when(~header_ok, F.lit("bad_header")))
+        .when(~header_ok, F.lit("skip"))
         .when(F.col("unclosed"), F.lit("unclosed_quote"))
         .when(n_found != n_header, F.lit("field_count"))
     )
@@ -151,7 +165,12 @@ def classify(tokens: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
     out = tokens.withColumn("reason", reason).withColumn("n_fields", n_fields.cast("int"))
     out = out.where(~((F.col("record_no") == 0) & F.col("reason").isNull()))
-    out = out.where(F.col("reason").isNull() | (F.col("reason") != "skip"))
+    return out.where(F.col("reason").isNull() | (F.col("reason") != "skip"))
+
+
+def classify(tokens: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Judged records with one column per expected name, mapped through the header."""
+    out = _judge(tokens, _header_ok(expected))
     mapped = {}
     for c in expected:
         value = F.get(F.col("fields"), F.array_position(F.col("header"), c).cast("int") - 1)
@@ -159,17 +178,16 @@ def classify(tokens: DataFrame, expected: Sequence[str]) -> DataFrame:
     return out.withColumns(mapped)
 
 
+def judged_records(files: DataFrame, expected_by_feed: dict[str, Sequence[str]]) -> DataFrame:
+    """The records of all given feeds' files, judged in one pass."""
+    header_ok = F.coalesce(*[F.when(F.col("feed") == feed, _header_ok(e)) for feed, e in expected_by_feed.items()])
+    return _judge(tokenize(files.where(F.col("feed").isin(*expected_by_feed))), header_ok)
+
+
 def rejected_records(files: DataFrame, expected_by_feed: dict[str, Sequence[str]]) -> DataFrame:
     """Malformed records of the first delivery of each distinct file."""
-    firsts = first_deliveries(files).where(~F.col("redelivered"))
-    parts = []
-    for feed, expected in expected_by_feed.items():
-        rows = classify(tokenize(firsts.where(F.col("feed") == feed)), expected)
-        parts.append(rows.where(F.col("reason").isNotNull()).select("path", "feed", "record_no", "reason", "n_fields"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = judged_records(first_deliveries(files).where(~F.col("redelivered")), expected_by_feed)
+    return rows.where(F.col("reason").isNotNull()).select("path", "feed", "record_no", "reason", "n_fields")
 
 
 def drop_summary(files: DataFrame, expected_by_feed: dict[str, Sequence[str]]) -> DataFrame:
@@ -178,14 +196,9 @@ def drop_summary(files: DataFrame, expected_by_feed: dict[str, Sequence[str]]) -
     per_file = marked.groupBy("feed", epoch_day("delivered_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"), F.count_if("redelivered").alias("n_redelivered")
     )
-    firsts = marked.where(~F.col("redelivered"))
-    parts = []
-    for feed, expected in expected_by_feed.items():
-        rows = classify(tokenize(firsts.where(F.col("feed") == feed)), expected)
-        parts.append(rows.select("feed", epoch_day("delivered_at").alias("day"), F.col("reason").isNull().alias("ok")))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
+    recs = judged_records(marked.where(~F.col("redelivered")), expected_by_feed).select(
+        "feed", epoch_day("delivered_at").alias("day"), F.col("reason").isNull().alias("ok")
+    )
     counts = recs.groupBy("feed", "day").agg(
         F.count_if("ok").alias("n_records"), F.count_if(~F.col("ok")).alias("n_rejects")
     )
@@ -202,14 +215,7 @@ def drop_summary(files: DataFrame, expected_by_feed: dict[str, Sequence[str]]) -
 # ------------------------------------------------------------ ingest runs
 
 
-def file_key(files: DataFrame) -> Column:
-    """Identity of a delivered file: its path and body."""
-    return F.sha2(F.concat_ws("\u0000", F.col("path"), F.col("body")), 256)
-
-
 def _committed_runs(spark, out: str) -> list[str]:
-    from reelframe.session import list_names
-
     return sorted(list_names(spark, f"{out}/_runs"))
 
 
@@ -238,16 +244,11 @@ def ingest_drops(
     ``shape``), malformed ones to ``quarantine``, the files to
     ``processed``, each under this run's id; the run is committed last.
     Returns the run id."""
-    import uuid
-
-    from reelframe.session import write_text
-
     spark = files.sparkSession
     run = uuid.uuid4().hex
     firsts = first_deliveries(files.where(F.col("feed") == feed)).where(~F.col("redelivered"))
-    keyed = firsts.withColumn("file_key", file_key(firsts))
     seen = read_ingested(spark, out, "processed", "file_key string, path string")
-    new = keyed.join(seen.select("file_key"), "file_key", "left_anti")
+    new = firsts.join(seen.select("file_key"), "file_key", "left_anti")
     rows = classify(tokenize(new), expected).persist()
     valid = rows.where(F.col("reason").isNull()).select("path", "record_no", *expected)
     if shape is not None:

@@ -138,3 +138,20 @@ def test_drop_summary_matches_python_csv(spark, data_root, dataset):
     got = {(r.feed, r.day): [r.n_files, r.n_redelivered, r.n_records, r.n_rejects]
            for r in files.file_drop_summary(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_first_deliveries_by_join_and_broadcast(spark, broadcast_rows):
+    from reelframe.sources.csv_drops import first_deliveries
+
+    # Made-up deliveries; the last two rows are one row stored twice.
+    t = [dt.datetime(2026, 1, day) for day in (1, 2, 3)]
+    rows = [
+        (1, "titles", "a", t[1], "x"), (2, "titles", "a", t[0], "x"), (3, "titles", "a", t[0], "x"),
+        (4, "titles", "b", t[2], "x"), (5, "titles", "a", t[2], None), (6, "titles", "a", t[1], None),
+        (7, "titles", "c", t[0], ""), (7, "titles", "c", t[0], ""),
+    ]
+    df = spark.createDataFrame(rows, "file_id long, feed string, path string, delivered_at timestamp, body string")
+    marked = first_deliveries(df, broadcast_rows)
+    got = sorted((r.file_id, r.redelivered) for r in marked.collect())
+    assert got == [(1, True), (2, False), (3, True), (4, False), (5, True), (6, False), (7, False), (7, False)]
