@@ -9,9 +9,9 @@ their bitmaps, and few remaining bits mean a high similarity.
 Sets that are equal are one class with one representative, so copies cost
 nothing further.  A band bucket is compared in two steps, never pair by pair:
 first every member with the bucket's most central one, which joins large groups
-of near copies, then only members that still lie in different groups.  Pairs
-that pass the sketch are checked on the full texts, and links are followed to
-the smallest reachable id.
+of near copies, then those outside the bucket's largest group with members of
+other groups.  Pairs that pass the sketch are checked on the full texts, and
+links are followed to the smallest reachable id.
 """
 
 from __future__ import annotations
@@ -153,9 +153,10 @@ def _different_bits(a: str, b: str) -> Column:
     return sum(words[1:], words[0])
 
 
-def _sets(apart: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+def _sets(apart: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, shingles, common): a document's hashed shingles, and how many of them
-    occur in another component at all; more it cannot share with one."""
+    occur in another component at all; more it cannot share with one.  Documents
+    for which that is too few to be linked are left out."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,24 +172,31 @@ def _sets(apart: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     each = found.select("id", "component", F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     counted = each.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("common"))
-    return found.select("id", "shingles").join(counted, "id")
+    return found.select("id", "shingles").join(counted, "id").where(f"100 * common >= {percent} * size(shingles)")
 
 
 def _late_links(apart: DataFrame, sketches: DataFrame, sets: DataFrame, limit: int, percent: int) -> DataFrame:
     """Links (src, dst) between different components that share a bucket.  The
     join compares sizes, then sketches, then whole sets, and returns links only,
-    each from the first bucket that both ends share."""
+    each from the first bucket that both ends share.  Members of a bucket's
+    largest component never meet each other."""
     bands = apart.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    members = apart.join(sketches.dropDuplicates(["id"]), "id").join(sets, "id").join(bands, "id").checkpoint()
+    counted = apart.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = counted.groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+    members = (
+        apart.join(largest, "band").join(sketches.dropDuplicates(["id"]), "id").join(sets, "id").join(bands, "id").checkpoint()
+    )
     most, both = "least(a.common, b.common)", "size(array_intersect(a.shingles, b.shingles))"
     sizes = "(size(a.shingles) + size(b.shingles))"
     linked = (
-        F.expr(f"a.component < b.component AND {100 + percent} * {most} >= {percent} * {sizes}")
+        F.expr("a.component < b.component OR (a.component > b.component AND b.component = b.largest)")
+        & F.expr(f"{100 + percent} * {most} >= {percent} * {sizes}")
         & (_different_bits("a.sketch", "b.sketch") <= limit)
         & F.expr("array_min(array_intersect(a.bands, b.bands)) = a.band")
         & F.expr(f"{100 + percent} * {both} >= {percent} * {sizes}")
     )
-    pairs = members.alias("a").join(members.alias("b"), (F.col("a.band") == F.col("b.band")) & linked)
+    outside = members.where("component != largest")
+    pairs = outside.alias("a").join(members.alias("b"), (F.col("a.band") == F.col("b.band")) & linked)
     return pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
 
 
@@ -240,7 +248,7 @@ def near_duplicates(
     )
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = placed.join(split.select("band"), "band").checkpoint()
-    rest = _late_links(apart, sketches, _sets(apart, texts, size), limit, percent)
+    rest = _late_links(apart, sketches, _sets(apart, texts, size, percent), limit, percent)
     links = links.unionByName(_confirmed(rest, texts, size, percent))
     groups = smallest_reachable(links)
 
