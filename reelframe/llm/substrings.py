@@ -8,6 +8,10 @@ mostly share it, so they travel together as one packed string (a super-k-mer).
 Sorting the windows of a bucket brings equal ones together, and the earliest
 place of each is known exactly.
 
+A line that many documents share would draw the windows around it into one
+bucket.  So the commonest runs are counted first and come last in the order of
+minimisers: such windows go by a rarer run beside the line.
+
 A string that occurs again within one batch travels once, with its earliest
 place; the later places are known to be repeats and skip the counting.  A large
 group of copies therefore weighs no more in its buckets than one copy per batch.
@@ -30,10 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.words import Words, mixed
+from reelframe.session import checkpoint_root
 
 SEED_WORDS = 5
 #: Bytes of text worked on at once.
 SLICE_BYTES = 8 << 20
+#: A run of SEED_WORDS is common if it makes up more than this part of a bucket's
+#: fair share of all runs; there are at most as many common runs per bucket.
+COMMON_PART = 16
 
 _PLACE = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i8"), ("words", "<i8")])
 
@@ -60,14 +68,26 @@ def _stretches(chosen: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.nd
     return chosen[np.concatenate([[0], at + 1])], chosen[np.concatenate([at, [len(chosen) - 1]])]
 
 
-def super_kmers(texts: list[bytes], window: int, buckets: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+def _ranked(runs: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The order of runs as minimisers: by hash, those in the sorted array
+    ``common`` after all others."""
+    top = np.uint64(1 << 63)
+    if not len(common):
+        return runs & ~top
+    found = common[np.minimum(np.searchsorted(common, runs), len(common) - 1)] == runs
+    return np.where(found, runs | top, runs & ~top)
+
+
+def super_kmers(
+    texts: list[bytes], window: int, buckets: int, common: np.ndarray
+) -> Iterator[tuple[int, int, int, int, bytes]]:
     """(bucket, text number, first word, words, string) for each stretch of
     windows that share a minimiser."""
     words = Words(texts)
     chosen = np.flatnonzero(words.same_text(window))
     if not len(chosen):
         return
-    lowest = _lowest(words.runs(min(SEED_WORDS, window)), max(1, window - SEED_WORDS + 1))[chosen]
+    lowest = _lowest(_ranked(words.runs(min(SEED_WORDS, window)), common), max(1, window - SEED_WORDS + 1))[chosen]
     first, last = _stretches(chosen, lowest, words.text_of[chosen])
     lowest = lowest[np.searchsorted(chosen, first)]
     first_word = np.searchsorted(words.text_of, np.arange(len(texts)))
@@ -91,7 +111,36 @@ def _slices(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:
         yield sorted(rows)
 
 
-def _send(window: int, buckets: int):
+def common_runs(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
+    """Sorted hashes of the runs of ``size`` words that are common in all
+    ``texts`` (id, text_hash, text), at most COMMON_PART for each bucket.
+
+    A slice reports only runs that are frequent in it, so a run just above the
+    line may be missed.  The choice balances buckets and never changes a result."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in _slices(batch):
+                words = Words([r[2] for r in rows])
+                if len(words.hashes) < size:
+                    continue
+                runs, n = np.unique(words.runs(size)[words.same_text(size)], return_counts=True)
+                often = n > max(1, n.sum() // (4 * COMMON_PART * buckets))
+                yield pa.record_batch(
+                    [pa.array([None, *runs[often].view("<i8").tolist()], pa.int64()), pa.array([n.sum(), *n[often]], pa.int64())],
+                    ["run", "n"],
+                )
+
+    counted = texts.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")).checkpoint()
+    total = counted.where("run IS NULL").first()
+    if total is None:
+        return np.array([], "<u8")
+    # Fewer than COMMON_PART * buckets runs can each exceed that part of the total.
+    common = counted.where("run IS NOT NULL").where(F.col("n") * COMMON_PART * buckets > total.n).select("run").toPandas()
+    return np.sort(common["run"].to_numpy("<i8").view("<u8"))
+
+
+def _send(window: int, buckets: int, common: np.ndarray):
     """Rows (bucket, places, strings): compressed super-k-mers, and places known
     to be repeats, which have no strings."""
 
@@ -102,7 +151,7 @@ def _send(window: int, buckets: int):
                 sent: dict[int, tuple[list, list]] = {}
                 seen: dict[bytes, tuple] = {}
                 repeats = []
-                for bucket, text, start, size, string in super_kmers([r[2] for r in rows], window, buckets):
+                for bucket, text, start, size, string in super_kmers([r[2] for r in rows], window, buckets, common):
                     place = (rows[text][0], rows[text][1], start, size)
                     earliest = seen.setdefault(string, place)
                     if earliest is place:
@@ -192,10 +241,11 @@ def repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "doc_i
     """(id, text_hash, start, words): stretches of words, counted from 0, that
     are covered by windows which also start earlier in the corpus.  ``id`` is the
     largest long for rows without one."""
+    checkpoint_root(docs.sparkSession)
     buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = _ordered(docs, id_column, text_column).mapInArrow(
-        _send(window, buckets), "bucket int, places binary, strings binary"
-    )
+    texts = _ordered(docs, id_column, text_column)
+    common = common_runs(texts, min(SEED_WORDS, window), buckets)
+    sent = texts.mapInArrow(_send(window, buckets, common), "bucket int, places binary, strings binary")
     return sent.groupBy("bucket").applyInArrow(_count(window), "id bigint, text_hash bigint, start bigint, words bigint")
 
 

@@ -1,6 +1,7 @@
 """Repeated passages against a plain dictionary of windows."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -46,5 +47,23 @@ def test_one_hash_for_all_words_is_noticed(spark, monkeypatch):
     assert substrings.repeated_windows(places, strings, 3).tolist() == [(3, 0, 4, 3)]
 
 
+def test_a_common_line_does_not_choose_the_bucket(spark):
+    """Windows around a shared line spread over buckets; those inside it stay together."""
+    line = " ".join(f"line{i}" for i in range(8))
+    rows = [(i, " ".join([f"a{i}-{j}" for j in range(15)] + [line] + [f"b{i}-{j}" for j in range(15)])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    common = substrings.common_runs(substrings._ordered(docs, "doc_id", "text"), 5, 8)
+    assert len(common) == 4
+    texts = [text.encode() for _, text in rows]
+
+    def fullest(common):
+        words = Counter()
+        for bucket, _, _, size, _ in substrings.super_kmers(texts, 20, 997, common):
+            words[bucket] += size
+        return max(words.values()) / sum(words.values())
+
+    assert fullest(common) < 0.02 < 0.1 < fullest(common[:0])
+
+
 def test_empty_table(spark):
     assert substrings.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
