@@ -2,9 +2,11 @@
 
 Trust starts at hosts with allowed pages and follows links forward; distrust
 starts at hosts with blocked pages and follows links backward, since a host that
-links to bad hosts is suspect itself.  Both are personalised PageRanks over the
-same weighted host edges, computed side by side.  A host is blocked when
-distrust makes up more than a set share of the two.
+links to bad hosts is suspect itself.  The pages that aren't blocked send rank
+backward too, so a few blocked pages among many weigh little.  All three are
+personalised PageRanks over the same weighted host edges, computed side by side.
+A host is blocked when distrust makes up more than a set share of the rank its
+links bring, or blocked pages more than that share of its own.
 
 All of it is DataFrame operations on columns; no Python runs on the data.
 """
@@ -76,21 +78,21 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
-    """(kind, host, rank) from ``edges`` (kind, src, dst, weight) and ``seeds``
-    (kind, host, seed), one personalised PageRank per kind.
-
-    The seeds of a kind are scaled to add up to 1.  Rank that reaches a host
-    without edges stays there.  After ``rounds`` steps the ranks are within
-    ``damping ** rounds`` of their limits."""
-    total = seeds.groupBy("kind").agg(F.sum("seed").alias("total")).where("total > 0")
-    start = seeds.where("seed > 0").join(total, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("rank")).checkpoint()
+    """(kind, host, rank, arrived) from ``edges`` (kind, src, dst, weight) and
+    ``seeds`` (kind, host, seed), one personalised PageRank per kind.
+
+    ``arrived`` is the part of ``rank`` that came over edges.  Ranks are in units
+    of the seeds, so those of different kinds can be compared.  Rank that reaches
+    a host without edges stays there.  After ``rounds`` steps the ranks are within
+    ``damping ** rounds`` of their limits, as a share of all seeds."""
+    start = seeds.where("seed > 0").select("kind", "host", F.col("seed").cast("double").alias("rank")).checkpoint()
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("out"))
     shares = edges.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("out")).alias("share")).checkpoint()
-    restart = start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"))
+    restart = start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"), F.lit(0.0).alias("arrived"))
     ranks = start
     for step in range(1, rounds + 1):
         moved = ranks.join(shares, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        ranks = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = moved.withColumn("arrived", F.col("rank")).unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("arrived").alias("arrived"))
         if step % 4 == 0:
             ranks = ranks.checkpoint()  # keeps the plan short
     return ranks
@@ -101,9 +103,10 @@ def judge_pages(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) ->
     (page_id, url, html).
 
     ``verdict`` is that of the longest fitting rule, else ``block`` where
-    ``distrust``, the host's share of distrust in all its rank, exceeds
-    ``threshold``, else ``allow``.  Hosts that no rank reaches, and pages without
-    a host, have no distrust.  NULL html has no links."""
+    ``distrust`` exceeds ``threshold``, else ``allow``.  ``distrust`` is the share
+    of blocked pages among the host's own, or the share of distrust in the rank
+    that its links bring, whichever is larger.  Pages without a host have no
+    distrust.  NULL html has no links."""
     checkpoint_root(pages.sparkSession)
     url = F.col("url")
     read = pages.select("page_id", ascii_lower(url_part(url, 1)).alias("host"), url_part(url, 2).alias("path"), "html")
@@ -111,15 +114,22 @@ def judge_pages(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) ->
 
     edges = host_edges(read.select("host", "html")).checkpoint()
     forward = edges.withColumn("kind", F.lit("trust"))
-    backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.lit("distrust").alias("kind"))
-    seeds = ruled.where("found IS NOT NULL").groupBy(
-        F.when(F.col("found.verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host"
-    ).agg(F.count(F.lit(1)).alias("seed"))
-    ranks = propagate(forward.unionByName(backward), seeds)
-    distrust = F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0.0))
-    hosts = ranks.groupBy("host").agg((distrust / F.sum("rank")).alias("distrust"))
-
-    judged = ruled.drop("html").join(hosts, "host", "left").withColumn("distrust", F.coalesce("distrust", F.lit(0.0)))
+    backward = edges.select(
+        F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.explode(F.array(F.lit("distrust"), F.lit("rest"))).alias("kind")
+    )
+    counts = ruled.groupBy("host").agg(
+        F.count_if(F.col("found.verdict") == "allow").alias("trust"), F.count_if(F.col("found.verdict") == "block").alias("distrust"),
+        F.count(F.lit(1)).alias("pages"),
+    ).withColumn("rest", F.col("pages") - F.col("distrust")).checkpoint()
+    ranks = propagate(forward.unionByName(backward), counts.unpivot("host", ["trust", "distrust", "rest"], "kind", "seed"))
+    # Allowed pages vouch for their own host, others only for those that link to it.
+    brought = F.when(F.col("kind") == "trust", F.col("rank")).otherwise(F.col("arrived"))
+    linked = ranks.groupBy("host").agg(F.try_divide(F.sum(F.when(F.col("kind") == "distrust", brought).otherwise(0.0)), F.sum(brought)).alias("linked"))
+    hosts = counts.join(linked, "host", "left").select(
+        "host", F.greatest(F.col("distrust") / F.col("pages"), F.coalesce("linked", F.lit(0.0))).alias("distrust")
+    )
+
+    judged = ruled.drop("html").join(hosts, "host", "left")
     by_graph = F.when(F.col("distrust") > threshold, "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),

@@ -167,6 +167,17 @@ def test_url_rules_and_propagation(spark):
     }
 
 
+def test_few_blocked_pages_do_not_block_their_domain(spark):
+    link = '<a href="https://{}/x">'.format
+    rules = [url_filter.Rule("block", "shop.com", "/de/"), url_filter.Rule("block", "bad.net", "/"), url_filter.Rule("block", "alone.org", "/de/")]
+    urls = [f"http://{host}.shop.com/{path}/{i}" for host in "abc" for i in range(10) for path in (["de"] if i == 0 else ["en"])]
+    urls += [f"http://alone.org/{path}/" for path in ("de", "en", "fr")] + [f"http://full.shop.com/de/{i}" for i in range(9)] + ["http://full.shop.com/en/"]
+    rows = [(url, "") for url in urls] + [("http://bad.net/", "")] + [(f"http://spam.info/{i}", link("bad.net")) for i in range(5)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    got = {(r.host, r.verdict) for r in url_filter.judge_pages(pages, rules).where("rule IS NULL").collect()}
+    assert got == {(f"{host}.shop.com", "allow") for host in "abc"} | {("alone.org", "allow"), ("full.shop.com", "block"), ("spam.info", "block")}
+
+
 def test_transcripts_recover_unmarked_turns(spark):
     rnd = random.Random(3)
 
