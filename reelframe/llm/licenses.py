@@ -1,7 +1,8 @@
 """Licence statements found by an exact set-similarity join with templates.
 
 A template matches a text block, a run of at most ``SLACK`` times its own words,
-that contains at least ``threshold`` of its distinct words.  The words of each
+that contains at least ``threshold`` of its distinct words, and all of those that
+tell its licence from others (``NAMING``).  The words of each
 template are ordered from rare to frequent over the whole corpus.  A block that
 misses few enough words must hold one of the first few (the prefix), so only
 places of those rare words are looked at: the length filter leaves out places with
@@ -40,6 +41,10 @@ TEMPLATES = {
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 
+#: Words that tell one licence from another.  Notices of different licences often
+#: differ in these alone, so a block without them is another licence's notice.
+NAMING = frozenset({b"mit", b"apache", b"2", b"nc", b"sa", b"gnu", b"general", b"3", b"mozilla"})
+
 # A-Z become a-z; letters, digits and everything beyond ASCII stay, other bytes part words.
 _FOLD = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
@@ -50,13 +55,15 @@ def words_of(text: str) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Template:
-    """Its label, words in their order, words from rare to frequent, and how many a block must hold."""
+    """Its label, words in their order, words from rare to frequent, how many a
+    block must hold, and which of them it can't do without."""
 
     label: str
     words: tuple[bytes, ...]
     by_rarity: tuple[bytes, ...]
     needed: int
     phrase: bool
+    naming: frozenset[bytes]
 
     @property
     def prefix(self) -> tuple[bytes, ...]:
@@ -77,12 +84,14 @@ def word_counts(texts: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     return {bytes(r.word): r.n for r in texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def prepare(phrases: dict[str, str], templates: dict[str, str], counts: dict[bytes, int], threshold: float) -> list[Template]:
+def prepare(
+    phrases: dict[str, str], templates: dict[str, str], counts: dict[bytes, int], threshold: float, naming: frozenset[bytes] = frozenset()
+) -> list[Template]:
     prepared = []
     for text, label in [*phrases.items(), *templates.items()]:
         words, phrase = tuple(words_of(text)), text in phrases
         rare = tuple(sorted(set(words), key=lambda w: (counts.get(w, 0), w)))
-        prepared.append(Template(label, words, rare, len(rare) if phrase else math.ceil(threshold * len(rare) - 1e-9), phrase))
+        prepared.append(Template(label, words, rare, len(rare) if phrase else math.ceil(threshold * len(rare) - 1e-9), phrase, naming.intersection(words)))
     return prepared
 
 
@@ -104,7 +113,7 @@ def _best_block(words: list[bytes], at: int, template: Template) -> tuple[int, i
             if last - first >= span:
                 break
             held.add(words[last])
-            if last >= at and len(held) >= template.needed:
+            if last >= at and len(held) >= template.needed and held >= template.naming:
                 rated = (len(held), first - last, -first)
                 best = max(best or rated, rated)
     return best and (best[0], -best[2], 1 - best[1])
@@ -139,7 +148,7 @@ def scan_licenses(
     phrases, templates = PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     vocabulary = {w for text in (*phrases, *templates) for w in words_of(text)}
-    prepared = prepare(phrases, templates, word_counts(source.select("text"), vocabulary), threshold)
+    prepared = prepare(phrases, templates, word_counts(source.select("text"), vocabulary), threshold, NAMING)
     index: dict[bytes, list[Template]] = {}
     for template in prepared:
         for word in template.prefix:

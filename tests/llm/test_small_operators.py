@@ -139,6 +139,19 @@ def test_license_scan_of_odd_rows(spark):
     assert got == [(0, 5, ["mit"]), (1, 0, []), (2, 0, []), (2, 3, ["reserved"])]
 
 
+def test_license_notices_get_no_label_of_a_similar_one(spark):
+    notices = {text: {label} for text, label in licenses.TEMPLATES.items()} | {
+        "Licensed under CC BY 4.0": set(), "Released under the Apache License": set(), "Released under the BSD License": set(),
+        "Licensed under the Mozilla Public License, Version 2.0": set(), "Licensed under the Apache License 2.0": {"apache-2.0"},
+        "This work is licensed under the GNU General Public License, version 2": set(),
+        "This program is licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        "Released under MIT License": {"mit"}, "Licensed under CC BY-SA 3.0": {"cc-by-sa"},
+    }
+    docs = table(spark, list(enumerate(notices)))
+    got = {r.doc_id: {m.label for m in r.matches if not m.phrase} for r in licenses.scan_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(notices)} == notices
+
+
 def test_vector_search_matches_all_products(spark):
     rnd = np.random.default_rng(2)
     vectors = rnd.integers(-60, 60, (500, 16))
