@@ -66,7 +66,17 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, columns unchanged."""
-    kept = exact_duplicates(docs, id_column, text_column).where("kept").select("row")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    """``docs`` with one row of each group of equal texts, columns unchanged.
+
+    Rows are found again by digest and id, not by number: a second read of
+    ``docs`` may be split in another way, which would number them differently."""
+    found = exact_duplicates(docs, id_column, text_column).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    keys = found.groupBy("text_sha256", "keep_id").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    rows = docs.select(
+        F.sha2(normalised(F.col(text_column)), 256).alias("digest"), F.col(id_column).alias("id"), F.struct("*").alias("doc")
+    )
+    same = (F.col("digest") == F.col("text_sha256")) & F.col("id").eqNullSafe(F.col("keep_id"))
+    single = rows.join(keys.where("copies = 1"), same, "left_semi")
+    # Rows that share both text and id: any one of them stays.
+    shared = rows.join(keys.where("copies > 1"), same, "left_semi").dropDuplicates(["digest"])
+    return single.unionByName(shared).select("doc.*")

@@ -38,6 +38,17 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_text_is_lost_when_a_later_read_is_split_differently(spark, tmp_path):
+    rows = [(i, f"text {i % 400}") for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{tmp_path}/docs")
+    kept = exact_dedup.drop_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "12")  # as with more cores
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(200, 600))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_encode_and_decode(spark):
     ranks = os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken")
     rows = list(enumerate(ODD_TEXTS)) + [(None, "x"), (1, "")]
