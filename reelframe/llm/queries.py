@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import bpe, exact_dedup, licenses, near_dedup, packing, substrings, toxicity, url_filter, vector_search
+from reelframe.llm import (
+    bpe,
+    centroids,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    packing,
+    spelling,
+    substrings,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from reelframe.sources.tables import read_table
 
 
@@ -65,15 +77,57 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def whole_vectors(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
+    """(vec_id, vector): the embeddings without gaps, rounded down to 1/``steps``
+    and counted in such steps."""
+    finite = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * steps))
+    return read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+
+
 def top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others,
     components rounded down to 1/256."""
-    finite = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    vectors = whole_vectors(spark, data_dir, 256)
     return vector_search.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding of 64 components in one of 16 clusters, with how tight the
+    cluster is and a digest of its centroid."""
+    found = centroids.cluster_vectors(whole_vectors(spark, data_dir, 64).where("size(vector) = 64")).checkpoint()
+    clusters = found.groupBy("cluster").agg(
+        F.sum("distance").alias("cluster_inertia"), F.sha2(F.array_join(F.any_value("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    )
+    total = found.agg(F.sum("distance").alias("inertia"))
+    return found.join(F.broadcast(clusters.crossJoin(total)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def corpus_words(docs: DataFrame, one_in: int = 97) -> DataFrame:
+    """(word, n): words of five letters and more that occur at least three times.
+
+    A word is a run of Latin letters, A-Z lower-cased.  About one in ``one_in``
+    loses a letter, chosen by a checksum of document and word, so that the
+    corpus holds misspellings whose right forms are known."""
+    run, at = F.col("run"), F.col("h") % F.char_length("run")
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all(
+        url_filter.ascii_lower(F.col("text")), F.lit("[a-z\u00C0-\u00FF]{5,}"), F.lit(0)
+    )).alias("run"))
+    hashed = runs.withColumn("h", F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), run).cast("binary")))
+    shorter = F.concat(F.left(run, at), F.substring(run, at + 2, F.char_length("run")))
+    words = hashed.select(F.when(F.col("h") % one_in == 0, shorter).otherwise(run).alias("word")).where("char_length(word) >= 5")
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n >= 3")
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common word of the documents with the much commoner word one letter
+    away, and where such steps lead."""
+    found = spelling.spelling_variants(corpus_words(read_table(spark, data_dir, "documents")))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
 #: Which parts of the web the corpus takes pages from.
 URL_RULES = [
     url_filter.Rule("block", "net", "/"),
