@@ -12,6 +12,7 @@ from reelframe.llm import (
     centroids,
     exact_dedup,
     licenses,
+    main_text,
     near_dedup,
     packing,
     spelling,
@@ -142,6 +143,12 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    found = main_text.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("bigint").alias("n_chars"))
+
+
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licences it states; phrases are also counted."""
     found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
