@@ -23,14 +23,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from reelframe.llm.words import Words, mixed
-from reelframe.operators.graph import smallest_reachable
+from reelframe.llm.words import Words, mixed, slices
+from reelframe.operators.graph import smallest_reachable, star_edges
 
 SAMPLES = 128
 BAND_SAMPLES = 4
 SKETCH_BITS = 512
-SLICE_BYTES = 8 << 20
+#: Bytes of text worked on at once.
+SLICE_BYTES = 1 << 20
 
 
 def sketch_limit(similarity: float) -> int:
@@ -65,12 +67,13 @@ def shingle_hashes(texts: list[bytes], size: int) -> list[np.ndarray]:
 
 
 def _signatures(size: int):
-    """Rows (doc_id, n_shingles, set_key, bands, sketch)."""
+    """Rows (doc_id, text_hash, n_shingles, set_key, bands, sketch)."""
     factors = mixed(np.arange(1, SAMPLES + 1, dtype="<u8")).astype("<u4") | np.uint32(1)
     offsets = mixed(np.arange(1, SAMPLES + 1, dtype="<u8") + np.uint64(1 << 32)).astype("<u4")
     numbers = np.arange(SAMPLES, dtype="<u8") << np.uint64(32)
 
-    def signed(names: list, texts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
+    def signed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [(t or "").encode() for t in rows.column("text").to_pylist()]
         sets = shingle_hashes(texts, size)
         sizes = np.array([len(s) for s in sets])
         full = np.flatnonzero(sizes)
@@ -96,24 +99,15 @@ def _signatures(size: int):
         bands = bands.view("<i8").tolist()
         keys = [mixed(np.array([s.sum(dtype="<u8"), np.bitwise_xor.reduce(mixed(s)), len(s)], "<u8")).tobytes() if len(s) else None for s in sets]
         columns = [
-            pa.array(names, id_type), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+            rows.column("doc_id"), rows.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
             pa.array([b if n else [] for b, n in zip(bands, sizes, strict=True)], pa.list_(pa.int64())),
             pa.array(sketch.tolist(), pa.list_(pa.int64())),
         ]
-        return pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+        return pa.record_batch(columns, ["doc_id", "text_hash", "n_shingles", "set_key", "bands", "sketch"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, texts, held = [], [], 0
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                names.append(name)
-                texts.append((text or "").encode())
-                held += len(texts[-1])
-                if held >= SLICE_BYTES:
-                    yield signed(names, texts, batch.schema.field(0).type)
-                    names, texts, held = [], [], 0
-            if names:
-                yield signed(names, texts, batch.schema.field(0).type)
+            yield from map(signed, slices(batch, SLICE_BYTES))
 
     return sign
 
@@ -140,11 +134,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
                 keep.append(both > 0 and 100 * both >= percent * (len(mine) + len(held) - both))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    kind = texts.schema["id"].dataType.simpleString()
     one = texts.select(F.col("id").alias("src"), F.col("text").alias("one"))
     other = texts.select(F.col("id").alias("dst"), F.col("text").alias("other"))
     return pairs.join(one, "src").join(other, "dst").select("src", "dst", "one", "other").mapInArrow(
-        confirm, f"src {kind}, dst {kind}"
+        confirm, "src bigint, dst bigint"
     )
 
 
@@ -159,16 +152,15 @@ def _sets(apart: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFr
     for which that is too few to be linked are left out."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_hashes([t.encode() for t in batch.column("text").to_pylist()], size)
+        for rows in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+            sets = shingle_hashes([t.encode() for t in rows.column("text").to_pylist()], size)
             yield pa.record_batch(
-                [batch.column("id"), batch.column("component"), pa.array([x.view("<i8") for x in sets], pa.list_(pa.int64()))],
+                [rows.column("id"), rows.column("component"), pa.array([x.view("<i8") for x in sets], pa.list_(pa.int64()))],
                 ["id", "component", "shingles"],
             )
 
     rows = apart.select("id", "component").distinct().join(texts, "id")
-    kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(spread, f"id {kind}, component {kind}, shingles array<bigint>").dropDuplicates(["id"]).checkpoint()
+    found = rows.mapInArrow(spread, "id bigint, component bigint, shingles array<bigint>").checkpoint()
     each = found.select("id", "component", F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     counted = each.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("common"))
@@ -180,7 +172,7 @@ def _late_links(apart: DataFrame, sketches: DataFrame, sets: DataFrame, limit: i
     join compares sizes, then sketches, then whole sets, and returns links only,
     each from the first bucket that both ends share."""
     bands = apart.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    members = apart.join(sketches.dropDuplicates(["id"]), "id").join(sets, "id").join(bands, "id").checkpoint()
+    members = apart.join(sketches, "id").join(sets, "id").join(bands, "id").checkpoint()
     most, both = "least(a.common, b.common)", "size(array_intersect(a.shingles, b.shingles))"
     sizes = "(size(a.shingles) + size(b.shingles))"
     linked = (
@@ -202,23 +194,31 @@ def near_duplicates(
     distinct shingles of ``size`` words.  Documents are linked when 100 times the
     shared shingles reach ``percent`` times all shingles of both.
     ``component_id`` is the smallest id reachable over links, the row's own
-    included.  Texts without words are linked with nothing.  An id with several
-    texts is linked by each of them; rows without an id take the group of equal
-    sets, or NULL.  Other columns are not read."""
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    kind = source.schema["doc_id"].dataType.simpleString()
+    included.  Texts without words are linked with nothing.  An id may be of any
+    type that can be sorted.  One with several texts joins the groups of all of
+    them; rows without an id take the group of equal sets, or NULL.  Other columns
+    are not read."""
+    text = F.col(text_column).cast("string")
+    source = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    numbers = ArrayType(LongType())
+    added = {"n_shingles": LongType(), "set_key": BinaryType(), "bands": numbers, "sketch": numbers}
     signed = source.mapInArrow(
-        _signatures(size), f"doc_id {kind}, n_shingles bigint, set_key binary, bands array<bigint>, sketch array<bigint>"
+        _signatures(size), StructType([*source.schema.fields[:2], *(StructField(name, kind) for name, kind in added.items())])
     ).checkpoint()
 
-    # One representative for each distinct set.  Equal sets have equal bands and sketches.
-    firsts = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    members = signed.select("set_key", F.col("doc_id").alias("id"), "bands", "sketch").join(firsts, ["set_key", "id"])
+    # One text stands for each distinct set, under a number that is written once.
+    # Equal sets have equal bands and sketches.
+    known = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
+    firsts = known.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(
+        "set_key", "first.*", F.monotonically_increasing_id().alias("id")
+    ).checkpoint()
+    members = signed.select("set_key", "doc_id", "text_hash", "bands", "sketch").join(firsts, ["set_key", "doc_id", "text_hash"])
     buckets = members.select("id", F.explode("bands").alias("band")).distinct()
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = buckets.join(shared, "band").checkpoint()
-    sketches = members.select("id", "sketch").join(buckets.select("id").distinct(), "id").checkpoint()
-    texts = source.withColumnRenamed("doc_id", "id").join(sketches.select("id").distinct(), "id", "left_semi").distinct().checkpoint()
+    sketches = members.select("id", "sketch").join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]).checkpoint()
+    compared = firsts.join(sketches.select("id"), "id", "left_semi").select("doc_id", "text_hash", "id")
+    texts = source.join(compared, ["doc_id", "text_hash"]).select("id", "text").dropDuplicates(["id"]).checkpoint()
     limit = sketch_limit(percent / 100)
 
     def likely(pairs: DataFrame) -> DataFrame:
@@ -232,7 +232,10 @@ def near_duplicates(
     company = buckets.groupBy("id").agg(F.sum("size").alias("company"))
     centres = buckets.join(company, "id").groupBy("band").agg(F.max(F.struct("company", "id"))["id"].alias("dst"))
     rays = buckets.join(centres, "band").where("id != dst").select(F.col("id").alias("src"), "dst").distinct()
-    links = _confirmed(likely(rays), texts, size, percent).checkpoint()
+    links = _confirmed(likely(rays), texts, size, percent)
+    several = known.groupBy("doc_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
+    same_id = known.join(several, "doc_id", "left_semi").select("doc_id", "set_key").join(firsts.select("set_key", "id"), "set_key")
+    links = links.unionByName(star_edges(same_id, "doc_id", "id")).checkpoint()
     groups = smallest_reachable(links)
 
     # What lies in one bucket but not yet in one group.
@@ -246,8 +249,10 @@ def near_duplicates(
     groups = smallest_reachable(links)
 
     classes = firsts.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "set_key", F.coalesce("component", "id").alias("component_id")
+        "set_key", "doc_id", F.coalesce("component", "id").alias("component")
     )
+    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = classes.select("set_key", "component").join(smallest, "component")
     return signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -16,8 +16,8 @@ A string that occurs again within one batch travels once, with its earliest
 place; the later places are known to be repeats and skip the counting.  A large
 group of copies therefore weighs no more in its buckets than one copy per batch.
 
-A document's place in the order is its id and, for rows that share the id, a
-hash of the text.  Rows that agree in both are one document delivered again and
+A document's place in the order is its id, or a hash of an id that isn't a whole
+number, and, for rows that share the id, a hash of the text.  Rows that agree in both are one document delivered again and
 get the same result; rows without an id come last.
 """
 
@@ -30,15 +30,18 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
-from reelframe.llm.words import Words, mixed
+from reelframe.llm.words import Words, mixed, slices
 from reelframe.session import checkpoint_root
 
 SEED_WORDS = 5
-#: Bytes of text worked on at once.
+#: Bytes of text within which a string that occurs again travels once.
 SLICE_BYTES = 8 << 20
+#: Bytes of text whose words are hashed at once; hashes take many times that.
+PIECE_BYTES = 1 << 20
 #: A run of SEED_WORDS is common if it makes up more than this part of a bucket's
 #: fair share of all runs; there are at most as many common runs per bucket.
 COMMON_PART = 16
@@ -98,17 +101,14 @@ def super_kmers(
     )
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:
-    """(id, text hash, text) rows in their order, SLICE_BYTES of text at a time."""
-    rows, held = [], 0
-    for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-        rows.append((row[0], row[1], row[2].encode()))
-        held += len(rows[-1][2])
-        if held >= SLICE_BYTES:
-            yield sorted(rows)
-            rows, held = [], 0
-    if rows:
-        yield sorted(rows)
+def _pieces(rows: list[tuple[int, int, bytes]]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """(id, text hash, text) rows in their order, PIECE_BYTES of text at a time."""
+    first, held = 0, 0
+    for at, row in enumerate(rows, start=1):
+        held += len(row[2])
+        if held >= PIECE_BYTES or at == len(rows):
+            yield rows[first:at]
+            first, held = at, 0
 
 
 def common_runs(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
@@ -120,8 +120,8 @@ def common_runs(texts: DataFrame, size: int, buckets: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(batch):
-                words = Words([r[2] for r in rows])
+            for rows in slices(batch, 2 * PIECE_BYTES):
+                words = Words([t.encode() for t in rows.column("text").to_pylist()])
                 if len(words.hashes) < size:
                     continue
                 runs, n = np.unique(words.runs(size)[words.same_text(size)], return_counts=True)
@@ -147,19 +147,21 @@ def _send(window: int, buckets: int, common: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
-            for number, rows in enumerate(_slices(batch)):
+            for number, part in enumerate(slices(batch, SLICE_BYTES)):
+                rows = sorted((r["id"], r["text_hash"], r["text"].encode()) for r in part.to_pylist())
                 sent: dict[int, tuple[list, list]] = {}
                 seen: dict[bytes, tuple] = {}
                 repeats = []
-                for bucket, text, start, size, string in super_kmers([r[2] for r in rows], window, buckets, common):
-                    place = (rows[text][0], rows[text][1], start, size)
-                    earliest = seen.setdefault(string, place)
-                    if earliest is place:
-                        places, strings = sent.setdefault(bucket, ([], []))
-                        places.append(place)
-                        strings.append(string)
-                    elif earliest != place:
-                        repeats.append(place)
+                for piece in _pieces(rows):
+                    for bucket, text, start, size, string in super_kmers([r[2] for r in piece], window, buckets, common):
+                        place = (piece[text][0], piece[text][1], start, size)
+                        earliest = seen.setdefault(string, place)
+                        if earliest is place:
+                            places, strings = sent.setdefault(bucket, ([], []))
+                            places.append(place)
+                            strings.append(string)
+                        elif earliest != place:
+                            repeats.append(place)
                 out = [(b, pack(np.array(p, _PLACE).tobytes()), pack(b"\n".join(s))) for b, (p, s) in sent.items()]
                 if repeats:
                     spread = (rows[0][1] + number) % buckets
@@ -229,12 +231,13 @@ def _count(window: int):
     return counted
 
 
-def _ordered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    return docs.select(
-        F.coalesce(F.col(id_column).cast("bigint"), F.lit((1 << 63) - 1)).alias("id"),
-        F.xxhash64(text).alias("text_hash"), text.alias("text"),
-    )
+def _ordered(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
+    """(id, text_hash, text) and the columns ``others``; ids as numbers that give
+    the order of documents."""
+    text, name = F.coalesce(F.col(text_column).cast("string"), F.lit("")), F.col(id_column)
+    whole = isinstance(docs.select(name).schema[0].dataType, IntegralType)
+    number = name.cast("bigint") if whole else F.when(name.isNotNull(), F.xxhash64(name))
+    return docs.select(F.coalesce(number, F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), *others)
 
 
 def repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -254,7 +257,7 @@ _WORD_WITH_SPACE = re.compile(rb"[\x09-\x0D\x20]*[^\x09-\x0D\x20]+")
 
 def _cut(keep_layout: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, SLICE_BYTES)):
             kept, sizes, removed = [], [], []
             for text, passages in zip(batch.column("text").to_pylist(), batch.column("passages").to_pylist(), strict=True):
                 words = text.encode().split()
@@ -293,12 +296,8 @@ def without_repeats(
         repeated_passages(docs, window, id_column, text_column)
         .groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "words")).alias("passages"))
     )
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
-    rows = docs.select(
-        F.coalesce(F.col(id_column).cast("bigint"), F.lit((1 << 63) - 1)).alias("id"),
-        F.xxhash64(text).alias("text_hash"), F.struct(*others).alias("doc"), text.alias("text"),
-    )
+    rows = _ordered(docs, id_column, text_column, F.struct(*others).alias("doc"))
     found = rows.join(passages, ["id", "text_hash"], "left").select("doc", "text", "passages")
-    kind = found.schema["doc"].dataType.simpleString()
-    return found.mapInArrow(_cut(keep_layout), f"doc {kind}, kept_text string, n_words bigint, n_removed bigint")
+    added = {"kept_text": StringType(), "n_words": LongType(), "n_removed": LongType()}
+    return found.mapInArrow(_cut(keep_layout), StructType([found.schema["doc"], *(StructField(n, t) for n, t in added.items())]))

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: Look-alikes of Latin letters (Cyrillic, Greek), and digits and signs written for letters.
 LOOK_ALIKES = str.maketrans("аеорсухіјѕԁьκνορτυα013457@$", "aeopcyxijsdbkvoptuaoleastas")
@@ -90,8 +91,7 @@ def _features(docs: DataFrame, model: ToxicityModel, *keep: Column) -> DataFrame
             )
 
     source = docs.select(F.col("text"), *keep)
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in source.schema][1:]
-    return source.mapInArrow(match, ", ".join([*fields, "total double, density double"]))
+    return source.mapInArrow(match, StructType([*source.schema.fields[1:], *(StructField(n, DoubleType()) for n in ("total", "density"))]))
 
 
 def _entry_counts(rows: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def fit_toxicity(
     logarithm of the number of entries tried by ``margin``; chance alone then
     hardly adds any, however many texts there are.  Rows without an id or label are ignored; without labels of both kinds
     the built-in lexicon and curve are returned."""
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     chosen = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # At most max_rows pairs of numbers, so they fit on every executor.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()

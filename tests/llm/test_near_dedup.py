@@ -49,3 +49,19 @@ def test_rows_without_id_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs, 2).collect())
     assert got == [(0, 0), (0, 0), (0, 7), (7, 7)]
     assert near_duplicates(docs.limit(0), 2).count() == 0
+
+
+def test_ids_used_twice(spark):
+    chance = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts = [chance.choices(vocabulary, k=50) for _ in range(45)]
+    rows = []
+    for i in range(160):
+        words = list(chance.choice(texts))
+        for _ in range(chance.randrange(4)):
+            words[chance.randrange(len(words))] = chance.choice(vocabulary)
+        rows.append((i // 2 * 7 % 80, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_duplicates(docs, 2).collect()) == expected(rows, 2)
+    named = near_duplicates(docs.selectExpr("concat('n', 1000 + doc_id) AS doc_id", "text"), 2).collect()
+    assert sorted((int(r[0][1:]) - 1000, r[1], int(r[2][1:]) - 1000) for r in named) == expected(rows, 2)
