@@ -33,10 +33,16 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four
-    fifths of its five-word shingles.  Documents without an id stay."""
-    surplus = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one of each group of documents that share four fifths of their
+    five-word shingles, the one with the smallest id.
+
+    A row is known by its id and a hash of its text, so documents that share an id
+    are judged one by one, and those without an id as well."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(docs.select(key.alias("key"), "text"), id_column="key").where("doc_id != component_id")
+    surplus = found.select("doc_id.*").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64("d.text") == F.col("s.text_hash"))
+    return docs.alias("d").join(surplus.alias("s"), same, "left_anti")
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
