@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 
 from reelframe.functions import split_list
 from reelframe.operators.graph import connected_components
+from reelframe.operators.influence import node_influence
 from reelframe.operators.pairs import count_key_pairs
 from reelframe.operators.ranking import top_k
+from reelframe.operators.similar import most_similar
 from reelframe.plans.catalog import CONTENT_TYPES
 from reelframe.sources.tables import read_table
 
 
 def performer_memberships(titles: DataFrame) -> DataFrame:
     """Distinct (show_id, actor) over the rows given."""
-    pieces = F.filter(split_list("cast"), lambda x: x != "")
-    return titles.select("show_id", F.explode(pieces).alias("actor")).distinct()
+    return distinct_pieces(titles, "cast", "actor")
+
+
+def distinct_pieces(titles: DataFrame, column: str, name: str) -> DataFrame:
+    """Distinct (show_id, ``name``) for the non-empty pieces of a list column."""
+    pieces = F.filter(split_list(column), lambda x: x != "")
+    return titles.select("show_id", F.explode(pieces).alias(name)).distinct()
 
 
 def collaboration_edges(memberships: DataFrame) -> DataFrame:
@@ -61,6 +68,28 @@ def actor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFr
     return connected_components(members, "show_id", "actor", "component")
 
 
+def actor_influence(spark: SparkSession, data_dir: str, damping: float = 0.85, error: float = 1e-4) -> DataFrame:
+    """How central each performer is: links to central performers count for more,
+    and so do links over many shared titles.  Values sum to 1."""
+    edges = collaboration_edges(performer_memberships(_titles(spark, data_dir)))
+    links = edges.select(F.col("actor_1").alias("src"), F.col("actor_2").alias("dst"), F.col("n_titles").alias("weight"))
+    return node_influence(links, damping, error).withColumnRenamed("node", "actor")
+
+
+def similar_titles(spark: SparkSession, data_dir: str, k: int = 5, frequent: int = 200) -> DataFrame:
+    """For every title the ``k`` others sharing the most performers, then the most
+    categories.  Performers on more than ``frequent`` titles are counted without
+    pairing their titles."""
+    titles = _titles(spark, data_dir)
+    members = distinct_pieces(titles, "cast", "member").withColumnRenamed("show_id", "item")
+    tags = distinct_pieces(titles, "listed_in", "tag").withColumnRenamed("show_id", "item")
+    found = most_similar(members, tags, k, frequent)
+    return found.select(
+        F.col("item").alias("show_id"), "rank", F.col("other").alias("similar_show_id"),
+        F.col("n_members").cast("bigint").alias("shared_actors"), F.col("n_tags").cast("bigint").alias("shared_categories"),
+    )
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 _MEMBERS = """m AS (SELECT DISTINCT show_id, actor FROM (
@@ -83,3 +112,13 @@ t AS (SELECT actor, count(*) AS n_titles FROM m GROUP BY actor),
 c AS (SELECT x AS actor, count(*) AS n_costars FROM e GROUP BY x)
 SELECT actor, n_titles, coalesce(n_costars, 0) AS n_costars FROM t LEFT JOIN c USING (actor)
 """
+
+SIMILAR_TITLES_SQL = "WITH " + _MEMBERS.format(extra="") + """,
+c AS (SELECT DISTINCT show_id, category FROM (
+    SELECT show_id, unnest(string_split(listed_in, ', ')) AS category FROM titles) WHERE category <> ''),
+a AS (SELECT x.show_id, y.show_id AS other, count(*) AS actors FROM m x JOIN m y ON x.actor = y.actor AND x.show_id <> y.show_id GROUP BY 1, 2),
+b AS (SELECT a.show_id, a.other, any_value(actors) AS actors, count(y.category) AS categories
+      FROM a LEFT JOIN c x ON x.show_id = a.show_id LEFT JOIN c y ON y.show_id = a.other AND y.category = x.category GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY actors DESC, categories DESC, other) AS rank FROM b)
+SELECT show_id, rank, other, actors, categories FROM r WHERE rank <= 5
+"""
