@@ -1,13 +1,12 @@
 """Standardised features and Euclidean k-means.
 
 Rows are first grouped to distinct feature points with a row count, so each
-pass reads the points, not the rows.  MLlib's weighted k-means|| picks the
-seeds and takes the first steps.  The fit is then finished with Lloyd steps
-written as DataFrame aggregates until the centres stay exactly where they are,
-so the result is a true fixed point: every row sits at its nearest centre (ties
-to the lower number) and every centre is the mean of its rows.  Centres are
-numbered by their lexicographic order.  Only the k centres (k x d numbers)
-reach the driver.
+pass reads the points, not the rows.  MLlib's weighted k-means does the fit.  A
+pass over the points then confirms that the result is a true fixed point: every
+row sits at its nearest centre (ties to the lower number) and every centre is the
+mean of its rows.  Where a tie or rounding left it open, further passes settle it.
+Centres are numbered by their lexicographic order.  Only the k centres (k x d
+numbers) reach the driver.
 """
 
 from __future__ import annotations
@@ -114,14 +113,14 @@ class ClusterModel:
 
 
 def fit_kmeans(
-    df: DataFrame, cols: Sequence[str], k: int = 4, seed: int = 42, mllib_iterations: int = 5
+    df: DataFrame, cols: Sequence[str], k: int = 4, seed: int = 42, max_iterations: int = 300
 ) -> ClusterModel:
     """Fit k-means on standardised ``cols`` of ``df``.
 
-    MLlib's k-means|| picks the seeds and runs ``mllib_iterations`` steps; the
-    remaining Lloyd steps run here until the centres come back to where they
-    were.  Coordinates are summed as decimals, so a step gives the same centres
-    however Spark orders the rows, and the loop always ends."""
+    MLlib runs until its centres stand still, for ``max_iterations`` at most.  It
+    gets the points in a fixed order, so equal rows give equal clusters however they
+    are stored.  The passes after it sum coordinates as decimals, which makes them
+    exact, and end when the centres come back to where they were."""
     stats_row = feature_stats(df, cols).collect()[0]
     means = [float(stats_row[f"mean_{c}"]) if stats_row[f"mean_{c}"] is not None else 0.0 for c in cols]
     sds = [float(stats_row[f"sd_{c}"]) if stats_row[f"sd_{c}"] is not None else 0.0 for c in cols]
@@ -130,13 +129,14 @@ def fit_kmeans(
         (F.when(F.lit(s) != 0, (F.col(c) - F.lit(m)) / F.lit(s)).otherwise(F.lit(0.0))).alias(z)
         for c, m, s, z in zip(cols, means, sds, zcols)
     ]
-    points = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(*z_exprs, "_n")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).repartition(parts, *cols).sortWithinPartitions(*cols).select(*z_exprs, "_n")
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     sums = [F.sum((F.col(z) * F.col("_n")).cast("decimal(38,15)")).cast("double").alias(z) for z in zcols]
     try:
         assembled = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points)
         seeded = KMeans(
-            k=k, seed=seed, featuresCol="_v", predictionCol="_p", weightCol="_n", maxIter=mllib_iterations
+            k=k, seed=seed, featuresCol="_v", predictionCol="_p", weightCol="_n", maxIter=max_iterations, tol=1e-9
         ).fit(assembled)
         centres = sorted(list(map(float, c)) for c in seeded.clusterCenters())
         seen = []

@@ -50,3 +50,13 @@ def latest_per_key(
         *keys, *[F.col("_w").getField(c).alias(c) for c in (*order, *payload)]
     )
 
+
+def consistent_records(df: DataFrame, key: str) -> DataFrame:
+    """Per non-NULL key (key, record, consistent): whether all its rows are copies of
+    each other, NULL equal to NULL, and one of them as a struct of the other columns.
+
+    The smallest and the largest record are equal only if all are.  Both combine on
+    the map side, so a key on very many rows costs no more than others."""
+    record = F.struct(*[F.col(c) for c in df.columns if c != key])
+    ends = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(record).alias("record"), F.max(record).alias("_last"))
+    return ends.select(key, "record", F.col("record").eqNullSafe(F.col("_last")).alias("consistent"))

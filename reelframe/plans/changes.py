@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions import epoch_day, seconds_between
@@ -19,13 +19,12 @@ from reelframe.operators.inversions import newer_arrived_earlier
 from reelframe.operators.merge import latest_per_key
 from reelframe.operators.ranking import top_k
 from reelframe.operators.sequence import with_next_time
-from reelframe.plans.catalog import content_rows, top_countries
-from reelframe.session import claim_output, fresh_work_path, path_exists
+from reelframe.plans.catalog import CONTENT_TYPES, content_rows, top_countries
+from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.tables import (
     CATALOG_COLUMNS,
     TITLE_COLUMNS,
-    changed_buckets,
-    key_bucket,
+    publish_keyed_table,
     read_keyed_table,
     read_table,
     write_keyed_table,
@@ -45,7 +44,11 @@ def current_catalog(titles: DataFrame, changes: DataFrame) -> DataFrame:
     """Snapshot with the change feed applied: a show's winning upsert
     replaces all its snapshot records, a winning delete removes them, and
     unchanged shows keep their distinct snapshot records."""
-    winners = winning_changes(changes)
+    return with_winners(titles, winning_changes(changes))
+
+
+def with_winners(titles: DataFrame, winners: DataFrame) -> DataFrame:
+    """The snapshot with one winning change (op and catalog columns) per changed show applied."""
     upserts = winners.where(F.col("op") == "upsert").select(*TITLE_COLUMNS)
     changed = winners.select("show_id")
     unchanged = titles.select(*TITLE_COLUMNS).join(changed, "show_id", "left_anti").distinct()
@@ -91,6 +94,35 @@ def late_arrivals(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
+def size_by_day(titles: DataFrame, changes: DataFrame) -> DataFrame:
+    """(day, type, n_titles, n_entered, n_left) for every UTC day from the first
+    change to the last and both content types.
+
+    A show's last change of a day decides where it is at the day's end; before its
+    first change it is in every type its snapshot records carry.  Only moves
+    between types are counted, and sums over them give the sizes, so a quiet day or
+    a busy show costs nothing extra."""
+    types, none = F.array(*map(F.lit, CONTENT_TYPES)), F.array().cast("array<string>")
+    snapshot = titles.where(F.col("type").isin(*CONTENT_TYPES)).groupBy("show_id").agg(F.collect_set("type").alias("first"))
+    last = latest_per_key(changes.withColumn("day", epoch_day("changed_at")), ("show_id", "day"), WIN_ORDER, ("op", "type"))
+    # At most one row a day for each show, also for one with most of the changes.
+    ends = last.withColumn("now", F.when(F.col("op") == "upsert", F.array_intersect(types, F.array("type"))).otherwise(none))
+    before = F.lag("now").over(Window.partitionBy("show_id").orderBy("day"))
+    moves = ends.withColumn("before", before).join(snapshot, "show_id", "left").withColumn("before", F.coalesce("before", "first", none))
+    moved = moves.select("day", F.explode(F.concat(
+        F.transform(F.array_except("now", "before"), lambda t: F.struct(t.alias("type"), F.lit(1).alias("entered"), F.lit(0).alias("left"))),
+        F.transform(F.array_except("before", "now"), lambda t: F.struct(t.alias("type"), F.lit(0).alias("entered"), F.lit(1).alias("left"))),
+    )).alias("m")).groupBy("day", "m.type").agg(F.sum("m.entered").alias("n_entered"), F.sum("m.left").alias("n_left"))
+
+    span = changes.agg(F.min("changed_at").alias("low"), F.max("changed_at").alias("high"))
+    calendar = span.select(F.explode(F.sequence(epoch_day("low"), epoch_day("high"))).alias("day"), F.explode(types).alias("type"))
+    start = snapshot.select(F.explode("first").alias("type")).groupBy("type").agg(F.count(F.lit(1)).alias("n_start"))
+    # Two rows a day from here on.
+    days = calendar.join(moved, ["day", "type"], "left").join(start, "type", "left").na.fill(0, ["n_entered", "n_left", "n_start"])
+    so_far = F.sum(F.col("n_entered") - F.col("n_left")).over(Window.partitionBy("type").orderBy("day"))
+    return days.select("day", "type", (F.col("n_start") + so_far).alias("n_titles"), "n_entered", "n_left")
+
+
 # ------------------------------------------------------------------ queries
 
 
@@ -107,16 +139,9 @@ def catalog_upsert_current(
     back.  When ``output_dir`` holds the table of an earlier call, only the
     buckets whose rows differ are rewritten (a DataFrame returned by that call
     reads the table as it is then); by default the table gets a new folder."""
-    changes = _changes(spark, data_dir)
-    current = current_catalog(read_table(spark, data_dir, "titles"), changes)
-    table = f"{claim_output(spark, output_dir or fresh_work_path(spark, 'current'))}/current"
-    emptied: list[int] = []
-    if path_exists(spark, table):
-        before = read_keyed_table(spark, table).where("show_id IS NOT NULL")
-        changed, emptied = changed_buckets(current, before, "show_id", buckets)
-        current = current.where(key_bucket("show_id", buckets).isin(changed))
-    write_keyed_table(current, table, "show_id", buckets, emptied)
-    return read_keyed_table(spark, table).where("show_id IS NOT NULL")
+    current = current_catalog(read_table(spark, data_dir, "titles"), _changes(spark, data_dir))
+    out = claim_output(spark, output_dir or fresh_work_path(spark, "current"))
+    return publish_keyed_table(current, f"{out}/current", "show_id", buckets)
 
 
 def current_top_countries_by_type(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -145,6 +170,11 @@ def catalog_change_history(
     return read_keyed_table(spark, table)
 
 
+def catalog_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large the catalog was at each day's end, with what entered and left."""
+    return size_by_day(read_table(spark, data_dir, "titles"), _changes(spark, data_dir))
+
+
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that arrived after a newer change of the same show."""
     return late_arrivals(_changes(spark, data_dir))
@@ -236,6 +266,24 @@ SELECT day, count(*) AS n_changes, count(*) FILTER (WHERE us > 3600000000) AS n_
 FROM d GROUP BY day
 """
 
+CATALOG_SIZE_BY_DAY_SQL = """
+WITH c AS (SELECT DISTINCT change_id, show_id, op, type, changed_at,
+                  CAST(date_trunc('day', changed_at AT TIME ZONE 'UTC') AS DATE) AS day FROM title_changes),
+days AS (SELECT CAST(unnest(generate_series(min(day) - 1, max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM c HAVING count(*) > 0),
+l AS (SELECT show_id, day, op, type FROM c QUALIFY row_number() OVER (PARTITION BY show_id, day ORDER BY changed_at DESC, change_id DESC) = 1),
+shows AS (SELECT show_id FROM titles UNION SELECT show_id FROM c),
+grid AS (SELECT g.day, g.show_id, l.op, l.type
+         FROM (SELECT * FROM days CROSS JOIN shows) g ASOF LEFT JOIN l ON g.show_id = l.show_id AND g.day >= l.day),
+held AS (SELECT day, show_id, type FROM grid WHERE op = 'upsert'
+         UNION SELECT g.day, g.show_id, t.type FROM grid g JOIN titles t USING (show_id) WHERE g.op IS NULL),
+kinds AS (SELECT unnest(['Movie', 'TV Show']) AS type),
+n AS (SELECT d.day, k.type, count(h.show_id) AS n_titles, count(h.show_id) FILTER (WHERE p.show_id IS NULL) AS n_entered
+      FROM days d CROSS JOIN kinds k LEFT JOIN held h ON h.day = d.day AND h.type = k.type
+      LEFT JOIN held p ON p.day = d.day - 1 AND p.type = h.type AND p.show_id = h.show_id GROUP BY 1, 2)
+SELECT n.day, n.type, n.n_titles, n.n_entered, b.n_titles + n.n_entered - n.n_titles AS n_left
+FROM n JOIN n b ON b.day = n.day - 1 AND b.type = n.type
+"""
+
 MOST_CHANGED_TITLES_SQL = """
 WITH c AS (SELECT DISTINCT change_id, show_id, op, changed_at FROM title_changes)
 SELECT show_id, count(*) AS n_changes, count(*) FILTER (WHERE op = 'delete') AS n_deletes,

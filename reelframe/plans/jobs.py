@@ -1,5 +1,6 @@
 """End-to-end jobs that write their results: the catalog job, the film job
-and the day-by-day merge of the change feed into the catalog.
+their counterparts over delivered CSV files, the refresh of the catalog from all
+sources, and the day-by-day merge of the change feed.
 
 Outputs go to ``output_dir`` (default: a fresh folder under the session's
 checkpoint folder).  Intermediate tables are written once and read back, so
@@ -8,32 +9,32 @@ each analysis starts from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import epoch_day
+from reelframe.operators.merge import latest_per_key
 from reelframe.plans import catalog as cat
 from reelframe.plans import movies as mov
-from reelframe.plans.changes import CATALOG_COLUMNS, current_catalog, winning_changes
+from reelframe.plans.changes import WIN_ORDER, current_catalog, with_winners
 from reelframe.plans.clusters import cluster_titles
+from reelframe.plans.files import catalog_csv_ingest, movie_csv_ingest
 from reelframe.session import claim_output, fresh_work_path, list_names, write_text
-from reelframe.sources.tables import read_keyed_table, read_table, write_keyed_table
+from reelframe.sources.csv_drops import ingest_drops, read_ingested
+from reelframe.sources.tables import CATALOG_COLUMNS, MOVIE_COLUMNS, TITLE_COLUMNS, publish_keyed_table, read_table
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return claim_output(spark, output_dir or fresh_work_path(spark, "runs", name))
 
 
-def catalog_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Normalize the titles, write the normalized table, the five catalog
-    analyses and the clusters (all computed from the written table); return
-    the normalized rows."""
-    out = _out(spark, output_dir, "catalog")
-    cat.load_normalized(spark, data_dir).write.mode("overwrite").parquet(f"{out}/normalized")
+def write_catalog_analyses(titles: DataFrame, out: str) -> None:
+    """Normalize ``titles`` and write the normalized table, the five catalog
+    analyses and the clusters, all computed from the written table."""
+    spark = titles.sparkSession
+    cat.normalize_titles(titles).write.mode("overwrite").parquet(f"{out}/normalized")
     normalized = spark.read.parquet(f"{out}/normalized")
     content = cat.content_rows(normalized)
     results = {
@@ -48,19 +49,33 @@ def catalog_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | N
     clusters, model = cluster_titles(normalized)
     clusters.write.mode("overwrite").parquet(f"{out}/cluster_contents")
     model.save(spark, f"{out}/cluster_model")
+
+
+def catalog_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole catalog job over the titles table; returns the normalized rows."""
+    write_catalog_analyses(read_table(spark, data_dir, "titles"), _out(spark, output_dir, "catalog"))
     # The same rows as the written table, but not tied to its files, so a
     # later run into the same folder cannot invalidate the result.
     return cat.load_normalized(spark, data_dir)
 
 
-def movie_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, view_prefix: str = ""
-) -> DataFrame:
+def catalog_csv_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole catalog job straight from delivered titles CSV files.
+
+    New files are parsed into the raw table, malformed records go to quarantine,
+    and all analyses are written anew over every record delivered so far.  The
+    same deliveries again change nothing."""
+    out = _out(spark, output_dir, "catalog_csv")
+    titles = catalog_csv_ingest(spark, data_dir, f"{out}/drops").select(*TITLE_COLUMNS)
+    write_catalog_analyses(titles, out)
+    return cat.normalize_titles(titles)
+
+
+def write_film_analyses(movies: DataFrame, out: str, view_prefix: str = "") -> DataFrame:
     """Expose the films and their years as SQL views, write genre counts,
     multi-genre films, top years, decade leaders and duplicate titles, and
     return the films with their years."""
-    out = _out(spark, output_dir, "movies")
-    movies = read_table(spark, data_dir, "movies")
+    spark = movies.sparkSession
     films_view, years_view = f"{view_prefix}movies", f"{view_prefix}movies_with_year"
     movies.createOrReplaceTempView(films_view)
     mov.release_years(movies).createOrReplaceTempView(years_view)
@@ -83,6 +98,65 @@ def movie_analysis_run(
     return spark.table(years_view)
 
 
+def movie_analysis_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, view_prefix: str = ""
+) -> DataFrame:
+    """The whole film job over the movies table; returns the films with their years."""
+    return write_film_analyses(read_table(spark, data_dir, "movies"), _out(spark, output_dir, "movies"), view_prefix)
+
+
+def movie_csv_analysis_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, view_prefix: str = "delivered_"
+) -> DataFrame:
+    """The whole film job straight from delivered movies CSV files, as for the titles."""
+    out = _out(spark, output_dir, "movies_csv")
+    movies = movie_csv_ingest(spark, data_dir, f"{out}/drops").select(*MOVIE_COLUMNS)
+    years = write_film_analyses(movies, out, view_prefix)
+    years.write.mode("overwrite").parquet(f"{out}/movies_with_year")
+    return years
+
+
+# ------------------------------------------------------------ catalog refresh
+
+_DELIVERED_SCHEMA = "path string, record_no int, file_id bigint, delivered_at timestamp, " + ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
+
+
+def latest_updates(changes: DataFrame, records: DataFrame) -> DataFrame:
+    """Per show the latest update from either source, with its op and columns.
+
+    Changes count from when they were made, file records from their file's first
+    delivery.  At one instant a change beats a file record, then the greater
+    change_id or (file_id, record_no) wins.  Repeats of an update alter nothing."""
+    order = ("at", "is_change", "number", "record_no")
+    made = changes.select(
+        "show_id", F.col("changed_at").alias("at"), F.lit(True).alias("is_change"), F.col("change_id").alias("number"),
+        F.lit(0).alias("record_no"), "op", *CATALOG_COLUMNS,
+    )
+    delivered = records.select(
+        "show_id", F.col("delivered_at").alias("at"), F.lit(False).alias("is_change"), F.col("file_id").alias("number"),
+        "record_no", F.lit("upsert").alias("op"), *CATALOG_COLUMNS,
+    )
+    return latest_per_key(made.unionByName(delivered), "show_id", order, ("op", *CATALOG_COLUMNS))
+
+
+def catalog_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the catalog up to date from the snapshot, the titles CSV files and the
+    change feed, and return it.
+
+    New files are parsed into the raw records, malformed records go to quarantine
+    and those without a show_id to a table of their own.  The catalog is a table
+    keyed by show_id of which only buckets with changed rows are written, so the
+    same deliveries again change nothing."""
+    out = _out(spark, output_dir, "refresh")
+    drops = f"{out}/drops"
+    ingest_drops(read_table(spark, data_dir, "catalog_files"), "titles", TITLE_COLUMNS, drops, keep=("file_id", "delivered_at"))
+    records = read_ingested(spark, drops, "records", _DELIVERED_SCHEMA)
+    records.where("show_id IS NULL").write.mode("overwrite").parquet(f"{out}/without_show_id")
+    winners = latest_updates(read_table(spark, data_dir, "title_changes"), records.where("show_id IS NOT NULL"))
+    current = with_winners(read_table(spark, data_dir, "titles"), winners)
+    return publish_keyed_table(current, f"{out}/current", "show_id")
+
+
 # ------------------------------------------------------- incremental merge
 
 _WINNER_SCHEMA = (
@@ -99,42 +173,45 @@ def state_after(titles: DataFrame, winners: DataFrame) -> DataFrame:
     return current_catalog(titles, winners)
 
 
-def catalog_incremental_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_at_once: int = 8
-) -> DataFrame:
+def catalog_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the snapshot one UTC arrival day at a time.
 
-    Each unfinished arrival day, in ascending order, is reduced to one winning
-    change per show, written to the day's own folder of the change log and
-    recorded as finished.  A day's job reads that day's rows only; up to
-    ``days_at_once`` such jobs run side by side, which hides their start-up in a
-    long backlog.  A stopped run continues with the first unfinished day, and a
-    rerun changes nothing.
-    The current catalog is the snapshot merged with the log (written per call as
-    a new table keyed by show_id): per show the newest logged change wins, so a
-    late change older than one already applied never replaces it.  A day is
-    final once recorded, so run the job for days whose arrivals are complete."""
+    One job reduces all unfinished arrival days to a winning change per show and
+    day, kept in a log by day.  The days are then finished one by one in ascending
+    order, each by a record of its own.  A run that was stopped leaves the days it
+    had recorded as they are; the next one continues with the first unfinished day,
+    from the log if that was complete.  A rerun changes nothing.
+
+    The current catalog is the snapshot merged with the finished days: per show the
+    newest change wins, so a late change older than one already applied never
+    replaces it.  It is a table keyed by show_id of which only buckets with changed
+    rows are written.  A day is final once it is in the log, so run the job for days
+    whose arrivals are complete."""
     out = _out(spark, output_dir, "incremental_merge")
-    done = {int(n) for n in list_names(spark, f"{out}/_done") if n.lstrip("-").isdigit()}
-    changes = read_table(spark, data_dir, "title_changes")
-    arrived = changes.select(F.unix_date(epoch_day("ingested_at")).alias("day")).distinct().collect()
-    pending = sorted({r.day for r in arrived} - done)
-
-    def reduce_day(day: int) -> None:
-        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
-        of_day = changes.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + dt.timedelta(days=1)))
-        winning_changes(of_day).write.mode("overwrite").parquet(f"{out}/log/day={day}")
-
-    with ThreadPoolExecutor(days_at_once) as pool:
-        for first in range(0, len(pending), days_at_once):
-            group = pending[first : first + days_at_once]
-            for day, _ in zip(group, pool.map(reduce_day, group)):
-                write_text(spark, f"{out}/_done/{day}", "")
-    titles = read_table(spark, data_dir, "titles")
-    if list_names(spark, f"{out}/log"):
-        logged = spark.read.schema(_WINNER_SCHEMA + ", day int").parquet(f"{out}/log").drop("day")
+    finished = {int(day): run for day, run in (n.split(".") for n in list_names(spark, f"{out}/_done") if "." in n)}
+    changes = read_table(spark, data_dir, "title_changes").withColumn("day", F.unix_date(epoch_day("ingested_at")))
+    log = f"{out}/log"
+
+    # Days of complete runs, whether finished or not.
+    reduced = {
+        int(day.split("=")[1]): run for run in sorted(list_names(spark, f"{out}/_reduced"))
+        for day in list_names(spark, f"{log}/run={run}") if day.startswith("day=")
+    } | finished
+    new = changes.where(~F.col("day").isin(list(reduced)))
+    days = [r.day for r in new.select("day").distinct().collect()]
+    if days:
+        run = uuid.uuid4().hex
+        winners = latest_per_key(new, ("day", "show_id"), WIN_ORDER, ("op", *CATALOG_COLUMNS))
+        # Few files for a small day, several for a large one.
+        winners.hint("rebalance", "day").write.partitionBy("day").parquet(f"{log}/run={run}")
+        write_text(spark, f"{out}/_reduced/{run}", "")
+        reduced |= dict.fromkeys(days, run)
+    for day in sorted(reduced.keys() - finished.keys()):
+        write_text(spark, f"{out}/_done/{day}.{reduced[day]}", "")
+
+    if reduced:
+        listed = F.concat_ws(".", "day", "run").isin([f"{day}.{run}" for day, run in reduced.items()])
+        logged = spark.read.schema(_WINNER_SCHEMA + ", run string, day int").parquet(log).where(listed)
     else:
         logged = spark.createDataFrame([], _WINNER_SCHEMA)
-    snapshot = f"{out}/current/run={uuid.uuid4().hex}"
-    write_keyed_table(state_after(titles, logged), snapshot, "show_id")
-    return read_keyed_table(spark, snapshot)
+    return publish_keyed_table(state_after(read_table(spark, data_dir, "titles"), logged), f"{out}/current", "show_id")

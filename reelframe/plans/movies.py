@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import genre_names, leading_year, parse_genres, substring_count, trim_space
+from reelframe.operators.merge import consistent_records
 from reelframe.operators.pairs import count_row_pairs
 from reelframe.operators.ranking import top_k, winner_per_group
 from reelframe.operators.trend import trend_coefficients
-from reelframe.sources.tables import read_table
+from reelframe.session import claim_output, fresh_work_path
+from reelframe.sources.tables import MOVIE_COLUMNS, read_table
 
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -37,6 +39,21 @@ def decade_of(year_text: str = "year"):
     return (y - y % 10).cast("int")
 
 
+def typed_films(movies: DataFrame) -> DataFrame:
+    """Release date as a date, year as a number and genres as records; what can't
+    be read becomes NULL."""
+    year = leading_year("release_date")
+    return movies.select(
+        "id",
+        "original_title",
+        F.when(F.col("release_date").rlike(_ISO_DATE), F.try_to_date("release_date", "yyyy-MM-dd")).alias(
+            "release_date"
+        ),
+        F.when(year != "", year.try_cast("int")).alias("year"),
+        parse_genres("genres").alias("genres"),
+    )
+
+
 def release_years(movies: DataFrame) -> DataFrame:
     """id, original_title and the leading year of each record."""
     return with_year(movies).select("id", "original_title", "year")
@@ -117,17 +134,22 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed film records: date, numeric year and parsed genre records."""
-    m = _movies(spark, data_dir)
-    year = leading_year("release_date")
-    return m.select(
-        "id",
-        "original_title",
-        F.when(F.col("release_date").rlike(_ISO_DATE), F.try_to_date("release_date", "yyyy-MM-dd")).alias(
-            "release_date"
-        ),
-        F.when(year != "", year.try_cast("int")).alias("year"),
-        parse_genres("genres").alias("genres"),
-    )
+    return typed_films(_movies(spark, data_dir))
+
+
+def film_master_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One typed record per film id whose rows are all copies of each other.
+
+    Writes the master table and, beside it, all rows set aside: those without an
+    id and those of ids with two or more different records, none of which is
+    preferred.  A rerun into the same folder replaces both."""
+    movies = _movies(spark, data_dir).select(*MOVIE_COLUMNS)
+    out = claim_output(spark, output_dir or fresh_work_path(spark, "films"))
+    records = consistent_records(movies, "id").checkpoint()
+    master, aside = records.where("consistent").select("id", "record.*"), records.where("NOT consistent").select("id")
+    typed_films(master).write.mode("overwrite").parquet(f"{out}/master")
+    movies.where("id IS NULL").unionByName(movies.join(aside, "id", "left_semi")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return typed_films(master)
 
 
 def release_year_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,3 +397,7 @@ SELECT id, original_title,
        {_parse(_STRICT_JSON)} AS genres
 FROM movies
 """
+
+FILM_MASTER_PUBLISH_SQL = "WITH clean AS (SELECT id FROM (SELECT DISTINCT * FROM movies WHERE id IS NOT NULL) GROUP BY id HAVING count(*) = 1), " + (
+    "typed AS (" + MOVIE_NORMALIZE_SQL.strip() + ") SELECT DISTINCT * FROM typed JOIN clean USING (id)"
+)

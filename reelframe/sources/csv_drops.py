@@ -236,12 +236,13 @@ def ingest_drops(
     expected: Sequence[str],
     out: str,
     shape=None,
+    keep: Sequence[str] = (),
 ) -> str:
     """One ingest run over the files of ``feed`` not processed before.
 
     Redeliveries (same path and body) and files already in the processed
     registry are skipped; valid records are appended to ``records`` (after
-    ``shape``), malformed ones to ``quarantine``, the files to
+    ``shape``, with the file's columns named in ``keep``), malformed ones to ``quarantine``, the files to
     ``processed``, each under this run's id; the run is committed last.
     Returns the run id."""
     spark = files.sparkSession
@@ -250,7 +251,7 @@ def ingest_drops(
     seen = read_ingested(spark, out, "processed", "file_key string, path string")
     new = firsts.join(seen.select("file_key"), "file_key", "left_anti")
     rows = classify(tokenize(new), expected).persist()
-    valid = rows.where(F.col("reason").isNull()).select("path", "record_no", *expected)
+    valid = rows.where(F.col("reason").isNull()).select("path", "record_no", *keep, *expected)
     if shape is not None:
         valid = shape(valid)
     valid.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{out}/records")

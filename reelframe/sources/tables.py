@@ -79,13 +79,11 @@ def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64, emp
     instead of being shuffled into one task per bucket, so a large table is
     still written by all tasks in parallel.
 
-    ``emptied`` names buckets that lose all their rows.  Each gets one row
-    of NULLs in their place, which readers leave out by the key."""
-    staged = df.withColumn("bucket", key_bucket(key, buckets))
-    if emptied := list(emptied):
-        blank = df.sparkSession.createDataFrame([(b,) for b in emptied], "bucket int")
-        staged = staged.unionByName(blank, allowMissingColumns=True)
-    staged = staged.sortWithinPartitions("bucket")
+    ``emptied`` names buckets that lose all their rows; each is overwritten
+    with a file without rows."""
+    staged = df.withColumn("bucket", key_bucket(key, buckets)).sortWithinPartitions("bucket")
+    for bucket in emptied:
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/bucket={bucket}")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
@@ -104,3 +102,22 @@ def changed_buckets(new: DataFrame, old: DataFrame, key: str, buckets: int = 64)
     # At most one row per bucket.
     both = summary(new, "new").join(summary(old, "old"), "bucket", "full").where("NOT (new <=> old)").collect()
     return [r.bucket for r in both if r.new], [r.bucket for r in both if not r.new]
+
+
+def publish_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64) -> DataFrame:
+    """Bring the keyed table at ``path`` to the state ``df`` and read it back.
+
+    Only buckets whose rows differ are written.  The same state again changes
+    no file."""
+    spark = df.sparkSession
+    emptied: list[int] = []
+    if path_exists(spark, path):
+        df = df.persist()
+        changed, emptied = changed_buckets(df, read_keyed_table(spark, path), key, buckets)
+        written = df.where(key_bucket(key, buckets).isin(changed))
+        if changed or emptied:
+            write_keyed_table(written, path, key, buckets, emptied)
+        df.unpersist()
+    else:
+        write_keyed_table(df, path, key, buckets)
+    return read_keyed_table(spark, path)

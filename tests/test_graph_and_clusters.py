@@ -80,7 +80,7 @@ def test_kmeans_runs_until_no_row_moves(spark):
     # Evenly spread points need many steps before the borders stand still.
     x = np.repeat(np.arange(3000.0), np.arange(3000) % 3 + 1)
     df = spark.createDataFrame([(v,) for v in x.tolist()], "a double")
-    model = fit_kmeans(df, ["a"], k=7, mllib_iterations=1)
+    model = fit_kmeans(df, ["a"], k=7, max_iterations=1)
     z = (x - x.mean()) / x.std(ddof=1)
     centres = np.array(model.centres)[:, 0]
     label = np.abs(z[:, None] - centres).argmin(1)

@@ -2,7 +2,7 @@
 
 import os
 
-from reelframe.plans import catalog, changes, jobs, movies
+from reelframe.plans import catalog, changes, files, jobs, movies
 from reelframe.session import list_names, write_text
 from tests import oracle
 
@@ -83,16 +83,34 @@ def test_incremental_merge_continues_with_the_first_unfinished_day(spark, sf0001
         if len(finished) == 3:
             raise RuntimeError("stopped")
         write_text(session, path, text)
-        finished.append(os.path.basename(path))
+        if "_done" in path:
+            finished.append(os.path.basename(path))
 
     with monkeypatch.context() as patched:
         patched.setattr(jobs, "write_text", stop_at_the_fourth_day)
         with pytest.raises(RuntimeError, match="stopped"):
             jobs.catalog_incremental_merge(spark, sf0001, output_dir=out)
-    assert finished == sorted(finished, key=int) and set(os.listdir(os.path.join(out, "log"))) > {
-        f"day={day}" for day in finished
-    }
-    before = {day: sorted(os.listdir(os.path.join(out, "log", f"day={day}"))) for day in finished}
+    assert finished == sorted(finished, key=lambda name: int(name.split(".")[0]))
+    runs = os.listdir(os.path.join(out, "log"))
     got = jobs.catalog_incremental_merge(spark, sf0001, output_dir=out)
-    assert before == {day: sorted(os.listdir(os.path.join(out, "log", f"day={day}"))) for day in finished}
+    # The days were reduced before the stop, so none is reduced again.
+    assert os.listdir(os.path.join(out, "log")) == runs and set(finished) < set(os.listdir(os.path.join(out, "_done")))
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(changes.catalog_upsert_current(spark, sf0001))
+
+
+def test_jobs_over_csv_files_equal_those_over_tables_with_the_same_records(spark, sf001, tmp_path):
+    titles, films = files.catalog_csv_ingest(spark, sf001), files.movie_csv_ingest(spark, sf001)
+    data = str(tmp_path / "data")
+    titles.drop("path", "record_no").write.parquet(f"{data}/titles.parquet")
+    films.drop("path", "record_no").write.parquet(f"{data}/movies.parquet")
+    for over_files, over_tables, written in [
+        (jobs.catalog_csv_analysis_run, jobs.catalog_analysis_run, ["top_countries_by_type", "actor_stats", "actor_pairs", "yearly_additions_trend", "avg_releases_per_year", "cluster_contents"]),
+        (jobs.movie_csv_analysis_run, jobs.movie_analysis_run, ["genre_frequency", "multi_genre_films", "top_release_years", "top_genre_per_decade", "duplicate_titles"]),
+    ]:
+        one, other = (str(tmp_path / f.__name__) for f in (over_files, over_tables))
+        first = oracle.rows_of_spark(over_files(spark, sf001, output_dir=one))
+        assert first == oracle.rows_of_spark(over_tables(spark, data, output_dir=other)) and first
+        assert first == oracle.rows_of_spark(over_files(spark, sf001, output_dir=one))
+        for name in written:
+            assert oracle.rows_of_spark(spark.read.parquet(f"{one}/{name}")) == oracle.rows_of_spark(spark.read.parquet(f"{other}/{name}")), name
+        assert spark.read.parquet(f"{one}/drops/quarantine").count() > 0
