@@ -75,3 +75,29 @@ def connected_components(edges: DataFrame, key: str, member: str, out: str = "co
     of its connected group.  ``edges`` holds (key, member) memberships."""
     found = smallest_reachable(star_edges(edges, key, member))
     return found.select(F.col("node").alias(member), F.col("component").alias(out))
+
+
+def core_levels(edges: DataFrame) -> DataFrame:
+    """(node, core) for every end of ``edges`` (src, dst), each link listed once: the
+    greatest k for which some group holding the node links each member to at least k
+    others of the group.
+
+    Every node starts with its number of links.  In each round it takes the greatest
+    k for which k of its neighbours still have at least k.  Values only fall, never
+    below the answer, and are the answer once a round changes nothing.  Neighbours
+    are counted by value before they are brought together, so a node with very many
+    links needs no more room than there are different values."""
+    checkpoint_root(edges.sparkSession)
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
+    cores = both.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("core")).withColumnRenamed("src", "node").checkpoint()
+    total = cores.agg(F.sum("core")).first()[0]
+    # From the greatest value down, how many neighbours have at least that much.
+    greatest = """aggregate(sort_array(collect_list(struct(core, n)), false), struct(0L as seen, 0L as best),
+        (a, x) -> struct(a.seen + x.n as seen, greatest(a.best, least(a.seen + x.n, bigint(x.core))) as best), a -> int(a.best))"""
+    while total is not None:
+        near = both.join(cores.select(F.col("node").alias("dst"), "core"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
+        cores = near.groupBy(F.col("src").alias("node")).agg(F.expr(greatest).alias("core")).checkpoint()
+        before, total = total, cores.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    return cores

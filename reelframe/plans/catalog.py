@@ -19,6 +19,7 @@ from reelframe.operators.pairs import count_key_pairs, count_row_pairs
 from reelframe.operators.quantiles import approx_quantiles
 from reelframe.operators.ranking import top_k, top_ranks_per_group, winner_per_group
 from reelframe.operators.trend import with_linear_trend
+from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.tables import TITLE_COLUMNS, read_table
 
 CONTENT_TYPES = ("Movie", "TV Show")
@@ -245,6 +246,31 @@ def approx_distinct_actors(spark: SparkSession, data_dir: str, rsd: float = 0.00
     return actors.agg(F.approx_count_distinct("actor", rsd).cast("double").alias("approx_actors"))
 
 
+def distinct_actors_by_month_range(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, precision: int = 14
+) -> DataFrame:
+    """Estimated distinct performers on titles added from one month to another, for
+    every two months with additions.
+
+    One sketch a month is written and all ranges are answered from those, each by
+    adding one more month to the range before it.  2 ** ``precision`` registers give
+    a standard error of about 0.8 %."""
+    out = claim_output(spark, output_dir or fresh_work_path(spark, "monthly_actors"))
+    added = load_content(spark, data_dir).where("date_added IS NOT NULL")
+    actors = added.select(F.trunc("date_added", "month").alias("month"), F.explode_outer(split_list("cast")).alias("actor"))
+    actors.groupBy("month").agg(F.hll_sketch_agg("actor", precision).alias("sketch")).write.mode("overwrite").parquet(f"{out}/months")
+    months = spark.read.parquet(f"{out}/months")
+    # A row for each first month, holding the months from there on.
+    later = months.select(F.col("month").alias("first_month")).join(months, F.col("month") >= F.col("first_month"))
+    ranges = later.groupBy("first_month").agg(F.expr("""aggregate(
+        sort_array(collect_list(struct(month, sketch))),
+        struct(hll_sketch_agg(cast(NULL as string), {p}) as whole, cast(array() as array<struct<last_month: date, n: bigint>>) as found),
+        (a, x) -> struct(hll_union(a.whole, x.sketch) as whole,
+                         concat(a.found, array(struct(x.month as last_month, hll_sketch_estimate(hll_union(a.whole, x.sketch)) as n))) as found),
+        a -> a.found)""".format(p=precision)).alias("found"))
+    return ranges.select("first_month", F.explode("found").alias("r")).select("first_month", "r.last_month", F.col("r.n").cast("double").alias("approx_actors"))
+
+
 def approx_duration_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = 10_000, tolerance: float = 0.01
 ) -> DataFrame:

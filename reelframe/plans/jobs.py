@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import epoch_day
+from reelframe.operators.asof import with_last_event
 from reelframe.operators.merge import latest_per_key
 from reelframe.plans import catalog as cat
 from reelframe.plans import movies as mov
@@ -139,6 +140,16 @@ def latest_updates(changes: DataFrame, records: DataFrame) -> DataFrame:
     return latest_per_key(made.unionByName(delivered), "show_id", order, ("op", *CATALOG_COLUMNS))
 
 
+def _delivered_records(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Parse new titles files and return all records with a show_id delivered so far,
+    with their file's first delivery; the others are written to a table of their own."""
+    drops = f"{out}/drops"
+    ingest_drops(read_table(spark, data_dir, "catalog_files"), "titles", TITLE_COLUMNS, drops, keep=("file_id", "delivered_at"))
+    records = read_ingested(spark, drops, "records", _DELIVERED_SCHEMA)
+    records.where("show_id IS NULL").write.mode("overwrite").parquet(f"{out}/without_show_id")
+    return records.where("show_id IS NOT NULL")
+
+
 def catalog_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the catalog up to date from the snapshot, the titles CSV files and the
     change feed, and return it.
@@ -148,15 +159,45 @@ def catalog_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | No
     keyed by show_id of which only buckets with changed rows are written, so the
     same deliveries again change nothing."""
     out = _out(spark, output_dir, "refresh")
-    drops = f"{out}/drops"
-    ingest_drops(read_table(spark, data_dir, "catalog_files"), "titles", TITLE_COLUMNS, drops, keep=("file_id", "delivered_at"))
-    records = read_ingested(spark, drops, "records", _DELIVERED_SCHEMA)
-    records.where("show_id IS NULL").write.mode("overwrite").parquet(f"{out}/without_show_id")
-    winners = latest_updates(read_table(spark, data_dir, "title_changes"), records.where("show_id IS NOT NULL"))
+    winners = latest_updates(read_table(spark, data_dir, "title_changes"), _delivered_records(spark, data_dir, out))
     current = with_winners(read_table(spark, data_dir, "titles"), winners)
     return publish_keyed_table(current, f"{out}/current", "show_id")
 
 
+def delivery_audit(records: DataFrame, titles: DataFrame, changes: DataFrame) -> DataFrame:
+    """(path, record_no, show_id, delivered_at, change_id, status): how each file
+    record compares with what the catalog held for its show at delivery."""
+    # CSV can't tell an empty field from a missing one.
+    texts = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATALOG_COLUMNS])
+    asked = records.select("path", "record_no", "show_id", "delivered_at", texts.alias("record"))
+    found = with_last_event(asked, changes, "show_id", "delivered_at", "change_id", "changed_at")
+    versions = changes.join(found.select("change_id").distinct(), "change_id", "left_semi").select("change_id", "op", texts.alias("version"))
+    held = titles.select("show_id", texts.alias("record")).distinct()
+    joined = (
+        found.join(versions.dropDuplicates(["change_id"]), "change_id", "left")
+        .join(held.withColumn("in_titles", F.lit(True)), ["show_id", "record"], "left")
+        .join(held.select("show_id", F.lit(True).alias("known")).distinct(), "show_id", "left")
+    )
+    same = F.when(F.col("change_id").isNotNull(), F.col("record") == F.col("version")).otherwise(F.col("in_titles").isNotNull())
+    status = (
+        F.when(F.col("op") == "delete", "deleted").when(F.col("change_id").isNull() & F.col("known").isNull(), "new")
+        .when(same, "same").otherwise("changed")
+    )
+    return joined.select("path", "record_no", "show_id", "delivered_at", "change_id", status.alias("status"))
+
+
+def catalog_delivery_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare every delivered catalog record with the catalog at its delivery.
+
+    Files are parsed as in the refresh, with the same tables of malformed records
+    and of records without a show_id; the audit is written beside them."""
+    out = _out(spark, output_dir, "delivery_audit")
+    records = _delivered_records(spark, data_dir, out)
+    audit = delivery_audit(records, read_table(spark, data_dir, "titles"), read_table(spark, data_dir, "title_changes"))
+    audit.write.mode("overwrite").parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/audit")
+
+
 # ------------------------------------------------------- incremental merge
 
 _WINNER_SCHEMA = (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions import genre_names, leading_year, parse_genres, substring_count, trim_space
 from reelframe.operators.merge import consistent_records
+from reelframe.operators.near_text import near_texts
 from reelframe.operators.pairs import count_row_pairs
 from reelframe.operators.ranking import top_k, winner_per_group
 from reelframe.operators.trend import trend_coefficients
@@ -254,11 +255,9 @@ def movie_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
 
 
-def catalog_movie_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog films matched to film records by normalized title and year.
-
-    Each side is reduced to its distinct (key, title, year) first, so
-    repeated rows do not multiply the join."""
+def _titled_films(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct (show_id, match_title, year) of the catalog's films and (movie_id,
+    match_title, year) of the film records."""
     titles = read_table(spark, data_dir, "titles")
     catalog = (
         titles.where((F.col("type") == "Movie") & F.col("title").isNotNull() & F.col("release_year").isNotNull())
@@ -276,6 +275,28 @@ def catalog_movie_match(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("year") != "")
         .distinct()
     )
+    return catalog, films
+
+
+def catalog_movie_near_match(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Catalog films and film records of one year whose titles differ by at most one
+    letter in ``n``, with the number of letters that differ."""
+    catalog, films = _titled_films(spark, data_dir)
+    titles = [side.select("year", F.col("match_title").alias("text")) for side in (catalog, films)]
+    near = near_texts(*titles, "year", n).withColumnsRenamed({"one": "catalog_title", "other": "film_title"})
+    return (
+        catalog.withColumnRenamed("match_title", "catalog_title").join(near, ["year", "catalog_title"])
+        .join(films.withColumnRenamed("match_title", "film_title"), ["year", "film_title"])
+        .select("show_id", "movie_id", "catalog_title", "film_title", "year", "distance")
+    )
+
+
+def catalog_movie_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog films matched to film records by normalized title and year.
+
+    Each side is reduced to its distinct (key, title, year) first, so
+    repeated rows do not multiply the join."""
+    catalog, films = _titled_films(spark, data_dir)
     return catalog.join(films, ["match_title", "year"]).select("show_id", "movie_id", "match_title", "year")
 
 
@@ -398,6 +419,12 @@ SELECT id, original_title,
 FROM movies
 """
 
+CATALOG_MOVIE_NEAR_MATCH_SQL = CATALOG_MOVIE_MATCH_SQL[: CATALOG_MOVIE_MATCH_SQL.index("SELECT show_id, movie_id")] + """
+SELECT show_id, movie_id, c.match_title AS catalog_title, f.match_title AS film_title, year,
+       levenshtein(c.match_title, f.match_title) AS distance
+FROM c JOIN f USING (year) WHERE distance * 5 <= greatest(length(c.match_title), length(f.match_title))
+"""
+
 FILM_MASTER_PUBLISH_SQL = "WITH clean AS (SELECT id FROM (SELECT DISTINCT * FROM movies WHERE id IS NOT NULL) GROUP BY id HAVING count(*) = 1), " + (
     "typed AS (" + MOVIE_NORMALIZE_SQL.strip() + ") SELECT DISTINCT * FROM typed JOIN clean USING (id)"
 )

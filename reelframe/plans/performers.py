@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import split_list
-from reelframe.operators.graph import connected_components
+from reelframe.operators.graph import connected_components, core_levels
 from reelframe.operators.influence import node_influence
 from reelframe.operators.pairs import count_key_pairs
 from reelframe.operators.ranking import top_k
@@ -76,6 +76,15 @@ def actor_influence(spark: SparkSession, data_dir: str, damping: float = 0.85, e
     return node_influence(links, damping, error).withColumnRenamed("node", "actor")
 
 
+def actor_core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each performer sits in the tightly connected part of the network;
+    0 for one who never shares a title."""
+    members = performer_memberships(_titles(spark, data_dir))
+    edges = collaboration_edges(members).select(F.col("actor_1").alias("src"), F.col("actor_2").alias("dst"))
+    cores = core_levels(edges).withColumnRenamed("node", "actor")
+    return members.select("actor").distinct().join(cores, "actor", "left").select("actor", F.coalesce("core", F.lit(0)).alias("core"))
+
+
 def similar_titles(spark: SparkSession, data_dir: str, k: int = 5, frequent: int = 200) -> DataFrame:
     """For every title the ``k`` others sharing the most performers, then the most
     categories.  Performers on more than ``frequent`` titles are counted without
