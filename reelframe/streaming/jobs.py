@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions import floor_to_hour
@@ -165,6 +165,54 @@ def changes_per_hour_stream(
     return store.read("counts")
 
 
+BURST_SCHEMA = "show_id string, burst_start timestamp, burst_end timestamp, n_changes bigint"
+
+
+def merged_bursts(bursts: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Join bursts (show_id, burst_start, burst_end, n_changes) of a show that lie at
+    most ``gap_seconds`` apart.
+
+    Bursts that start in the same stretch of that length belong together anyway and
+    are added up first, so what is sorted for a show follows the time it spans, not
+    its number of changes."""
+    gap = gap_seconds * 1_000_000
+    whole = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("n_changes").alias("n_changes")]
+    parts = bursts.groupBy("show_id", F.floor(F.unix_micros("burst_start") / gap).alias("_stretch")).agg(*whole)
+    order = Window.partitionBy("show_id").orderBy("burst_start")
+    end = F.max("burst_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.unix_micros("burst_start") - F.unix_micros(end) > gap, F.lit(True))
+    numbered = parts.withColumn("_apart", apart.cast("int")).withColumn("_burst", F.sum("_apart").over(order))
+    return numbered.groupBy("show_id", "_burst").agg(*whole).drop("_burst")
+
+
+def change_bursts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_seconds: int = 3600,
+    compact_after: int = 20,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each show's changes grouped into bursts separated by more than ``gap_seconds``.
+
+    A micro-batch logs the bursts among its own changes; redelivered changes are
+    recognised by the deduplication state.  Merging the log gives the same bursts in
+    any order of arrival, and a late change that lies between two bursts joins them.
+    The result is written at the end of each run as a new table keyed by show_id.
+    Calls that continue in one ``output_dir`` must keep the same gap."""
+    out = _out(spark, output_dir, "change_bursts")
+    log = BatchLog(spark, f"{out}/bursts", BURST_SCHEMA, lambda rows: merged_bursts(rows, gap_seconds))
+    changes = read_stream(spark, data_dir, "title_changes", max_files_per_trigger)
+    single = changes.select("change_id", "show_id", "changed_at").dropDuplicates(["change_id"]).select(
+        "show_id", F.col("changed_at").alias("burst_start"), F.col("changed_at").alias("burst_end"), F.lit(1).cast("bigint").alias("n_changes")
+    )
+    _run(single.writeStream.outputMode("append").foreachBatch(lambda b, i: log.write(merged_bursts(b, gap_seconds), i)), f"{out}/_checkpoint")
+    log.compact(compact_after)
+    snapshot = f"{out}/table/run={uuid.uuid4().hex}"
+    write_keyed_table(log.read(), snapshot, "show_id")
+    return read_keyed_table(spark, snapshot)
+
+
 def catalog_files_stream_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -286,3 +334,11 @@ SELECT change_id, show_id, changed_at, type, title, director, "cast", country,
        CASE WHEN contains(duration, 'Season') THEN TRY_CAST(NULLIF(regexp_extract(duration, '([0-9]+)', 1), '') AS INTEGER) END AS duration_season
 FROM c
 """
+
+CHANGE_BURSTS_STREAM_SQL = """
+WITH c AS (SELECT DISTINCT change_id, show_id, changed_at FROM title_changes),
+s AS (SELECT *, CASE WHEN changed_at - lag(changed_at) OVER w <= INTERVAL 1 HOUR THEN 0 ELSE 1 END AS apart
+      FROM c WINDOW w AS (PARTITION BY show_id ORDER BY changed_at, change_id)),
+b AS (SELECT *, sum(apart) OVER (PARTITION BY show_id ORDER BY changed_at, change_id) AS burst FROM s)
+SELECT show_id, min(changed_at) AS burst_start, max(changed_at) AS burst_end, count(*) AS n_changes FROM b GROUP BY show_id, burst
+"""
