@@ -1,8 +1,9 @@
 """Exact top-k inner products with vector-approximation files.
 
 Vectors are packed into blocks that also hold a coarse code of every component,
-the number of its cell.  A query is first multiplied with the codes alone, which
-bounds each score from both sides.  The exact vectors are then read in the order
+the number of its cell, and each vector's distance from the middle of its cells.
+A query is first multiplied with the codes alone, which bounds each score from
+both sides.  The exact vectors are then read in the order
 of their upper bounds, until the k-th best exact score beats every bound left.
 
 Query blocks are copied to each share of the vector blocks, so that every share
@@ -19,13 +20,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = 8
+#: A cell's number takes two bytes, a component eight.
+CODE = np.dtype("<i2")
 BLOCK_ROWS = 4096
 #: Exact vectors read at a time.
 STEP = 64
 
 
+def _middle(cells: np.ndarray) -> np.ndarray:
+    return cells * float(CELL) + (CELL - 1) / 2
+
+
+def approximated(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of all components, and how far each vector is from their middle.
+    Components beyond the last cell are in it, only farther from its middle."""
+    cells = np.clip(vectors // CELL, np.iinfo(CODE).min, np.iinfo(CODE).max).astype(CODE)
+    return cells, np.linalg.norm(vectors - _middle(cells), axis=1)
+
+
 def _blocks(rows: DataFrame) -> DataFrame:
-    """(dim, ids, vectors): up to BLOCK_ROWS vectors of one length in a row."""
+    """(dim, ids, vectors, cells, away): up to BLOCK_ROWS vectors of one length in a
+    row, exact and approximated."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[list, list]] = {}
@@ -33,9 +48,9 @@ def _blocks(rows: DataFrame) -> DataFrame:
         def packed(dim: int) -> pa.RecordBatch:
             ids, vectors = held.pop(dim)
             values = np.array(vectors, "<i8").reshape(len(ids), dim)
+            parts = (np.array(ids, "<i8"), values, *approximated(values))
             return pa.record_batch(
-                [pa.array([dim], pa.int32()), pa.array([np.array(ids, "<i8").tobytes()]), pa.array([values.tobytes()])],
-                ["dim", "ids", "vectors"],
+                [pa.array([dim], pa.int32()), *(pa.array([x.tobytes()]) for x in parts)], ["dim", "ids", "vectors", "cells", "away"]
             )
 
         for batch in batches:
@@ -48,20 +63,18 @@ def _blocks(rows: DataFrame) -> DataFrame:
         for dim in list(held):
             yield packed(dim)
 
-    return rows.mapInArrow(pack, "dim int, ids binary, vectors binary")
+    return rows.mapInArrow(pack, "dim int, ids binary, vectors binary, cells binary, away binary")
 
 
 def best_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, away: np.ndarray, k: int
 ) -> Iterator[tuple[int, int, int]]:
     """(query id, id, score) of the k best vectors for each query, and no others;
-    of equal scores the smaller id wins.  A vector never answers its own id."""
-    cells = vectors // CELL
-    middle = cells * float(CELL) + (CELL - 1) / 2
+    of equal scores the smaller id wins.  A vector never answers its own id.  Of
+    ``vectors`` only those are read that ``cells`` and ``away`` don't rule out."""
     # By Cauchy-Schwarz, a score differs from that of the cell's middle by at most
     # the product of the query's length and the vector's distance from the middle.
-    away = np.linalg.norm(vectors - middle, axis=1)
-    scores = queries.astype(float) @ middle.T
+    scores = queries.astype(float) @ _middle(cells).T
     margin = np.linalg.norm(queries.astype(float), axis=1)[:, None] * away
     margin += 1e-9 * (np.abs(scores) + 1)
     upper, lower = scores + margin, scores - margin
@@ -99,9 +112,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for dim, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for dim, *parts, cells, away in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 query_ids, asked, ids, values = (np.frombuffer(x, "<i8") for x in parts)
-                found += best_in_block(query_ids, asked.reshape(-1, dim), ids, values.reshape(-1, dim), k)
+                codes = np.frombuffer(cells, CODE).reshape(-1, dim)
+                found += best_in_block(query_ids, asked.reshape(-1, dim), ids, values.reshape(-1, dim), codes, np.frombuffer(away), k)
             columns = zip(*found, strict=True) if found else ([], [], [])
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
@@ -111,7 +125,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
     )
-    pairs = asked.join(stored, ["dim", "share"]).select("dim", "query_ids", "queries", "ids", "vectors")
+    pairs = asked.join(stored, ["dim", "share"]).select("dim", "query_ids", "queries", "ids", "vectors", "cells", "away")
     found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
