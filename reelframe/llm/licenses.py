@@ -5,9 +5,9 @@ that contains at least ``threshold`` of its distinct words, and all of those tha
 tell its licence from others (``NAMING``).  The words of each
 template are ordered from rare to frequent over the whole corpus.  A block that
 misses few enough words must hold one of the first few (the prefix), so only
-places of those rare words are looked at: the length filter leaves out places with
-too few words of the template around them, and the positional filter those that
-come after a rarer word of the same prefix in one block.  No matching block escapes.
+places of those rare words are looked at.  The length filter leaves out places with
+too few words of the template around them, and places inside a block that already
+matched are skipped.
 
 Phrases are templates that must occur word for word.
 """
