@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions import epoch_day
+from reelframe.functions import epoch_day, trim_space
 from reelframe.operators.asof import with_last_event
-from reelframe.operators.merge import latest_per_key
+from reelframe.operators.merge import consistent_records, latest_per_key
 from reelframe.plans import catalog as cat
 from reelframe.plans import movies as mov
 from reelframe.plans.changes import WIN_ORDER, current_catalog, with_winners
@@ -164,6 +164,34 @@ def catalog_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish_keyed_table(current, f"{out}/current", "show_id")
 
 
+def film_catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The films now in the catalog, with release date and genres where exactly one
+    film record has the same title and year.
+
+    Records are counted by title and year before they meet the films, so no film is
+    lost or doubled.  Films with one match, with none and with several are written to
+    tables of their own."""
+    out = _out(spark, output_dir, "film_catalog")
+    current = current_catalog(read_table(spark, data_dir, "titles"), read_table(spark, data_dir, "title_changes"))
+    films = current.where(F.col("type") == "Movie").select("show_id", "title", "release_year")
+    records = consistent_records(read_table(spark, data_dir, "movies").select(*MOVIE_COLUMNS), "id").where("consistent")
+    keys = {"match_title": F.lower(trim_space("original_title")), "match_year": F.lpad(F.col("year").cast("string"), 4, "0")}
+    matches = (
+        mov.typed_films(records.select("id", "record.*")).withColumns(keys).groupBy("match_title", "match_year")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "release_date", "genres")).alias("record"))
+    )
+    joined = films.join(matches, (F.lower(trim_space("title")) == F.col("match_title")) & (F.col("release_year") == F.col("match_year")), "left")
+    record = F.when(F.col("n") == 1, F.col("record"))
+    joined.select(
+        "show_id", "title", "release_year", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_matches"),
+        record["id"].alias("movie_id"), record["release_date"].alias("release_date"), record["genres"].alias("genres"),
+    ).withColumn("found", F.least("n_matches", F.lit(2)).cast("int")).write.mode("overwrite").parquet(f"{out}/films")
+    written = spark.read.parquet(f"{out}/films")
+    for number, name in enumerate(["without_match", "matched", "with_several_matches"]):
+        written.where(F.col("found") == number).drop("found").write.mode("overwrite").parquet(f"{out}/{name}")
+    return written.drop("found")
+
+
 def delivery_audit(records: DataFrame, titles: DataFrame, changes: DataFrame) -> DataFrame:
     """(path, record_no, show_id, delivered_at, change_id, status): how each file
     record compares with what the catalog held for its show at delivery."""

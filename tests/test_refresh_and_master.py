@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from reelframe.plans.changes import catalog_size_by_day, catalog_upsert_current
-from reelframe.plans.jobs import catalog_refresh_run
+from reelframe.plans.jobs import catalog_refresh_run, film_catalog_publish
 from reelframe.plans.movies import film_master_publish
 from reelframe.sources.tables import CATALOG_COLUMNS, TITLE_COLUMNS
 from tests import oracle
@@ -111,3 +111,23 @@ def test_film_master_sets_aside_contradictory_ids(spark, tmp_path):
     assert {(r.id, r.original_title, r.year, r.genres and r.genres[0].name) for r in found.collect()} == {(1, "One", 2001, "Drama"), (2, "Two", None, None)}
     assert found.count() == spark.read.parquet(f"{out}/master").count() == 2
     assert sorted(str(r.id) for r in spark.read.parquet(f"{out}/quarantine").collect()) == ["3", "3", "4", "4", "None"]
+
+
+def test_films_get_their_one_clear_match(spark, tmp_path):
+    def film(show: str, name: str | None, year: str | None, kind: str = "Movie") -> tuple:
+        row = dict.fromkeys(TITLE_COLUMNS) | {"show_id": show, "type": kind, "title": name, "release_year": year}
+        return tuple(row.values())
+
+    data = write_tables(spark, str(tmp_path / "data"), {
+        "titles": [film("a", " One ", "2001"), film("a", " One ", "2001"), film("b", "ONE", "2001"), film("c", "Two", "2002"), film("d", "Three", "2003"),
+                   film("e", None, "2001"), film("f", "One", "2001", "TV Show"), film("g", "One", "2001")],
+        "title_changes": [change(1, "g", at(1), None)],
+        "movies": [(1, "one", "2001-05-06", "[]"), (1, "one", "2001-05-06", "[]"), (2, "Two", "2002", None), (3, "two ", "2002-01-01", None),
+                   (4, "Three", "2003", None), (4, "three", "2003", None), (None, "Three", "2003", None)],
+    })
+    out = str(tmp_path / "out")
+    found = film_catalog_publish(spark, data, out)
+    assert sorted((r.show_id, r.n_matches, r.movie_id, str(r.release_date), r.genres) for r in found.collect()) == [
+        ("a", 1, 1, "2001-05-06", []), ("b", 1, 1, "2001-05-06", []), ("c", 2, None, "None", None), ("d", 0, None, "None", None), ("e", 0, None, "None", None),
+    ]
+    assert [spark.read.parquet(f"{out}/{n}").count() for n in ("without_match", "matched", "with_several_matches")] == [2, 2, 1]
