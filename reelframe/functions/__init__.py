@@ -9,6 +9,7 @@ from reelframe.functions.text import (
     clean_numeric,
     leading_year,
     list_size,
+    normal_name,
     parse_long_date,
     split_list,
     substring_count,

@@ -38,6 +38,13 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def normal_name(c: Column | str) -> Column:
+    """A name in lower case with single spaces between its words and none around
+    them; any Unicode white space counts."""
+    spaced = F.regexp_replace(_col(c), r"\p{IsWhite_Space}+", " ")
+    return F.lower(F.trim(spaced))
+
+
 def unit_quantity(c: Column | str, unit: str) -> Column:
     """First run of ASCII digits as int when the text contains ``unit``
     (case-sensitive), else NULL.  No digits, or too many for an int, give NULL."""

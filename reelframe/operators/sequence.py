@@ -52,3 +52,22 @@ def with_next_time(
     return joined.withColumn(out, F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_ts"))).drop(
         "_bucket", "_next_in_bucket", "_next_bucket_ts"
     )
+
+
+def new_greatest(
+    df: DataFrame, key: str, ts: str, version: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Distinct (key, ts, *version) of the rows whose ``version`` is greater than
+    that of every other row of the key with the same or an earlier ``ts``.
+
+    What earlier buckets reached comes from a table with one row for each key
+    and bucket."""
+    order = F.struct(*version)
+    rows = df.select(key, ts, *version).withColumn("_bucket", time_bucket(ts, bucket_seconds))
+    reached = rows.groupBy(key, "_bucket").agg(F.max(order).alias("_reached"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    reached = reached.select(key, "_bucket", F.max("_reached").over(earlier).alias("_before"))
+    # The range takes in all rows of the same instant.
+    so_far = Window.partitionBy(key, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_now", F.max(order).over(so_far)).where(order == F.col("_now")).join(reached, [key, "_bucket"])
+    return found.where(F.col("_before").isNull() | (order > F.col("_before"))).select(key, ts, *version).distinct()

@@ -121,6 +121,34 @@ def average_releases(content: DataFrame) -> DataFrame:
     return per_year.agg(F.avg("n").cast("double").alias("avg_productions"))
 
 
+def summary_cube(titles: DataFrame) -> DataFrame:
+    """(type, country, category, decade, n_titles) for every combination of values
+    that some title has, where NULL stands for any value.
+
+    Nearly every show has one record, or equal ones.  These are counted before
+    anything is shuffled by combination; only shows with differing records have
+    their combinations compared with each other."""
+    names = ["type", "country", "category", "decade"]
+    year = F.when(F.col("release_year").rlike(r"\A[0-9]{4}\z"), F.col("release_year").cast("int"))
+    rows = titles.where(F.col("type").isin(*CONTENT_TYPES)).select("show_id", F.struct(
+        F.array("type").alias("type"),
+        F.array_distinct(split_list("country")).alias("country"),
+        F.array_distinct(split_list("listed_in")).alias("category"),
+        F.array(year - year % 10).alias("decade"),
+    ).alias("values"))
+
+    def combinations(df: DataFrame) -> DataFrame:
+        for name in names:
+            held = F.filter(F.coalesce(F.col(f"values.{name}"), F.array()), lambda v: v.isNotNull())
+            df = df.withColumn(name, F.explode(F.concat(held, F.array(F.lit(None)))))
+        return df.drop("values")
+
+    shows = rows.groupBy("show_id").agg(F.min("values").alias("values"), F.max("values").alias("other"))
+    single = combinations(shows.where("values = other").select("show_id", "values"))
+    several = combinations(rows.join(shows.where("values != other"), "show_id", "left_semi")).distinct()
+    return single.unionByName(several).groupBy(*names).agg(F.count(F.lit(1)).alias("n_titles"))
+
+
 # ------------------------------------------------------------------ queries
 
 
@@ -307,6 +335,11 @@ def approx_duration_quantiles(
     return q.select("p").join(chosen, "p", "left").select("p", "minutes")
 
 
+def catalog_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per type, country, category and release decade, with all subtotals."""
+    return summary_cube(read_table(spark, data_dir, "titles"))
+
+
 def ratings_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per content type and rating text (exact; NULL is its own value): the
     number of titles, their share of the type's titles, and whether the
@@ -462,6 +495,20 @@ SELECT show_id, type, title, director, "cast", country,
 FROM titles
 """
 
+CATALOG_SUMMARY_CUBE_SQL = """
+WITH r AS (SELECT show_id, [type, NULL] AS types,
+                  list_append(coalesce(string_split(country, ', '), []), NULL) AS countries,
+                  list_append(coalesce(string_split(listed_in, ', '), []), NULL) AS categories,
+                  CASE WHEN regexp_full_match(release_year, '[0-9]{4}')
+                       THEN [CAST(release_year AS INTEGER) // 10 * 10, NULL] ELSE [NULL] END AS decades
+           FROM titles WHERE type IN ('Movie', 'TV Show')),
+a AS (SELECT show_id, unnest(types) AS type, countries, categories, decades FROM r),
+b AS (SELECT show_id, type, unnest(countries) AS country, categories, decades FROM a),
+c AS (SELECT show_id, type, country, unnest(categories) AS category, decades FROM b),
+d AS (SELECT show_id, type, country, category, unnest(decades) AS decade FROM c)
+SELECT type, country, category, decade, count(DISTINCT show_id) AS n_titles FROM d GROUP BY ALL
+"""
+
 RATINGS_BY_TYPE_SQL = f"""
 WITH c AS ({_CONTENT}),
 g AS (SELECT type, rating, count(*) AS nb_titles FROM c GROUP BY type, rating)

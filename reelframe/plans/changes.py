@@ -18,7 +18,7 @@ from reelframe.functions import epoch_day, seconds_between
 from reelframe.operators.inversions import newer_arrived_earlier
 from reelframe.operators.merge import latest_per_key
 from reelframe.operators.ranking import top_k
-from reelframe.operators.sequence import with_next_time
+from reelframe.operators.sequence import new_greatest, with_next_time
 from reelframe.plans.catalog import CONTENT_TYPES, content_rows, top_countries
 from reelframe.session import claim_output, fresh_work_path
 from reelframe.sources.tables import (
@@ -80,6 +80,20 @@ def change_history(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
+def served_history(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each change that a reader of the catalog could see, from its arrival until
+    a newer change of its show arrived.
+
+    Intervals are found on keys and times alone; the catalog columns join by
+    change_id, which no busy show makes uneven."""
+    seen = new_greatest(changes, "show_id", "ingested_at", ["changed_at", "change_id"], bucket_seconds)
+    spans = with_next_time(seen, "show_id", "ingested_at", "change_id", "visible_to", bucket_seconds)
+    details = changes.select("change_id", "op", *CATALOG_COLUMNS)
+    return spans.join(details, "change_id").dropDuplicates(["change_id"]).select(
+        "change_id", "show_id", "op", F.col("ingested_at").alias("visible_from"), "visible_to", *CATALOG_COLUMNS
+    )
+
+
 def late_arrivals(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Changes that arrived after a newer change of the same show, with the
     number of such newer, earlier-arrived changes.  Counted exactly by
@@ -170,6 +184,18 @@ def catalog_change_history(
     return read_keyed_table(spark, table)
 
 
+def catalog_served_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """What the catalog really showed and when, late and superseded changes
+    included, as a table keyed by change_id.
+
+    With the ``output_dir`` of an earlier call only buckets with changed rows are
+    written again; without one the table gets a new folder."""
+    out = claim_output(spark, output_dir or fresh_work_path(spark, "served"))
+    return publish_keyed_table(served_history(_changes(spark, data_dir)), f"{out}/served", "change_id", buckets)
+
+
 def catalog_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the catalog was at each day's end, with what entered and left."""
     return size_by_day(read_table(spark, data_dir, "titles"), _changes(spark, data_dir))
@@ -248,6 +274,16 @@ SELECT change_id, show_id, op, changed_at AS valid_from, valid_to,
 FROM h
 """
 
+CATALOG_SERVED_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM title_changes),
+v AS (SELECT * FROM c WHERE NOT EXISTS (
+        SELECT 1 FROM c n WHERE n.show_id = c.show_id AND n.ingested_at <= c.ingested_at
+        AND (n.changed_at > c.changed_at OR (n.changed_at = c.changed_at AND n.change_id > c.change_id))))
+SELECT change_id, show_id, op, ingested_at AS visible_from,
+       lead(ingested_at) OVER (PARTITION BY show_id ORDER BY ingested_at) AS visible_to, {_CAT}
+FROM v
+"""
+
 OUT_OF_ORDER_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT change_id, show_id, changed_at, ingested_at FROM title_changes)
 SELECT a.change_id, a.show_id, a.changed_at, a.ingested_at, count(*) AS n_newer_earlier

@@ -1,4 +1,4 @@
-"""Performer graph: who appears with whom.
+"""People credited in the catalog: who appears with whom, and a directory.
 
 A show's performer set is the union of the non-empty cast pieces of all
 its rows; repeated rows and repeated names do not add weight.
@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions import split_list
+from reelframe.functions import normal_name, split_list
 from reelframe.operators.graph import connected_components, core_levels
 from reelframe.operators.influence import node_influence
 from reelframe.operators.pairs import count_key_pairs
 from reelframe.operators.ranking import top_k
 from reelframe.operators.similar import most_similar
 from reelframe.plans.catalog import CONTENT_TYPES
-from reelframe.sources.tables import read_table
+from reelframe.session import claim_output, fresh_work_path
+from reelframe.sources.tables import publish_keyed_table, read_table
 
 
 def performer_memberships(titles: DataFrame) -> DataFrame:
@@ -34,6 +35,36 @@ def collaboration_edges(memberships: DataFrame) -> DataFrame:
     return count_key_pairs(memberships, "show_id", "actor", "actor_1", "actor_2", "n_titles", weighted=False)
 
 
+def people_directory(titles: DataFrame) -> DataFrame:
+    """One row per person credited as performer or director.
+
+    Spellings that differ in case or white space are one person, shown by the
+    spelling on the most titles.  Credits are reduced to one row for each person
+    and title before they are counted, so a busy person is spread over all tasks
+    until then."""
+    year = F.when(F.col("release_year").rlike(r"\A[0-9]{4}\z"), F.col("release_year").cast("int"))
+    acting = F.transform(split_list("cast"), lambda n: F.struct(n.alias("name"), F.lit(1).alias("acted"), F.lit(0).alias("directed")))
+    directing = F.array(F.struct(F.col("director").alias("name"), F.lit(0).alias("acted"), F.lit(1).alias("directed")))
+    credits = (
+        titles.select("show_id", year.alias("year"), F.explode(F.concat(F.coalesce(acting, F.array()), directing)).alias("credit"))
+        .select("show_id", "year", "credit.*").withColumn("person", normal_name("name")).where("person != ''")
+    )
+    per_title = credits.groupBy("person", "show_id").agg(
+        F.max("acted").alias("acted"), F.max("directed").alias("directed"), F.min("year").alias("first"), F.max("year").alias("last")
+    )
+    counts = per_title.groupBy("person").agg(
+        F.sum("acted").cast("bigint").alias("n_acted"), F.sum("directed").cast("bigint").alias("n_directed"),
+        F.count(F.lit(1)).alias("n_titles"), F.min("first").alias("first_year"), F.max("last").alias("last_year"),
+    )
+    spellings = credits.select("person", "name", "show_id").distinct().groupBy("person", "name").agg(F.count(F.lit(1)).alias("n"))
+    names = spellings.groupBy("person").agg(
+        F.min(F.struct(-F.col("n"), "name")).getField("name").alias("name"), F.count(F.lit(1)).alias("n_spellings")
+    )
+    return names.join(counts, "person").select(
+        "person", "name", "n_spellings", "n_acted", "n_directed", "n_titles", "first_year", "last_year"
+    )
+
+
 def _titles(spark: SparkSession, data_dir: str, content_only: bool = False) -> DataFrame:
     t = read_table(spark, data_dir, "titles")
     return t.where(F.col("type").isin(*CONTENT_TYPES)) if content_only else t
@@ -99,6 +130,15 @@ def similar_titles(spark: SparkSession, data_dir: str, k: int = 5, frequent: int
     )
 
 
+def people_directory_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """Everyone credited in the catalog with their titles, as a table keyed by person.
+
+    With the ``output_dir`` of an earlier call only buckets with changed rows are
+    written again; without one the table gets a new folder."""
+    out = claim_output(spark, output_dir or fresh_work_path(spark, "people"))
+    return publish_keyed_table(people_directory(_titles(spark, data_dir)), f"{out}/people", "person", buckets)
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 _MEMBERS = """m AS (SELECT DISTINCT show_id, actor FROM (
@@ -131,3 +171,16 @@ b AS (SELECT a.show_id, a.other, any_value(actors) AS actors, count(y.category)
 r AS (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY actors DESC, categories DESC, other) AS rank FROM b)
 SELECT show_id, rank, other, actors, categories FROM r WHERE rank <= 5
 """
+
+PEOPLE_DIRECTORY_PUBLISH_SQL = r"""
+WITH c AS (SELECT show_id, release_year, unnest(string_split("cast", ', ')) AS name, true AS acted FROM titles
+           UNION ALL SELECT show_id, release_year, director, false FROM titles),
+n AS (SELECT *, lower(trim(regexp_replace(name, '[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g'))) AS person,
+             CASE WHEN regexp_full_match(release_year, '[0-9]{4}') THEN CAST(release_year AS INTEGER) END AS year FROM c),
+s AS (SELECT person, name, count(DISTINCT show_id) AS n FROM n GROUP BY ALL),
+best AS (SELECT person, name FROM s QUALIFY row_number() OVER (PARTITION BY person ORDER BY n DESC, name) = 1)
+SELECT person, any_value(best.name) AS name, count(DISTINCT n.name) AS n_spellings,
+       count(DISTINCT show_id) FILTER (WHERE acted) AS n_acted, count(DISTINCT show_id) FILTER (WHERE NOT acted) AS n_directed,
+       count(DISTINCT show_id) AS n_titles, min(year) AS first_year, max(year) AS last_year
+FROM n JOIN best USING (person) WHERE person <> '' GROUP BY person
+"""
