@@ -38,6 +38,21 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_merged_runs_against_plain_groups(spark):
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice([f"t{rnd.randrange(90)}", "HOT", "hot"])) for i in range(700)]
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(hashlib.sha256(text.lower().encode()).hexdigest(), []).append(i)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(11)
+    for fan_in in (2, 3, 20):
+        got = exact_dedup.exact_duplicates(docs, fan_in=fan_in).collect()
+        assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got) == sorted(
+            (i, max(ids), len(ids), i == max(ids), digest) for digest, ids in groups.items() for i in ids
+        )
+    assert exact_dedup.exchange_sizes(11, 2) == [2, 2, 2, 2] and exact_dedup.exchange_sizes(11, 8) == [8, 2] and exact_dedup.exchange_sizes(1, 8) == []
+
+
 def test_no_text_is_lost_when_a_later_read_is_split_differently(spark, tmp_path):
     rows = [(i, f"text {i % 400}") for i in range(600)]
     spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{tmp_path}/docs")
