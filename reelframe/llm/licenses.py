@@ -1,13 +1,18 @@
 """Licence statements found by an exact set-similarity join with templates.
 
 A template matches a text block, a run of at most ``SLACK`` times its own words,
-that contains at least ``threshold`` of its distinct words, and all of those that
-tell its licence from others (``NAMING``).  The words of each
-template are ordered from rare to frequent over the whole corpus.  A block that
-misses few enough words must hold one of the first few (the prefix), so only
-places of those rare words are looked at.  The length filter leaves out places with
-too few words of the template around them, and places inside a block that already
-matched are skipped.
+that contains at least ``threshold`` of its distinct words.  The words of each
+template are ordered from rare to frequent over the whole corpus, and a block is
+looked for from the rarest of them that it holds:
+
+- prefix: a block that misses few enough words holds one of the first few, so only
+  places of those are looked at;
+- length: there must be enough of the template's words within a block's reach;
+- position: all other words of the block come later in the order, so there must be
+  enough different ones of these.
+
+Places inside a block that already matched are skipped.  A block that lacks words
+which tell the licence from others (``NAMING``) is returned, but not as ``named``.
 
 Phrases are templates that must occur word for word.
 """
@@ -39,11 +44,24 @@ TEMPLATES = {
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
     "This is free and unencumbered software released into the public domain": "unlicense",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "Distributed under the Boost Software License, Version 1.0": "bsl-1.0",
+    "made available under the terms of the Eclipse Public License": "epl",
+    "the author has waived all copyright and related or neighboring rights to this work": "cc0",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+    "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+    "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+    "either version 3 of the License, or (at your option) any later version": "gpl-3.0",
 }
 
 #: Words that tell one licence from another.  Notices of different licences often
 #: differ in these alone, so a block without them is another licence's notice.
-NAMING = frozenset({b"mit", b"apache", b"2", b"nc", b"sa", b"gnu", b"general", b"3", b"mozilla"})
+NAMING = frozenset({
+    b"mit", b"apache", b"2", b"nc", b"sa", b"gnu", b"general", b"3", b"mozilla",
+    b"fee", b"boost", b"eclipse", b"waived", b"sharealike", b"noncommercial",
+})
 
 # A-Z become a-z; letters, digits and everything beyond ASCII stay, other bytes part words.
 _FOLD = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -56,7 +74,7 @@ def words_of(text: str) -> list[bytes]:
 @dataclass(frozen=True)
 class Template:
     """Its label, words in their order, words from rare to frequent, how many a
-    block must hold, and which of them it can't do without."""
+    block must hold, and which of them name the licence."""
 
     label: str
     words: tuple[bytes, ...]
@@ -95,13 +113,17 @@ def prepare(
     return prepared
 
 
-def _best_block(words: list[bytes], at: int, template: Template) -> tuple[int, int, int] | None:
-    """(words held, start, length) of the fullest block around the word at
-    ``at``, the tightest and first of equals, if it holds enough."""
+def _best_block(words: list[bytes], at: int, template: Template) -> tuple[bool, int, int, int] | None:
+    """(named, words held, start, length) of the fullest block around the word at
+    ``at``, the tightest and first of equals, if it holds enough.  Blocks that name
+    the licence go before others."""
     span, wanted = int(len(template.words) * SLACK), set(template.by_rarity)
     places = [i for i in range(max(0, at - span + 1), min(len(words), at + span)) if words[i] in wanted]
     if len(places) < template.needed:
         return None
+    not_rarer = template.by_rarity[template.by_rarity.index(words[at]):]
+    if len({words[i] for i in places}.intersection(not_rarer)) < template.needed:
+        return None
     best = None
     for first in places:
         held: set[bytes] = set()
@@ -113,25 +135,27 @@ def _best_block(words: list[bytes], at: int, template: Template) -> tuple[int, i
             if last - first >= span:
                 break
             held.add(words[last])
-            if last >= at and len(held) >= template.needed and held >= template.naming:
-                rated = (len(held), first - last, -first)
+            if last >= at and len(held) >= template.needed:
+                rated = (held >= template.naming, len(held), first - last, -first)
                 best = max(best or rated, rated)
-    return best and (best[0], -best[2], 1 - best[1])
+    return best and (best[0], best[1], -best[3], 1 - best[2])
 
 
-def find_licenses(words: list[bytes], index: dict[bytes, list[Template]]) -> list[tuple[str, bool, int, int, float]]:
-    """(label, phrase, start, length, containment) of each place that matches."""
+def find_licenses(words: list[bytes], index: dict[bytes, list[Template]]) -> list[tuple[str, bool, bool, int, int, float]]:
+    """(label, phrase, named, start, length, containment) of each place that matches."""
     found, reached = [], {}
     for at in [i for i, word in enumerate(words) if word in index]:
         for template in index[words[at]]:
             if template.phrase:
                 start, size = at - template.words.index(words[at]), len(template.words)
                 if start >= 0 and tuple(words[start:start + size]) == template.words:
-                    found.append((template.label, True, start, size, 1.0))
-            elif reached.get(template, -1) < at and (block := _best_block(words, at, template)):
-                held, start, length = block
-                reached[template] = start + length - 1
-                found.append((template.label, False, start, length, held / len(template.by_rarity)))
+                    found.append((template.label, True, True, start, size, 1.0))
+            elif reached.get((template, True), -1) < at and (block := _best_block(words, at, template)):
+                named, held, start, length = block
+                # An unnamed block hides no named one that overlaps it.
+                if named or reached.get((template, False), -1) < at:
+                    reached[template, named] = start + length - 1
+                    found.append((template.label, False, named, start, length, held / len(template.by_rarity)))
     return found
 
 
@@ -141,8 +165,8 @@ def scan_licenses(
 ) -> DataFrame:
     """(doc_id, n_words, matches) for every row of ``docs``.
 
-    ``matches`` lists (label, phrase, start, length, containment), with places
-    counted in words from 0.  Words are runs of letters, digits and characters
+    ``matches`` lists (label, phrase, named, start, length, containment), with
+    places counted in words from 0; take labels from ``named`` matches.  Words are runs of letters, digits and characters
     beyond ASCII, A-Z lower-cased.  NULL and empty texts have no words.  Other
     columns are not read."""
     phrases, templates = PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates
@@ -153,7 +177,7 @@ def scan_licenses(
     for template in prepared:
         for word in template.prefix:
             index.setdefault(word, []).append(template)
-    match = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("start", pa.int64()), ("length", pa.int64()), ("containment", pa.float64())])
+    match = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("named", pa.bool_()), ("start", pa.int64()), ("length", pa.int64()), ("containment", pa.float64())])
     names = [match.field(i).name for i in range(match.num_fields)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,5 +192,5 @@ def scan_licenses(
             )
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    places = "array<struct<label:string,phrase:boolean,start:bigint,length:bigint,containment:double>>"
+    places = "array<struct<label:string,phrase:boolean,named:boolean,start:bigint,length:bigint,containment:double>>"
     return source.mapInArrow(scan, f"doc_id {kind}, n_words bigint, matches {places}")

@@ -151,7 +151,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licences it states; phrases are also counted."""
-    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    found = scanned.withColumn("matches", F.filter("matches", lambda m: m["named"]))
     base = F.filter("matches", lambda m: m["phrase"])
 
     def labels(matches: Column | str) -> Column:

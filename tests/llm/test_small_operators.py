@@ -153,9 +153,12 @@ def test_license_places_against_every_block():
         words = rnd.choices(vocabulary, k=rnd.randrange(0, 30))
         found = licenses.find_licenses([w.encode() for w in words], index)
         phrases = sorted((label, at) for text, label in licenses.PHRASES.items() for at in range(len(words)) if words[at:at + len(text.split())] == text.split())
-        assert sorted((m[0], m[2]) for m in found if m[1]) == phrases
-        some = any(len(wanted & set(words[at:at + 6])) >= 4 for at in range(len(words)))
-        assert some == any(not m[1] for m in found)
+        assert sorted((m[0], m[3]) for m in found if m[1]) == phrases
+        # Every block of six words with four of the template's meets a match.
+        blocks = [at for at in range(len(words)) if len(wanted & set(words[at:at + 6])) >= 4]
+        matches = [m for m in found if not m[1]]
+        assert all(any(m[3] < at + 6 and at < m[3] + m[4] for m in matches) for at in blocks) and bool(blocks) == bool(matches)
+        assert all(len(wanted & set(words[m[3]:m[3] + m[4]])) == round(m[5] * 5) >= 4 and m[4] <= 6 for m in matches)
     assert licenses.words_of("CC-BY É_ü 4.0") == ["cc".encode(), b"by", "É".encode(), "ü".encode(), b"4", b"0"]
 
 
@@ -171,10 +174,11 @@ def test_license_notices_get_no_label_of_a_similar_one(spark):
         "Licensed under the Mozilla Public License, Version 2.0": set(), "Licensed under the Apache License 2.0": {"apache-2.0"},
         "This work is licensed under the GNU General Public License, version 2": set(),
         "This program is licensed under the GNU General Public License, version 3": {"gpl-3.0"},
-        "Released under MIT License": {"mit"}, "Licensed under CC BY-SA 3.0": {"cc-by-sa"},
+        "Released under MIT License": {"mit"}, "Distributed under the MIT Software License, Version 1.0": {"mit"},
+        "Licensed under CC BY-SA 3.0": {"cc-by-sa"},
     }
     docs = table(spark, list(enumerate(notices)))
-    got = {r.doc_id: {m.label for m in r.matches if not m.phrase} for r in licenses.scan_licenses(docs).collect()}
+    got = {r.doc_id: {m.label for m in r.matches if m.named and not m.phrase} for r in licenses.scan_licenses(docs).collect()}
     assert {text: got[i] for i, text in enumerate(notices)} == notices
 
 
