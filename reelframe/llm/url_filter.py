@@ -77,25 +77,37 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, error: float = 1e-3, steps_at_once: int = 4) -> DataFrame:
     """(kind, host, rank, arrived) from ``edges`` (kind, src, dst, weight) and
     ``seeds`` (kind, host, seed), one personalised PageRank per kind.
 
     ``arrived`` is the part of ``rank`` that came over edges.  Ranks are in units
     of the seeds, so those of different kinds can be compared.  Rank that reaches
-    a host without edges stays there.  After ``rounds`` steps the ranks are within
-    ``damping ** rounds`` of their limits, as a share of all seeds."""
-    start = seeds.where("seed > 0").select("kind", "host", F.col("seed").cast("double").alias("rank")).checkpoint()
+    a host without edges stays there.  The steps end when the rank still to arrive,
+    over all hosts of a kind, is at most ``error`` times its seeds; that is checked
+    every ``steps_at_once`` steps.  Without seeds there are no rows."""
+    first = (F.col("seed") * (1 - damping)).cast("double")
+    ranks = seeds.where("seed > 0").select("kind", "host", first.alias("moving"), first.alias("rank"), F.lit(0.0).alias("arrived")).checkpoint()
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("out"))
     shares = edges.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("out")).alias("share")).checkpoint()
-    restart = start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"), F.lit(0.0).alias("arrived"))
-    ranks = start
-    for step in range(1, rounds + 1):
-        moved = ranks.join(shares, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        ranks = moved.withColumn("arrived", F.col("rank")).unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("arrived").alias("arrived"))
-        if step % 4 == 0:
-            ranks = ranks.checkpoint()  # keeps the plan short
-    return ranks
+
+    def moving() -> dict[str, float]:
+        return {r.kind: r.moving for r in ranks.groupBy("kind").agg(F.sum("moving").alias("moving")).collect()}
+
+    # What moves in a step shrinks by the damping at least, so all later steps
+    # together bring no more than ``damping / (1 - damping)`` times the last one.
+    enough = {kind: error * start / damping for kind, start in moving().items()}
+    while any(rest > enough[kind] for kind, rest in moving().items()):
+        for _ in range(steps_at_once):
+            sent = F.col("moving") * F.col("share") * damping
+            moved = ranks.where("moving > 0").join(shares, ["kind", "host"]).select(
+                "kind", F.col("dst").alias("host"), sent.alias("moving"), sent.alias("rank"), sent.alias("arrived")
+            )
+            ranks = moved.unionByName(ranks.withColumn("moving", F.lit(0.0))).groupBy("kind", "host").agg(
+                *[F.sum(c).alias(c) for c in ("moving", "rank", "arrived")]
+            )
+        ranks = ranks.checkpoint()  # keeps the plan short
+    return ranks.drop("moving")
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
