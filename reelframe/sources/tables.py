@@ -75,13 +75,14 @@ def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64, emp
 
     Partitions are overwritten dynamically: only the buckets present in
     ``df`` are replaced, so rewriting the rows of changed keys leaves every
-    other bucket untouched.  Rows are sorted by bucket within each task
-    instead of being shuffled into one task per bucket, so a large table is
-    still written by all tasks in parallel.
+    other bucket untouched.  Rows are rebalanced by bucket before they are
+    written: small buckets share a task and have one file each, a large one is
+    split over several tasks.  So the number of files follows the data, not the
+    number of tasks.
 
     ``emptied`` names buckets that lose all their rows; each is overwritten
     with a file without rows."""
-    staged = df.withColumn("bucket", key_bucket(key, buckets)).sortWithinPartitions("bucket")
+    staged = df.withColumn("bucket", key_bucket(key, buckets)).hint("rebalance", F.col("bucket"))
     for bucket in emptied:
         df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/bucket={bucket}")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

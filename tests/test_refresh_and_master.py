@@ -8,7 +8,7 @@ import os
 from reelframe.plans.changes import catalog_size_by_day, catalog_upsert_current
 from reelframe.plans.jobs import catalog_refresh_run, film_catalog_publish
 from reelframe.plans.movies import film_master_publish
-from reelframe.sources.tables import CATALOG_COLUMNS, TITLE_COLUMNS
+from reelframe.sources.tables import CATALOG_COLUMNS, TITLE_COLUMNS, read_keyed_table, write_keyed_table
 from tests import oracle
 from tests.tables import write_tables
 
@@ -74,6 +74,13 @@ def test_refresh_without_files_is_the_merged_feed(spark, sf0001, tmp_path):
     assert oracle.rows_of_spark(catalog_refresh_run(spark, str(data))) == oracle.rows_of_spark(catalog_upsert_current(spark, sf0001))
 
 
+def test_files_of_a_keyed_table_follow_its_size_not_its_tasks(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 20).selectExpr("id", "id % 7 AS value")
+    write_keyed_table(rows, str(tmp_path / "table"), "id", buckets=8)
+    assert len(list((tmp_path / "table").glob("bucket=*/*.parquet"))) == 8
+    assert sorted(map(tuple, read_keyed_table(spark, str(tmp_path / "table")).collect())) == [(i, i % 7) for i in range(5000)]
+
+
 def test_emptied_bucket_leaves_no_row_for_any_reader(spark, tmp_path):
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
     write_tables(spark, data, {"titles": [title("a", "x"), title("b", "y")], "title_changes": []})
