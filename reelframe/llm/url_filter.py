@@ -89,7 +89,13 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, error:
     first = (F.col("seed") * (1 - damping)).cast("double")
     ranks = seeds.where("seed > 0").select("kind", "host", first.alias("moving"), first.alias("rank"), F.lit(0.0).alias("arrived")).checkpoint()
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("out"))
-    shares = edges.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("out")).alias("share")).checkpoint()
+    links = edges.join(out, ["kind", "src"]).select(
+        "kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("out") * damping).alias("passed"), F.lit(0.0).alias("kept")
+    )
+    # A host keeps what it has over a link to itself, so a step is one join.
+    hosts = edges.select("kind", F.col("dst").alias("host")).unionByName(ranks.select("kind", "host")).distinct()
+    own = hosts.select("kind", "host", F.col("host").alias("dst"), F.lit(0.0).alias("passed"), F.lit(1.0).alias("kept"))
+    links = links.unionByName(own).checkpoint()
 
     def moving() -> dict[str, float]:
         return {r.kind: r.moving for r in ranks.groupBy("kind").agg(F.sum("moving").alias("moving")).collect()}
@@ -99,13 +105,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, error:
     enough = {kind: error * start / damping for kind, start in moving().items()}
     while any(rest > enough[kind] for kind, rest in moving().items()):
         for _ in range(steps_at_once):
-            sent = F.col("moving") * F.col("share") * damping
-            moved = ranks.where("moving > 0").join(shares, ["kind", "host"]).select(
-                "kind", F.col("dst").alias("host"), sent.alias("moving"), sent.alias("rank"), sent.alias("arrived")
-            )
-            ranks = moved.unionByName(ranks.withColumn("moving", F.lit(0.0))).groupBy("kind", "host").agg(
-                *[F.sum(c).alias(c) for c in ("moving", "rank", "arrived")]
-            )
+            sent = F.col("moving") * F.col("passed")
+            ranks = ranks.join(links, ["kind", "host"]).select(
+                "kind", F.col("dst").alias("host"), sent.alias("moving"),
+                *[(F.col(c) * F.col("kept") + sent).alias(c) for c in ("rank", "arrived")],
+            ).groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("moving", "rank", "arrived")])
         ranks = ranks.checkpoint()  # keeps the plan short
     return ranks.drop("moving")
 
