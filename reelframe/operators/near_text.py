@@ -2,8 +2,9 @@
 
 A text is cut into one segment more than the errors allowed.  However the errors
 fall, one segment of it stands unchanged in the other text, shifted by no more than
-the errors before it or after it.  So segments are joined with the few pieces of the
-other text that could match them, and only pairs that meet are measured.
+the errors before it or after it.  So segments are joined with the equal pieces of
+the other text, and a pair that meets is measured at once, inside the join: only
+pairs that match are ever kept or moved.
 """
 
 from __future__ import annotations
@@ -11,25 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Texts of each length within reach, and for each of their segments the places
-# where it could stand in this text: ``l`` the other length, ``k`` the errors
-# allowed, ``i`` the segment, ``p`` its start and ``w`` its length.
+# The errors allowed depend on the longer text, so a text has segments for each
+# number ``e`` it could be compared with; ``i`` is the segment.
+_SEGMENTS = """
+flatten(transform(sequence(greatest(size div {n}, 1), greatest(size div ({n} - 1), 1)), e -> transform(sequence(0, e), i -> struct(
+  int(e) as errors, int(i) as segment, int((i * size) div (e + 1)) as start,
+  substring(text, int((i * size) div (e + 1)) + 1, int(((i + 1) * size) div (e + 1) - (i * size) div (e + 1))) as piece
+))))
+"""
+# Every piece as wide as a segment of some text within reach, of length ``l``.
 _PIECES = """
 flatten(transform(
-  filter(sequence(greatest(size - size div ({n} - 1) - 1, 0), size + size div ({n} - 1) + 1), l -> abs(l - size) * {n} <= greatest(l, size)),
-  l -> flatten(transform(sequence(0, l div ({n} - 1)), i -> transform(
-    filter(
-      sequence(0, greatest(size, 0)),
-      s -> s between {start} - i and {start} + i
-           and s between {start} + size - l - (l div ({n} - 1) - i) and {start} + size - l + (l div ({n} - 1) - i)
-           and s + {width} <= size
-    ),
-    s -> struct(l as length, i as segment, substring(text, s + 1, {width}) as piece)
-  )))
+  array_distinct(flatten(transform(
+    filter(sequence(greatest(size - size div ({n} - 1) - 1, 0), size + size div ({n} - 1) + 1), l -> abs(l - size) * {n} <= greatest(l, size)),
+    l -> array(l div (greatest(l, size) div {n} + 1), (l + greatest(l, size) div {n}) div (greatest(l, size) div {n} + 1))
+  ))),
+  w -> transform(filter(sequence(0, size), p -> p + w <= size), p -> struct(int(p) as place, substring(text, int(p) + 1, int(w)) as piece))
 ))
 """
-_START = "((i * l) div (l div ({n} - 1) + 1))"
-_WIDTH = "(((i + 1) * l) div (l div ({n} - 1) + 1) - (i * l) div (l div ({n} - 1) + 1))"
+_MEETS = """
+errors = greatest(one_size, other_size) div {n} AND abs(one_size - other_size) <= errors
+AND abs(place - start) <= segment AND abs(place - start - one_size + other_size) <= errors - segment
+AND one != other AND levenshtein(one, other, errors) >= 0
+"""
 
 
 def near_texts(left: DataFrame, right: DataFrame, group: str, n: int = 5) -> DataFrame:
@@ -41,17 +46,19 @@ def near_texts(left: DataFrame, right: DataFrame, group: str, n: int = 5) -> Dat
     reduced to distinct rows first, NULLs never match, and ``n`` is at least 2."""
     if n < 2:
         raise ValueError("n must be at least 2")
-    start = _START.format(n=n)
-    pieces = F.expr(_PIECES.format(n=n, start=start, width=_WIDTH.format(n=n)))
-    segments = F.expr(
-        f"transform(sequence(0, size div ({n} - 1)), i -> transform(array(size), l -> struct("
-        f"l as length, i as segment, substring(text, {start} + 1, {_WIDTH.format(n=n)}) as piece))[0])"
-    )
-
-    def cut(rows: DataFrame, parts, name: str) -> DataFrame:
-        whole = rows.select(group, "text").where(F.col(group).isNotNull() & F.col("text").isNotNull()).distinct()
-        return whole.withColumn("size", F.char_length("text")).select(group, F.col("text").alias(name), F.explode(parts).alias("p")).select(group, name, "p.*")
-
-    met = cut(left, pieces, "one").join(cut(right, segments, "other"), [group, "length", "segment", "piece"]).select(group, "one", "other").distinct()
-    measured = met.withColumn("distance", F.levenshtein("one", "other"))
-    return measured.where(F.col("distance") * n <= F.greatest(F.char_length("one"), F.char_length("other")))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.select(group, "text").where(F.col(group).isNotNull() & F.col("text").isNotNull()).distinct()
+
+    def cut(rows: DataFrame, parts: str, name: str) -> DataFrame:
+        sized = whole(rows).withColumn("size", F.char_length("text"))
+        return sized.select(group, F.col("text").alias(name), F.col("size").alias(f"{name}_size"), F.explode(F.expr(parts.format(n=n))).alias("p")).select(
+            group, name, f"{name}_size", "p.*"
+        )
+
+    # The cut tables are many times larger than the files they come from, which is
+    # all that is known of their size beforehand, so neither may be broadcast.
+    met = cut(left, _PIECES, "one").join(cut(right, _SEGMENTS, "other").hint("merge"), [group, "piece"])
+    near = met.where(_MEETS.format(n=n)).select(group, "one", "other").distinct().withColumn("distance", F.levenshtein("one", "other"))
+    equal = whole(left).join(whole(right), [group, "text"]).select(group, F.col("text").alias("one"), F.col("text").alias("other"), F.lit(0).alias("distance"))
+    return near.unionByName(equal)

@@ -45,6 +45,13 @@ def test_near_texts_equal_those_of_all_pairs(spark, n):
     assert {tuple(r) for r in near_texts(*tables, "g", n).collect()} == expected
 
 
+def test_tables_of_pieces_are_never_broadcast(spark, capsys):
+    texts = spark.createDataFrame([("x", "a short title"), ("x", "a shorter title")], "g string, text string")
+    near_texts(texts, texts, "g").explain()
+    plan = capsys.readouterr().out
+    assert any("SortMergeJoin" in line and "piece" in line for line in plan.splitlines())
+
+
 def test_last_events_equal_a_plain_search(spark):
     chance = random.Random(3)
     start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
