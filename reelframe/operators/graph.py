@@ -15,9 +15,12 @@ checkpoint folder: a lost executor repeats at most one round.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.operators.neighbours import Part, first_told, neighbour_lists, told_next
 from reelframe.session import checkpoint_root
 
 
@@ -77,27 +80,34 @@ def connected_components(edges: DataFrame, key: str, member: str, out: str = "co
     return found.select(F.col("node").alias(member), F.col("component").alias(out))
 
 
+def _greatest_shared(part: Part, told: pa.Table) -> pa.Table:
+    """Lowers the nodes of a part to what their neighbours allow, until they agree
+    with each other and with what other parts have told."""
+    known, cores = told["node"].to_numpy(), told["core"].to_numpy().copy()
+    own, near = np.searchsorted(known, part.nodes), np.searchsorted(known, part.near)
+    before, top = cores[own], cores.max() + 1
+    place = np.arange(len(near)) - part.starts[part.row] + 1
+    while True:
+        # From the greatest value down, how many neighbours have at least that much.
+        falling = top - np.sort(part.row * (top + 1) + top - cores[near]) % (top + 1)
+        now = np.minimum(np.maximum.reduceat(np.minimum(falling, place), part.starts), cores[own])
+        if (now == cores[own]).all():
+            return part.tell(core=now, moved=now != before)
+        cores[own] = now
+
+
 def core_levels(edges: DataFrame) -> DataFrame:
     """(node, core) for every end of ``edges`` (src, dst), each link listed once: the
     greatest k for which some group holding the node links each member to at least k
-    others of the group.
+    others of the group.  Nodes are whole numbers.
 
-    Every node starts with its number of links.  In each round it takes the greatest
-    k for which k of its neighbours still have at least k.  Values only fall, never
-    below the answer, and are the answer once a round changes nothing.  Neighbours
-    are counted by value before they are brought together, so a node with very many
-    links needs no more room than there are different values."""
+    Every node starts with its number of links, then takes the greatest k for which k
+    of its neighbours still have at least k.  Values only fall, never below the answer,
+    and are the answer once a pass changes nothing.  In a pass each part of the nodes
+    settles within itself before it tells the others, which saves most passes."""
     checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    cores = both.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("core")).withColumnRenamed("src", "node").checkpoint()
-    total = cores.agg(F.sum("core")).first()[0]
-    # From the greatest value down, how many neighbours have at least that much.
-    greatest = """aggregate(sort_array(collect_list(struct(core, n)), false), struct(0L as seen, 0L as best),
-        (a, x) -> struct(a.seen + x.n as seen, greatest(a.best, least(a.seen + x.n, bigint(x.core))) as best), a -> int(a.best))"""
-    while total is not None:
-        near = both.join(cores.select(F.col("node").alias("dst"), "core"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
-        cores = near.groupBy(F.col("src").alias("node")).agg(F.expr(greatest).alias("core")).checkpoint()
-        before, total = total, cores.agg(F.sum("core")).first()[0]
-        if total == before:
-            break
-    return cores
+    lists = neighbour_lists(edges.select("src", "dst", F.lit(1).alias("weight")))
+    told = first_told(lists, lambda part: part.tell(core=part.sizes.astype("int64"), moved=part.sizes > 0), "core long, moved boolean").checkpoint()
+    while told.where("moved").limit(1).count():
+        told = told_next(lists, told, _greatest_shared).checkpoint()
+    return told.where("home").select("node", F.col("core").cast("int").alias("core"))

@@ -16,7 +16,7 @@ from reelframe.operators.pairs import count_key_pairs
 from reelframe.operators.ranking import top_k
 from reelframe.operators.similar import most_similar
 from reelframe.plans.catalog import CONTENT_TYPES
-from reelframe.session import claim_output, fresh_work_path
+from reelframe.session import checkpoint_root, claim_output, fresh_work_path
 from reelframe.sources.tables import publish_keyed_table, read_table
 
 
@@ -35,6 +35,15 @@ def collaboration_edges(memberships: DataFrame) -> DataFrame:
     return count_key_pairs(memberships, "show_id", "actor", "actor_1", "actor_2", "n_titles", weighted=False)
 
 
+def numbered_links(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(actor, node) with a number for each performer, and the links between those
+    numbers as (src, dst, weight); numbers are far lighter to pair up than names."""
+    checkpoint_root(memberships.sparkSession)
+    names = memberships.select("actor").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    edges = collaboration_edges(memberships.join(names, "actor").select("show_id", F.col("node").alias("actor")))
+    return names, edges.select(F.col("actor_1").alias("src"), F.col("actor_2").alias("dst"), F.col("n_titles").alias("weight"))
+
+
 def people_directory(titles: DataFrame) -> DataFrame:
     """One row per person credited as performer or director.
 
@@ -102,18 +111,15 @@ def actor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFr
 def actor_influence(spark: SparkSession, data_dir: str, damping: float = 0.85, error: float = 1e-4) -> DataFrame:
     """How central each performer is: links to central performers count for more,
     and so do links over many shared titles.  Values sum to 1."""
-    edges = collaboration_edges(performer_memberships(_titles(spark, data_dir)))
-    links = edges.select(F.col("actor_1").alias("src"), F.col("actor_2").alias("dst"), F.col("n_titles").alias("weight"))
-    return node_influence(links, damping, error).withColumnRenamed("node", "actor")
+    names, links = numbered_links(performer_memberships(_titles(spark, data_dir)))
+    return names.join(node_influence(links, damping, error), "node").select("actor", "influence")
 
 
 def actor_core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each performer sits in the tightly connected part of the network;
     0 for one who never shares a title."""
-    members = performer_memberships(_titles(spark, data_dir))
-    edges = collaboration_edges(members).select(F.col("actor_1").alias("src"), F.col("actor_2").alias("dst"))
-    cores = core_levels(edges).withColumnRenamed("node", "actor")
-    return members.select("actor").distinct().join(cores, "actor", "left").select("actor", F.coalesce("core", F.lit(0)).alias("core"))
+    names, links = numbered_links(performer_memberships(_titles(spark, data_dir)))
+    return names.join(core_levels(links), "node", "left").select("actor", F.coalesce("core", F.lit(0)).alias("core"))
 
 
 def similar_titles(spark: SparkSession, data_dir: str, k: int = 5, frequent: int = 200) -> DataFrame:

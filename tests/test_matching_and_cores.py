@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from reelframe.operators import graph
 from reelframe.operators.asof import with_last_event
 from reelframe.operators.graph import core_levels
 from reelframe.operators.near_text import near_texts
@@ -81,6 +82,14 @@ def test_core_levels_equal_those_of_peeling(spark):
     assert core_levels(table.limit(0)).count() == 0
 
 
+def test_core_levels_of_a_long_chain_take_few_passes(spark, monkeypatch):
+    passes, plain = [], graph.told_next
+    monkeypatch.setattr(graph, "told_next", lambda *a: passes.append(1) or plain(*a))
+    chain = spark.range(400).selectExpr("id AS src", "id + 1 AS dst")
+    assert {r.core for r in core_levels(chain).collect()} == {1}
+    assert len(passes) <= 3
+
+
 def test_month_ranges_are_close_to_exact_counts(spark, sf001, tmp_path):
     found = {(r.first_month, r.last_month): r.approx_actors for r in distinct_actors_by_month_range(spark, sf001, str(tmp_path / "out")).collect()}
     exact = oracle.duck(sf001).execute("""
