@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelframe.operators.influence import node_influence
-from reelframe.operators.similar import most_similar
+from reelframe.operators.similar import _best_by_tags, most_similar
 
 
 @pytest.mark.parametrize(("frequent", "most_combined"), [(200, 10), (4, 10), (4, 3), (0, 10)])
@@ -42,3 +43,15 @@ def test_influence_equals_a_dense_solution(spark, damping):
     found = {r.node: r.influence for r in node_influence(table, damping).collect()}
     assert [found[n] for n in names] == pytest.approx(exact.tolist(), rel=1e-4)
     assert node_influence(table.limit(0)).count() == 0
+
+
+def test_items_of_one_member_are_ranked_without_pairing_them():
+    # 20,000 items of one member have 200 million pairs; every other one has a tag.
+    n = 20_000
+    lists = [[0, 65] if i % 2 else [0] for i in range(n)]
+    found = _best_by_tags(2, pa.table({"key": [7] * n, "item": list(range(n)), "lists": pa.array(lists, pa.list_(pa.int64()))}))
+    assert found.num_rows == 2 * n
+    assert found.slice(2 * 100, 4).to_pylist() == [
+        {"item": 100, "other": 0, "n_tags": 0}, {"item": 100, "other": 1, "n_tags": 0},
+        {"item": 101, "other": 1, "n_tags": 1}, {"item": 101, "other": 3, "n_tags": 1},
+    ]
