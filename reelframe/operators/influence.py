@@ -12,15 +12,20 @@ loop ends when the bound is small enough, not after a number of passes.
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.operators.neighbours import Part, first_told, neighbour_lists, told_next
 from reelframe.session import checkpoint_root
 
 
 def node_influence(edges: DataFrame, damping: float = 0.85, error: float = 1e-4, passes_at_once: int = 4) -> DataFrame:
     """(node, influence) for every end of ``edges`` (src, dst, weight), each link
-    listed once, with positive weights and two different ends.
+    listed once, with positive weights and two different ends.  Nodes are whole numbers.
 
     The values solve influence = (1 - damping) / N + damping * the sum over linked
     nodes of their influence times weight / total weight, for N nodes, each within
@@ -28,30 +33,30 @@ def node_influence(edges: DataFrame, damping: float = 0.85, error: float = 1e-4,
     passes run between two writes to the checkpoint folder, where the error is
     checked.  Without edges there are no rows."""
     checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst", "weight").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    weights = both.groupBy("src").agg(F.sum("weight").cast("double").alias("total"))
-    whole = weights.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("total")).first()
+    lists = neighbour_lists(edges)
+    whole = lists.agg(F.count(F.lit(1)).alias("n"), F.sum(F.aggregate("weight", F.lit(0.0), lambda a, x: a + x)).alias("total")).first()
     if not whole.n:
-        return weights.select(F.col("src").alias("node"), F.col("total").alias("influence"))
-    links = both.join(weights, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
+        return lists.select("node", F.lit(0.0).alias("influence"))
     start = (1 - damping) / whole.n
-    now = weights.select(F.col("src").alias("node"), "total", (F.col("total") / whole.total).alias("now"), F.lit(0.0).alias("last")).checkpoint()
 
-    pace = 1.0
+    def begin(part: Part) -> pa.Table:
+        total = np.add.reduceat(part.weight, part.starts)
+        return part.tell(now=total / whole.total, last=0 * total, total=total, gap=0 * total)
+
+    def step(pace: float, part: Part, told: pa.Table) -> pa.Table:
+        known, now, last, total = (told[x].to_numpy() for x in ("node", "now", "last", "total"))
+        own, near = np.searchsorted(known, part.nodes), np.searchsorted(known, part.near)
+        passed = np.add.reduceat((now / total)[near] * part.weight, part.starts) * damping + start
+        now, last, total = now[own], last[own], total[own]
+        return part.tell(now=pace * (passed - last) + last, last=now, total=total, gap=np.abs(passed - now) / total)
+
+    told, pace = first_told(lists, begin, "now double, last double, total double, gap double").checkpoint(), 1.0
     while True:
         for _ in range(passes_at_once):
-            sent = links.join(now.select(F.col("node").alias("src"), "now"), "src").groupBy(F.col("dst").alias("node")).agg(
-                (F.sum(F.col("now") * F.col("share")) * damping + start).alias("passed")
-            )
-            # Every node has a neighbour, so none is lost here.
-            now = now.join(sent, "node").select(
-                "node", "total", (F.lit(pace) * (F.col("passed") - F.col("last")) + F.col("last")).alias("next"), "now",
-                (F.abs(F.col("passed") - F.col("now")) / F.col("total")).alias("gap"),
-            ).select("node", "total", F.col("next").alias("now"), F.col("now").alias("last"), "gap")
+            told = told_next(lists, told, partial(step, pace))
             pace = 1 / (1 - damping**2 / 2) if pace == 1.0 else 1 / (1 - damping**2 * pace / 4)
-        now = now.checkpoint()
+        told = told.checkpoint()
         # ``gap`` belongs to the values before the last pass, kept in ``last``.
-        bound = now.agg(F.max("gap").alias("gap"), F.max(F.col("total") / F.col("last")).alias("least"), F.min("last").alias("low")).first()
+        bound = told.where("home").agg(F.max("gap").alias("gap"), F.max(F.col("total") / F.col("last")).alias("least"), F.min("last").alias("low")).first()
         if bound.low > 0 and bound.gap * bound.least / (1 - damping) <= error / 2:
-            return now.select("node", F.col("last").alias("influence"))
-        now = now.drop("gap")
+            return told.where("home").select("node", F.col("last").alias("influence"))

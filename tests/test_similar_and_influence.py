@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from reelframe.operators.influence import node_influence
+from reelframe.operators.neighbours import Part
 from reelframe.operators.similar import _best_by_tags, most_similar
 
 
@@ -55,3 +56,11 @@ def test_items_of_one_member_are_ranked_without_pairing_them():
         {"item": 100, "other": 0, "n_tags": 0}, {"item": 100, "other": 1, "n_tags": 0},
         {"item": 101, "other": 1, "n_tags": 1}, {"item": 101, "other": 3, "n_tags": 1},
     ]
+
+
+def test_a_node_tells_each_part_once():
+    near = [[j for j in range(60) if j != i] for i in range(0, 60, 3)]
+    lists = pa.table({"node": list(range(0, 60, 3)), "parts": [3] * 20, "near": near, "weight": [[1.0] * 59] * 20})
+    told = Part(lists).tell(x=np.arange(20.0)).to_pylist()
+    assert len(told) == 20 * 3 and sum(r["home"] for r in told) == 20
+    assert {(r["node"], r["x"]) for r in told if r["part"] == 2} == {(3 * i, float(i)) for i in range(20)}
